@@ -6,9 +6,9 @@ its lettered grid references. The formulas follow Ordnance Survey's published
 guide to coordinate systems in Great Britain; the datum change is the standard
 seven-parameter Helmert transformation, good to a few metres.
 
-Each formula is written once against a small math namespace so that it can
-build Spark columns (staged over several projections so the expression tree
-stays small) or be evaluated with numpy.
+Each formula is written once against a small math namespace. Closed-form
+conversions (Mercator, grid letters) are native Spark expressions; the
+iterative datum and projection conversions run as Arrow-batched numpy kernels.
 """
 
 from __future__ import annotations
@@ -205,20 +205,74 @@ def mercator_xy(m, lat_deg, lon_deg):
 
 # ---------------------------------------------------------------- DataFrame helpers
 
+def _bng_kernel(lat, lon):
+    import numpy as np
+    import pandas as pd
+
+    la = lat.to_numpy(dtype="float64", na_value=np.nan)
+    lo = lon.to_numpy(dtype="float64", na_value=np.nan)
+    with np.errstate(all="ignore"):
+        e, n = wgs84_to_bng(numpy_math(), _Stager(None, ""), la, lo)
+    return pd.DataFrame({"e": e, "n": n})
+
+
+def _wgs_kernel(east, north):
+    import numpy as np
+    import pandas as pd
+
+    ea = east.to_numpy(dtype="float64", na_value=np.nan)
+    no = north.to_numpy(dtype="float64", na_value=np.nan)
+    with np.errstate(all="ignore"):
+        la, lo = bng_to_wgs84(numpy_math(), _Stager(None, ""), ea, no)
+    return pd.DataFrame({"lat": la, "lon": lo})
+
+
+_UDFS: dict = {}
+
+
+def _udf(name: str):
+    """Arrow-batched vectorised kernels for the iterative projections.
+
+    The formulas iterate (latitude from Cartesian coordinates, latitude from
+    the meridian arc); as Spark expressions every iteration repeats the
+    previous one several times, and the optimizer inlines them into
+    predicates and join keys. Evaluated with numpy on Arrow batches they stay
+    linear, and their outputs are plain columns to the optimizer.
+    """
+    if name not in _UDFS:
+        import sys
+
+        from pyspark import cloudpickle
+        from pyspark.sql.functions import pandas_udf
+
+        # Ship the kernels with the task so executors need not have this package installed.
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+        if name == "bng":
+            _UDFS[name] = pandas_udf(_bng_kernel, "e double, n double")
+        else:
+            _UDFS[name] = pandas_udf(_wgs_kernel, "lat double, lon double")
+    return _UDFS[name]
+
+
+def _finite(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
+
+
 def with_bng_from_wgs84(df: DataFrame, lat: str, lon: str, east_out: str, north_out: str) -> DataFrame:
     """Add unrounded National Grid easting/northing (double) from WGS84 columns."""
-    st = _Stager(df, "_bng")
-    east, north = wgs84_to_bng(_spark_math(), st, F.col(lat).cast("double"), F.col(lon).cast("double"))
-    st.df = st.df.withColumn(east_out, east).withColumn(north_out, north)
-    return st.finish()
+    tmp = "_bng_out"
+    out = df.withColumn(tmp, _udf("bng")(F.col(lat).cast("double"), F.col(lon).cast("double")))
+    return out.withColumn(east_out, _finite(F.col(f"{tmp}.e"))).withColumn(
+        north_out, _finite(F.col(f"{tmp}.n"))).drop(tmp)
 
 
 def with_wgs84_from_bng(df: DataFrame, east: str, north: str, lat_out: str, lon_out: str) -> DataFrame:
     """Add WGS84 latitude/longitude (degrees) from National Grid columns."""
-    st = _Stager(df, "_wgs")
-    lat, lon = bng_to_wgs84(_spark_math(), st, F.col(east).cast("double"), F.col(north).cast("double"))
-    st.df = st.df.withColumn(lat_out, lat).withColumn(lon_out, lon)
-    return st.finish()
+    tmp = "_wgs_out"
+    out = df.withColumn(tmp, _udf("wgs")(F.col(east).cast("double"), F.col(north).cast("double")))
+    return out.withColumn(lat_out, _finite(F.col(f"{tmp}.lat"))).withColumn(
+        lon_out, _finite(F.col(f"{tmp}.lon"))).drop(tmp)
 
 
 def mercator_columns(lat: Column, lon: Column) -> tuple[Column, Column]:
