@@ -506,3 +506,88 @@ def publish_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["COND", "META", "latlon_text", "mercator_columns", "valid_latlon", "ROLLUP_COLUMNS"]
+
+
+# ------------------------------------------------------------------ incremental, batch and streaming
+
+def score_all_imports(spark: SparkSession, data_dir: str, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Every import's nights scored against its own range in one run."""
+    t = _t(spark, data_dir)
+    return S.score_all_imports(t.nights, t.taxa, radius_km)
+
+
+def publish_nights(spark: SparkSession, data_dir: str, path: str | None = None,
+                   limit: int = publish.DAILY_BATCH) -> DataFrame:
+    """Daily publication: samples, occurrences and a nights snapshot with occurrence ids.
+
+    Writes ``samples``, ``occurrences`` and ``nights`` under ``path`` and
+    returns the occurrences read back.
+    """
+    t = _t(spark, data_dir)
+    out = path or fresh_path(spark, "publication")
+    res = publish.publish_nights(t.nights, t.terms, limit)
+    res["samples"].write.mode("errorifexists").parquet(f"{out}/samples")
+    res["occurrences"].write.mode("errorifexists").parquet(f"{out}/occurrences")
+    res["nights"].write.mode("errorifexists").parquet(f"{out}/nights")
+    return spark.read.parquet(f"{out}/occurrences")
+
+
+def refresh_prepared_nights(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                            path: str | None = None) -> DataFrame:
+    """The preparation run; writes nights, passes and squares snapshots and returns the nights."""
+    from nightrange.plans.incremental import refresh
+
+    t = _t(spark, data_dir)
+    out = path or fresh_path(spark, "prepared")
+    res = refresh(t.passes, t.nights, t.taxa, t.map_squares, as_of)
+    for name, df in res.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/nights")
+
+
+def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preparation state at the end of every upload day, with per-day checks."""
+    from nightrange.plans.incremental import replay_history as replay
+
+    t = _t(spark, data_dir)
+    return replay(t.passes, t.nights)
+
+
+STREAM_KEY_COLUMNS = ROLLUP_KEY + ["passes", "day_of_year"]
+
+
+def stream_nightly_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Nightly totals kept current by a stream over the pass files."""
+    from nightrange.streaming.streams import stream_nightly_totals as run
+
+    out = path or fresh_path(spark, "streams/nightly_totals")
+    return run(spark, data_dir, out, pattern="bat_passes*.parquet").select(*STREAM_KEY_COLUMNS)
+
+
+def stream_import_settlement(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                             path: str | None = None) -> DataFrame:
+    """Imports rolled into nightly totals once quiet, by a stream over the pass files."""
+    from nightrange.streaming.streams import stream_import_settlement as run
+
+    out = path or fresh_path(spark, "streams/settlement")
+    return run(spark, data_dir, out, as_of, pattern="bat_passes*.parquet").select(*STREAM_KEY_COLUMNS)
+
+
+def stream_pass_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Pass upload lines validated by a stream; accepted lines appended once."""
+    from nightrange.streaming.streams import stream_pass_ingest as run
+
+    t = _t(spark, data_dir)
+    out = path or fresh_path(spark, "streams/pass_ingest")
+    df = run(spark, data_dir, out, t.taxa, t.terms, pattern="pass_uploads*.parquet")
+    return df.select("import_guid", "line_no", "taxa_taxon_list_id", "lat", "lon", "number_of_bats", "date_start",
+                     "pass_time")
+
+
+def stream_taxon_sums(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Summed passes kept current by a stream over the night files."""
+    from nightrange.streaming.streams import stream_taxon_sums as run
+
+    t = _t(spark, data_dir)
+    out = path or fresh_path(spark, "streams/taxon_sums")
+    return run(spark, data_dir, out, t.taxa, pattern="bat_nights*.parquet")

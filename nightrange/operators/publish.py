@@ -117,3 +117,11 @@ def apply_write_back(nights: DataFrame, write_back: DataFrame) -> DataFrame:
     return nights.join(wb, nights.id == wb._wb_id, "left").withColumn(
         "occurrence_id", F.coalesce(F.col("occurrence_id"), F.col("_wb_occ"))
     ).drop("_wb_id", "_wb_occ")
+
+
+def publish_nights(nights: DataFrame, terms: DataFrame, limit: int = DAILY_BATCH) -> dict[str, DataFrame]:
+    """The daily publication: batch, shared samples, occurrences and the nights with ids written back."""
+    batch = daily_batch(nights, limit)
+    samples = publish_samples(batch)
+    occurrences, write_back = publish_occurrences(batch, terms)
+    return {"samples": samples, "occurrences": occurrences, "nights": apply_write_back(nights, write_back)}

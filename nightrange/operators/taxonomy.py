@@ -66,30 +66,50 @@ def _with_lineage(nights: DataFrame, taxa: DataFrame) -> DataFrame:
     return nights.join(lin, nights.taxa_taxon_list_id == lin._lid, "left").drop("_lid")
 
 
-def sum_taxon_passes(nights: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Add ``passes_summed``: own passes plus those of child and grandchild taxa
-    in the same family (place, night, conditions, notes and import).
+FAMILY_NAMES = [f"_f_{c}" for c in COND + ["easting", "northing", "date_start", "notes", "import_guid"]]
 
-    Each row is sent to at most two ancestors, aggregated once (with map-side
-    partial sums) and joined back once; no pairs of rows are formed.
-    """
-    fam_names = [f"_f_{c}" for c in COND + ["easting", "northing", "date_start", "notes", "import_guid"]]
+
+def family_rows(nights: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Nights with their family key (``_f_*``), ``taxon``, ``parent``, ``grandparent``."""
     base = _with_lineage(nights, taxa).withColumn("_matchable", family_matchable())
-    base = base.select("*", *family_columns("_f_"))
-    up = (
-        base.filter(F.col("_matchable"))
-        .select(*[F.col(c).alias("_u" + c) for c in fam_names],
+    return base.select("*", *family_columns("_f_"))
+
+
+def child_contributions(rows: DataFrame) -> DataFrame:
+    """Per (family, ancestor taxon): the passes of its child and grandchild rows.
+
+    Each row goes to at most two ancestors and is summed map-side first.
+    """
+    return (
+        rows.filter(F.col("_matchable"))
+        .select(*[F.col(c).alias("_u" + c) for c in FAMILY_NAMES],
                 F.explode(F.array_compact(F.array("parent", "grandparent"))).alias("_anc"), "passes")
-        .groupBy(*["_u" + c for c in fam_names], "_anc")
+        .groupBy(*["_u" + c for c in FAMILY_NAMES], "_anc")
         .agg(F.sum("passes").alias("_child_passes"))
     )
-    cond = [base[c] == up["_u" + c] for c in fam_names] + [base["taxon"] == up["_anc"], base["_matchable"]]
-    joined = base.join(up, cond, "left")
+
+
+def add_contributions(rows: DataFrame, contrib: DataFrame) -> DataFrame:
+    """``passes_summed`` = own passes + contributions addressed to the row's family and taxon."""
+    cond = [rows[c] == contrib["_u" + c] for c in FAMILY_NAMES] + [rows["taxon"] == contrib["_anc"],
+                                                                   rows["_matchable"]]
+    joined = rows.join(contrib, cond, "left")
     out = joined.select(
-        *[base[c] for c in base.columns],
+        *[rows[c] for c in rows.columns],
         (F.col("passes") + F.coalesce(F.col("_child_passes"), F.lit(0))).cast("long").alias("passes_summed"),
     )
-    return out.drop(*fam_names, "_matchable", "taxon", "parent", "grandparent")
+    return out.drop(*FAMILY_NAMES, "_matchable", "taxon", "parent", "grandparent")
+
+
+def sum_taxon_passes(nights: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Add ``passes_summed``: own passes plus those of child and grandchild taxa
+    in the same family (place, night, conditions, notes and import).
+
+    Each row is sent to at most two ancestors, aggregated once (with map-side
+    partial sums) and joined back once; no pairs of rows are formed.
+    """
+    rows = family_rows(nights, taxa)
+    return add_contributions(rows, child_contributions(rows))
 
 
 # Columns copied from an uploaded night onto the parent rows generated for it.

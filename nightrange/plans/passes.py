@@ -48,8 +48,9 @@ def score_pass_import(passes: DataFrame, nights: DataFrame, taxa: DataFrame, imp
                       filters: RangeFilters = RangeFilters()) -> DataFrame:
     """Each linked pass of one import with the percentile and band of its night.
 
-    Nights are ranked in the import's range without dedupe; passes whose night
-    falls outside the range are absent.
+    Nights are ranked in the import's range without dedupe. Every linked pass
+    is listed; ``in_range`` is false (and the score NULL) when its night lies
+    outside the range.
     """
     guid = import_guid if import_guid is not None else target_pass_import(passes)
     own = passes.filter(F.col("import_guid") == F.lit(guid))
@@ -59,9 +60,10 @@ def score_pass_import(passes: DataFrame, nights: DataFrame, taxa: DataFrame, imp
     ranked = with_percent_rank(cohort, "passes_summed", band=True).select(
         F.col("id").alias("_night"), "passes_summed", "percentile", "band")
     linked = with_species(own.filter(F.col("night_id").isNotNull()), taxa)
-    out = linked.join(ranked, linked.night_id == ranked._night)
+    out = linked.join(ranked, linked.night_id == ranked._night, "left").withColumn(
+        "in_range", F.col("_night").isNotNull())
     return out.select(
         "id", "species", "species_tvk", F.col("detector_identity").alias("location_name"), "lat", "lon",
         F.col("date_start").alias("date"), F.col("pass_time").alias("time"), *META, "night_id",
-        "number_of_bats", "passes_summed", "percentile", "band",
+        "number_of_bats", "in_range", "passes_summed", "percentile", "band",
     )

@@ -335,3 +335,43 @@ def reference_counts_by_taxon(nights: DataFrame, keys: DataFrame, x: float, y: f
 
 __all__ = ["RangeFilters", "COND", "decode_labels", "rank_band", "rank_percentile", "value_histogram_ranks",
            "null_safe_join", "season_circular"]
+
+
+def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100, season_days: int = 30
+                      ) -> DataFrame:
+    """Every import's nights scored against that import's own range, in one run.
+
+    Ranges differ per import, so a range join is needed. Deduplicated nights
+    are first compressed to a histogram per (position, day, pass definition,
+    value); imports are keyed to the 3 x 3 grid cells (as wide as the radius)
+    around their mean position, so each import meets only nearby nights. Each
+    import's histogram of in-range values then gives its targets' ranks, and
+    no night x night pairs are formed.
+    """
+    summed = sum_taxon_passes(nights, taxa)
+    deduped = summed.groupBy(*IMPORT_KEY, "day_of_year").agg(F.max("passes_summed").alias("passes_summed"))
+    profiles = C.profile_imports(nights).filter(F.col("x_avg").isNotNull())
+    cell = float(radius_km) * 1000.0
+    hist = deduped.filter(F.col("easting").isNotNull() & F.col("northing").isNotNull()).groupBy(
+        "easting", "northing", "day_of_year", "pass_definition_id", "passes_summed").agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_cx", F.floor(F.col("easting") / cell).cast("long")).withColumn(
+        "_cy", F.floor(F.col("northing") / cell).cast("long"))
+    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    keys = profiles.select(
+        F.col("import_guid").alias("_g"), "x_avg", "y_avg", "doy_from", "doy_to",
+        F.explode("pass_definition_ids").alias("_pd"), F.explode(near).alias("_o"),
+    ).withColumn("_kx", (F.floor(F.col("x_avg") / cell) + F.col("_o.dx")).cast("long")).withColumn(
+        "_ky", (F.floor(F.col("y_avg") / cell) + F.col("_o.dy")).cast("long"))
+    pairs = keys.join(hist, (hist._cx == keys._kx) & (hist._cy == keys._ky) & (hist.pass_definition_id == keys._pd))
+    in_range = within_radius(F.col("x_avg"), F.col("y_avg"), radius_km) & F.col("day_of_year").between(
+        F.col("doy_from") - season_days, F.col("doy_to") + season_days)
+    ranks = value_histogram_ranks(pairs.filter(in_range), "passes_summed", by=["_g"], weight="_n")
+    targets = deduped.join(profiles.select(F.col("import_guid").alias("_g"), "x_avg", "y_avg", "doy_from",
+                                           "doy_to", "pass_definition_ids"),
+                           F.col("import_guid") == F.col("_g"))
+    targets = targets.filter(in_range & F.array_contains("pass_definition_ids", F.col("pass_definition_id")))
+    out = targets.join(ranks, ["_g", "passes_summed"])
+    return out.select(
+        *IMPORT_KEY, "passes_summed", rank_percentile(F.col("_lower"), F.col("_total")).alias("percentile"),
+        rank_band(F.col("_lower"), F.col("_total")).alias("band"), F.col("_total").alias("cohort_size"),
+    )
