@@ -1,6 +1,8 @@
-"""Reference-range filters. Each returns a boolean Column; a NULL in a filtered
-column excludes the row. Combine them with ``&``; Catalyst pushes the parts it
-can (pass definition, day of year, taxon key, the distance box) to the scan."""
+"""Reference-range filters. Each returns a boolean predicate for ``filter``; a
+NULL in a filtered column makes it NULL, which excludes the row. Combine them
+with ``&``. They are kept free of ``coalesce`` so Catalyst can push the parts
+it can (pass definition, day of year, taxon key, the distance box) into the
+Parquet scan."""
 
 from __future__ import annotations
 
@@ -27,13 +29,13 @@ def within_radius(x, y, km, east: str = "easting", north: str = "northing") -> C
     e, n = F.col(east).cast("double"), F.col(north).cast("double")
     box = (e > x - r) & (e < x + r) & (n > y - r) & (n < y + r)
     exact = (e - x) * (e - x) + (n - y) * (n - y) < r * r
-    return F.coalesce(box & exact, F.lit(False))
+    return box & exact
 
 
 def season_span(doy_from, doy_to, days: int = 30, col: str = "day_of_year") -> Column:
     """Day of year within [from - days, to + days]; does not wrap at New Year."""
     d = F.col(col)
-    return F.coalesce(d.between(_c(doy_from) - days, _c(doy_to) + days), F.lit(False))
+    return d.between(_c(doy_from) - days, _c(doy_to) + days)
 
 
 def season_circular(day, days: int = 30, col: str = "day_of_year") -> Column:
@@ -52,38 +54,39 @@ def season_circular(day, days: int = 30, col: str = "day_of_year") -> Column:
         .when(day > span, (d >= day - days) | (d <= day - span))
         .otherwise(d.between(day - days, day + days))
     )
-    return F.coalesce(rule, F.lit(False))
+    return rule
 
 
 def weather_close(temp=None, wind=None, margin: float = 2) -> Column:
     """Temperature and wind within ``margin`` of a value or a (low, high) span, inclusive."""
-    cond = F.lit(True)
+    cond = None
     for col, spec in (("temperature_c", temp), ("wind_speed_mph", wind)):
         if spec is None:
             continue
         lo, hi = spec if isinstance(spec, (tuple, list)) else (spec, spec)
-        cond = cond & F.coalesce(F.col(col).between(_c(lo) - margin, _c(hi) + margin), F.lit(False))
-    return cond
+        part = F.col(col).between(_c(lo) - margin, _c(hi) + margin)
+        cond = part if cond is None else cond & part
+    return F.lit(True) if cond is None else cond
 
 
 def method_matches(make=None, pass_definitions=None) -> Column:
     """Equal detector make and a pass definition equal to or in a list."""
     cond = F.lit(True)
     if make is not None:
-        cond = cond & F.coalesce(F.col("detector_make_id") == _c(make), F.lit(False))
+        cond = F.col("detector_make_id") == _c(make)
     if pass_definitions is not None:
         if isinstance(pass_definitions, Column):
-            cond = cond & F.coalesce(F.array_contains(pass_definitions, F.col("pass_definition_id")), F.lit(False))
+            cond = cond & F.array_contains(pass_definitions, F.col("pass_definition_id"))
         elif isinstance(pass_definitions, (list, tuple, set, frozenset)):
-            cond = cond & F.coalesce(F.col("pass_definition_id").isin(sorted(pass_definitions)), F.lit(False))
+            cond = cond & F.col("pass_definition_id").isin(sorted(pass_definitions))
         else:
-            cond = cond & F.coalesce(F.col("pass_definition_id") == _c(pass_definitions), F.lit(False))
+            cond = cond & (F.col("pass_definition_id") == _c(pass_definitions))
     return cond
 
 
 def taxa_in(keys: Sequence[str], col: str = "external_key") -> Column:
     """Stored taxon key equal to one of ``keys``; NULL keys never match."""
-    return F.coalesce(F.col(col).isin(list(keys)), F.lit(False))
+    return F.col(col).isin(list(keys))
 
 
 @dataclass(frozen=True)

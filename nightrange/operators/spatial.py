@@ -103,17 +103,17 @@ def square_cell(x, y, size: int = SQUARE_10KM):
 def assign_map_squares(nights: DataFrame, squares: DataFrame, size: int = SQUARE_10KM):
     """Give each located night its map square id; return (nights, new squares).
 
-    Known squares match on size and cell centre; cells not yet known get a new
-    id derived from the cell, so reruns agree.
+    Known squares match on size and cell centre (a cell stored twice resolves
+    to its lowest id); cells not yet known get a new id derived from the cell,
+    so reruns agree.
     """
     located = locate_records(nights)
     cx, cy = square_cell(F.col("x"), F.col("y"), size)
     located = located.withColumn("_sq_x", F.when(F.col("status") == "located", cx)).withColumn(
         "_sq_y", F.when(F.col("status") == "located", cy)
     )
-    known = squares.filter(F.col("size") == size).select(
-        F.col("id").alias("_sq_id"), F.col("x").alias("_kx"), F.col("y").alias("_ky")
-    )
+    known = squares.filter(F.col("size") == size).groupBy(
+        F.col("x").alias("_kx"), F.col("y").alias("_ky")).agg(F.min("id").alias("_sq_id"))
     cells = located.filter(F.col("_sq_x").isNotNull()).select(
         F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y")
     ).distinct()

@@ -58,8 +58,7 @@ def _range_condition(profile: dict, filters: RangeFilters):
                 weather = F.lit(False)
             else:
                 m = filters.weather_margin
-                weather = weather & F.coalesce(
-                    F.col(col).between(F.lit(profile[lo]) - m, F.lit(profile[hi]) + m), F.lit(False))
+                weather = weather & F.col(col).between(F.lit(profile[lo]) - m, F.lit(profile[hi]) + m)
     # Spatial and method filters hold for whole families; season and weather are applied after summing.
     return spatial & method, season & weather
 
@@ -317,7 +316,7 @@ def assess_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> Data
 def reference_count(nights: DataFrame, taxon_key: str, x: float, y: float, radius_km: float, date,
                     pass_definition_id: int) -> DataFrame:
     """Cohort size of one typed-in record under point filters."""
-    cond = (F.coalesce(F.col("external_key") == taxon_key, F.lit(False))
+    cond = ((F.col("external_key") == taxon_key)
             & method_matches(pass_definitions=pass_definition_id)
             & within_radius(x, y, radius_km) & season_circular(date))
     return C.count_rows(nights, cond)
