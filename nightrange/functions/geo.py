@@ -262,17 +262,15 @@ def _finite(c: Column) -> Column:
 def with_bng_from_wgs84(df: DataFrame, lat: str, lon: str, east_out: str, north_out: str) -> DataFrame:
     """Add unrounded National Grid easting/northing (double) from WGS84 columns."""
     tmp = "_bng_out"
-    out = df.withColumn(tmp, _udf("bng")(F.col(lat).cast("double"), F.col(lon).cast("double")))
-    return out.withColumn(east_out, _finite(F.col(f"{tmp}.e"))).withColumn(
-        north_out, _finite(F.col(f"{tmp}.n"))).drop(tmp)
+    out = df.withColumns({tmp: _udf("bng")(F.col(lat).cast("double"), F.col(lon).cast("double"))})
+    return out.withColumns({east_out: _finite(F.col(f"{tmp}.e")), north_out: _finite(F.col(f"{tmp}.n"))}).drop(tmp)
 
 
 def with_wgs84_from_bng(df: DataFrame, east: str, north: str, lat_out: str, lon_out: str) -> DataFrame:
     """Add WGS84 latitude/longitude (degrees) from National Grid columns."""
     tmp = "_wgs_out"
-    out = df.withColumn(tmp, _udf("wgs")(F.col(east).cast("double"), F.col(north).cast("double")))
-    return out.withColumn(lat_out, _finite(F.col(f"{tmp}.lat"))).withColumn(
-        lon_out, _finite(F.col(f"{tmp}.lon"))).drop(tmp)
+    out = df.withColumns({tmp: _udf("wgs")(F.col(east).cast("double"), F.col(north).cast("double"))})
+    return out.withColumns({lat_out: _finite(F.col(f"{tmp}.lat")), lon_out: _finite(F.col(f"{tmp}.lon"))}).drop(tmp)
 
 
 def mercator_columns(lat: Column, lon: Column) -> tuple[Column, Column]:
@@ -341,34 +339,48 @@ OSGB_PATTERN = r"^([A-HJ-Z])([A-HJ-Z])((?:[0-9]{2}){1,5})$"
 LATLON_PATTERN = r"^([0-9]+(?:\.[0-9]+)?)([NS]) ([0-9]+(?:\.[0-9]+)?)([EW])$"
 
 
-def parse_osgb(ref: Column) -> dict[str, Column]:
-    """Parse a lettered grid reference: square origin, precision and centre.
+def with_osgb_parts(df: DataFrame, ref: str, prefix: str = "_os") -> DataFrame:
+    """Parse a lettered grid reference into ``{prefix}_valid``, the square's
+    south-west corner ``{prefix}_e0``/``{prefix}_n0`` and ``{prefix}_size`` (metres).
 
-    Spaces are removed and case ignored. Returns ``valid`` plus the square's
-    south-west corner (``e0``, ``n0``) and ``size`` in metres, NULL when invalid.
+    Spaces are removed and case ignored. Each step is its own projection, so
+    the optimizer does not copy the text extraction into every later use.
     """
-    text = F.upper(F.regexp_replace(ref, r"\s+", ""))
-    shaped = F.coalesce(text.rlike(OSGB_PATTERN), F.lit(False))
+    p = prefix
+    c = lambda name: F.col(f"{p}_{name}")
+    df = df.withColumns({f"{p}_text": F.upper(F.regexp_replace(F.col(ref), r"\s+", ""))})
+    t = c("text")
+    df = df.withColumns({
+        f"{p}_shaped": F.coalesce(t.rlike(OSGB_PATTERN), F.lit(False)),
+        f"{p}_l1": F.regexp_extract(t, OSGB_PATTERN, 1),
+        f"{p}_l2": F.regexp_extract(t, OSGB_PATTERN, 2),
+        f"{p}_digits": F.regexp_extract(t, OSGB_PATTERN, 3),
+    })
     letters = F.lit(GRID_LETTERS)
-    i1 = F.instr(letters, F.regexp_extract(text, OSGB_PATTERN, 1)) - 1
-    i2 = F.instr(letters, F.regexp_extract(text, OSGB_PATTERN, 2)) - 1
-    digits = F.regexp_extract(text, OSGB_PATTERN, 3)
-    k = (F.length(digits) / 2).cast("int")
-    e100 = F.pmod(i1 - 2, F.lit(5)) * 5 + F.pmod(i2, F.lit(5))
-    n100 = (F.lit(19) - F.floor(i1 / 5).cast("int") * 5) - F.floor(i2 / 5).cast("int")
+    df = df.withColumns({
+        f"{p}_i1": F.instr(letters, c("l1")) - 1,
+        f"{p}_i2": F.instr(letters, c("l2")) - 1,
+        f"{p}_k": (F.length(c("digits")) / 2).cast("int"),
+    })
+    i1, i2, k = c("i1"), c("i2"), c("k")
+    df = df.withColumns({
+        f"{p}_e100": F.pmod(i1 - 2, F.lit(5)) * 5 + F.pmod(i2, F.lit(5)),
+        f"{p}_n100": (F.lit(19) - F.floor(i1 / 5).cast("int") * 5) - F.floor(i2 / 5).cast("int"),
+    })
+    e100, n100 = c("e100"), c("n100")
     in_grid = (e100 >= 0) & (e100 < GRID_SQUARES_E) & (n100 >= 0) & (n100 < GRID_SQUARES_N)
-    valid = shaped & F.coalesce(in_grid, F.lit(False))
-    size = F.pow(F.lit(10), F.lit(5) - k).cast("long")
-    e_digits = digits.substr(F.lit(1), k)
-    n_digits = digits.substr(k + 1, k)
-    e0 = e100.cast("long") * 100000 + e_digits.cast("long") * size
-    n0 = n100.cast("long") * 100000 + n_digits.cast("long") * size
-    return {
-        "valid": valid,
-        "e0": F.when(valid, e0),
-        "n0": F.when(valid, n0),
-        "size": F.when(valid, size),
-    }
+    df = df.withColumns({
+        f"{p}_valid": c("shaped") & F.coalesce(in_grid, F.lit(False)),
+        f"{p}_unit": F.pow(F.lit(10), F.lit(5) - k).cast("long"),
+    })
+    valid, unit, digits = c("valid"), c("unit"), c("digits")
+    df = df.withColumns({
+        f"{p}_size": F.when(valid, unit),
+        f"{p}_e0": F.when(valid, e100.cast("long") * 100000 + digits.substr(F.lit(1), k).cast("long") * unit),
+        f"{p}_n0": F.when(valid, n100.cast("long") * 100000 + digits.substr(k + 1, k).cast("long") * unit),
+    })
+    return df.drop(*[f"{p}_{x}" for x in ("text", "shaped", "l1", "l2", "digits", "i1", "i2", "k", "e100",
+                                          "n100", "unit")])
 
 
 def parse_latlon_text(ref: Column) -> dict[str, Column]:

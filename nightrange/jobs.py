@@ -273,11 +273,9 @@ def assign_map_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located night's 10 km map square; ``new_square`` marks squares added now."""
     t = _t(spark, data_dir)
     cols = ["id", "entered_sref", "entered_sref_system", "geom"]
-    located, new_squares = spatial.assign_map_squares(t.nights.select(*cols), t.map_squares)
-    flags = new_squares.select(F.col("id").alias("_new"))
-    out = located.join(flags, located.map_sq_10km_id == flags._new, "left")
-    return out.select("id", "status", "map_sq_10km_id", F.col("_sq_x").alias("square_x"),
-                      F.col("_sq_y").alias("square_y"), F.col("_new").isNotNull().alias("new_square"))
+    located, _ = spatial.assign_map_squares(t.nights.select(*cols), t.map_squares)
+    return located.select("id", "status", "map_sq_10km_id", F.col("_sq_x").alias("square_x"),
+                          F.col("_sq_y").alias("square_y"), F.col("_sq_new").alias("new_square"))
 
 
 # ------------------------------------------------------------------ filters

@@ -92,23 +92,25 @@ def _common_fields(df: DataFrame) -> DataFrame:
     temp_num = temp_txt.try_cast("decimal(12,4)")
     wind_txt = clean(F.col("sunset_wind_mph"))
     sens_txt = clean(F.col("sensitivity"))
-    return (
-        df.withColumn("sensitivity", F.when(sens_txt.isNull(), F.lit(1)).otherwise(sensitivity_code(sens_txt)))
-        .withColumn("date_start", parse_date(F.col("date")))
-        .withColumn("detector_model", clean(F.col("detector_model")))
-        .withColumn("detector_height_m", clean(F.col("detector_height")).try_cast("decimal(4,2)"))
-        .withColumn("roost_within_25m", roost)
-        .withColumn("_roost_ok", roost_ok & elevated_ok)
-        .withColumn("activity_elevated_by_roost", elevated)
-        .withColumn("roost_species", clean(F.col("roost_species")))
-        .withColumn("temperature_c", F.when(temp_num <= MAX_TEMPERATURE, temp_num.try_cast("decimal(4,2)")))
-        .withColumn("_temp_bad", temp_txt.isNotNull() & (F.col("temperature_c").isNull()))
-        .withColumn("wind_speed_mph", int_or_null(wind_txt, "int"))
-        .withColumn("_wind_bad", wind_txt.isNotNull() & F.col("wind_speed_mph").isNull())
-        .withColumn("day_of_year", F.dayofyear("date_start"))
-        .withColumn("created_by_id", F.col("uploaded_by").cast("long"))
-        .withColumn("created_on", F.col("uploaded_at").cast("timestamp_ntz"))
-    )
+    df = df.withColumns({
+        "sensitivity": F.when(sens_txt.isNull(), F.lit(1)).otherwise(sensitivity_code(sens_txt)),
+        "date_start": parse_date(F.col("date")),
+        "detector_model": clean(F.col("detector_model")),
+        "detector_height_m": clean(F.col("detector_height")).try_cast("decimal(4,2)"),
+        "roost_within_25m": roost,
+        "_roost_ok": roost_ok & elevated_ok,
+        "activity_elevated_by_roost": elevated,
+        "roost_species": clean(F.col("roost_species")),
+        "temperature_c": F.when(temp_num <= MAX_TEMPERATURE, temp_num.try_cast("decimal(4,2)")),
+        "wind_speed_mph": int_or_null(wind_txt, "int"),
+        "created_by_id": F.col("uploaded_by").cast("long"),
+        "created_on": F.col("uploaded_at").cast("timestamp_ntz"),
+    })
+    return df.withColumns({
+        "_temp_bad": temp_txt.isNotNull() & F.col("temperature_c").isNull(),
+        "_wind_bad": wind_txt.isNotNull() & F.col("wind_speed_mph").isNull(),
+        "day_of_year": F.dayofyear("date_start"),
+    })
 
 
 def _term_reason() -> Column:

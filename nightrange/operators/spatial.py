@@ -9,10 +9,11 @@ from nightrange.functions.geo import (
     latlon_text,
     mercator_columns,
     parse_latlon_text,
-    parse_osgb,
     with_bng_from_wgs84,
+    with_osgb_parts,
     with_wgs84_from_bng,
 )
+from nightrange.operators.common import broadcast_if_small
 from nightrange.functions.keys import key_hash
 
 # Map square sizes in metres; squares are cells of the stored (Mercator) projection.
@@ -31,18 +32,23 @@ def add_geom(df: DataFrame) -> DataFrame:
 
 
 def _reference_parts(df: DataFrame) -> DataFrame:
-    system = F.upper(F.trim(F.col("entered_sref_system")))
-    osgb = parse_osgb(F.col("entered_sref"))
+    """Add ``_ref_kind`` (osgb/latlon/NULL), the grid square centre and the lat/lon of the text."""
+    df = df.withColumns({"_ref_sys": F.upper(F.trim(F.col("entered_sref_system")))})
+    df = with_osgb_parts(df, "entered_sref", "_os")
     ll = parse_latlon_text(F.col("entered_sref"))
-    is_osgb = F.coalesce(system == "OSGB", F.lit(False))
-    is_ll = F.coalesce(system == "4326", F.lit(False))
-    return (
-        df.withColumn("_ref_kind", F.when(is_osgb & osgb["valid"], "osgb").when(is_ll & ll["valid"], "latlon"))
-        .withColumn("_sq_e", F.when(is_osgb, osgb["e0"] + osgb["size"] / 2.0))
-        .withColumn("_sq_n", F.when(is_osgb, osgb["n0"] + osgb["size"] / 2.0))
-        .withColumn("_ll_lat", F.when(is_ll, ll["lat"]))
-        .withColumn("_ll_lon", F.when(is_ll, ll["lon"]))
-    )
+    df = df.withColumns({"_ll_valid": ll["valid"], "_ll_lat0": ll["lat"], "_ll_lon0": ll["lon"]})
+    is_osgb = F.coalesce(F.col("_ref_sys") == "OSGB", F.lit(False))
+    is_ll = F.coalesce(F.col("_ref_sys") == "4326", F.lit(False))
+    df = df.withColumns(
+        {"_ref_kind": F.when(is_osgb & F.col("_os_valid"), "osgb").when(is_ll & F.col("_ll_valid"), "latlon")})
+    kind = F.col("_ref_kind")
+    df = df.withColumns({
+        "_sq_e": F.when(kind == "osgb", F.col("_os_e0") + F.col("_os_size") / 2.0),
+        "_sq_n": F.when(kind == "osgb", F.col("_os_n0") + F.col("_os_size") / 2.0),
+        "_ll_lat": F.when(kind == "latlon", F.col("_ll_lat0")),
+        "_ll_lon": F.when(kind == "latlon", F.col("_ll_lon0")),
+    })
+    return df.drop("_ref_sys", "_os_valid", "_os_e0", "_os_n0", "_os_size", "_ll_valid", "_ll_lat0", "_ll_lon0")
 
 
 def locate_records(nights: DataFrame) -> DataFrame:
@@ -57,10 +63,9 @@ def locate_records(nights: DataFrame) -> DataFrame:
     lon = F.when(F.col("_ref_kind") == "osgb", F.col("_g_lon")).when(F.col("_ref_kind") == "latlon", F.col("_ll_lon"))
     mx, my = mercator_columns(lat, lon)
     has_geom = F.col("geom").isNotNull() & F.col("geom.x").isNotNull() & F.col("geom.y").isNotNull()
-    df = df.withColumn("x", F.when(has_geom, F.col("geom.x")).otherwise(mx)).withColumn(
-        "y", F.when(has_geom, F.col("geom.y")).otherwise(my)
-    )
-    df = df.withColumn("status", F.when(has_geom | F.col("x").isNotNull(), "located").otherwise("rejected"))
+    df = df.withColumns({"x": F.when(has_geom, F.col("geom.x")).otherwise(mx),
+                         "y": F.when(has_geom, F.col("geom.y")).otherwise(my)})
+    df = df.withColumns({"status": F.when(has_geom | F.col("x").isNotNull(), "located").otherwise("rejected")})
     return df.drop("_ref_kind", "_sq_e", "_sq_n", "_ll_lat", "_ll_lon", "_g_lat", "_g_lon")
 
 
@@ -77,9 +82,8 @@ def add_national_grid(nights: DataFrame) -> DataFrame:
         F.col("_ref_kind") == "latlon", F.bround(F.col("_p_e"), 0))
     n = F.when(F.col("_ref_kind") == "osgb", F.bround(F.col("_sq_n"), 0)).when(
         F.col("_ref_kind") == "latlon", F.bround(F.col("_p_n"), 0))
-    df = df.withColumn("easting", F.when(keep, F.col("easting")).otherwise(e.cast("int"))).withColumn(
-        "northing", F.when(keep, F.col("northing")).otherwise(n.cast("int"))
-    )
+    df = df.withColumns({"easting": F.when(keep, F.col("easting")).otherwise(e.cast("int")),
+                         "northing": F.when(keep, F.col("northing")).otherwise(n.cast("int"))})
     return df.drop("_ref_kind", "_sq_e", "_sq_n", "_ll_lat", "_ll_lon", "_p_e", "_p_n")
 
 
@@ -104,24 +108,21 @@ def assign_map_squares(nights: DataFrame, squares: DataFrame, size: int = SQUARE
     """Give each located night its map square id; return (nights, new squares).
 
     Known squares match on size and cell centre (a cell stored twice resolves
-    to its lowest id); cells not yet known get a new id derived from the cell,
-    so reruns agree.
+    to its lowest id) through a size-checked broadcast; a cell not yet known
+    gets an id derived from the cell itself, so both outputs come from one pass
+    over the nights and reruns agree.
     """
     located = locate_records(nights)
     cx, cy = square_cell(F.col("x"), F.col("y"), size)
-    located = located.withColumn("_sq_x", F.when(F.col("status") == "located", cx)).withColumn(
-        "_sq_y", F.when(F.col("status") == "located", cy)
-    )
-    known = squares.filter(F.col("size") == size).groupBy(
-        F.col("x").alias("_kx"), F.col("y").alias("_ky")).agg(F.min("id").alias("_sq_id"))
-    cells = located.filter(F.col("_sq_x").isNotNull()).select(
-        F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y")
-    ).distinct()
-    new_squares = cells.join(known, (cells.x == known._kx) & (cells.y == known._ky), "left_anti").select(
-        key_hash(["x", "y"]).alias("id"), "x", "y", F.lit(size).alias("size")
-    )
-    all_cells = known.unionByName(new_squares.select(F.col("id").alias("_sq_id"), F.col("x").alias("_kx"),
-                                                      F.col("y").alias("_ky")))
-    out = located.join(all_cells, (located._sq_x == all_cells._kx) & (located._sq_y == all_cells._ky), "left")
-    out = out.withColumnRenamed("_sq_id", "map_sq_10km_id").drop("_kx", "_ky")
+    located = located.withColumns({"_sq_x": F.when(F.col("status") == "located", cx),
+                                   "_sq_y": F.when(F.col("status") == "located", cy)})
+    known = broadcast_if_small(squares.filter(F.col("size") == size).groupBy(
+        F.col("x").alias("_kx"), F.col("y").alias("_ky")).agg(F.min("id").alias("_sq_id")))
+    out = located.join(known, (located._sq_x == known._kx) & (located._sq_y == known._ky), "left")
+    out = out.withColumn("_sq_new", F.col("_sq_id").isNull() & F.col("_sq_x").isNotNull()).withColumn(
+        "map_sq_10km_id", F.coalesce(F.col("_sq_id"), F.when(F.col("_sq_x").isNotNull(), key_hash(["_sq_x", "_sq_y"])))
+    ).drop("_kx", "_ky", "_sq_id")
+    new_squares = out.filter(F.col("_sq_new")).select(
+        F.col("map_sq_10km_id").alias("id"), F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y"),
+        F.lit(size).alias("size")).distinct()
     return out, new_squares

@@ -138,3 +138,16 @@ def night_columns() -> list[str]:
 
 def lit_null(dtype: str):
     return F.lit(None).cast(dtype)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared working folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the staged files, not
+    from the start), is computed once, and later reads prune columns.
+    """
+    from nightrange.session import fresh_path
+
+    path = fresh_path(df.sparkSession, f"stage/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
