@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension table broadcast to every task (estimated bytes).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-_checked: dict[int, bool] = {}
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column statistics)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows once per plan. Larger tables
-    are returned unchanged, and the planner uses a shuffle join instead.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is at most ``max_bytes``.
+
+    The estimate is the one Spark's planner uses (an upper bound for scans of
+    stored tables and their filters); no job runs. Larger or unknown sizes are
+    returned unchanged, so the planner uses a shuffle join (and adaptive
+    execution may still broadcast from measured sizes).
     """
-    key = df.semanticHash()
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

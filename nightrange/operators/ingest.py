@@ -47,6 +47,7 @@ def species_lookup(taxa: DataFrame, taxon_list_id: int = MAIN_LIST) -> DataFrame
         entries.filter(F.col("default_common_name").isNotNull()).select(
             F.lower(F.col("default_common_name")).alias("name"), "id", "preferred")
     )
+    names = names.filter(F.trim(F.col("name")) != "")
     best = names.groupBy("name").agg(
         F.min(F.struct((~F.col("preferred")).cast("int").alias("rank"), F.col("id"))).alias("b")
     )

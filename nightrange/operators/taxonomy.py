@@ -32,13 +32,19 @@ def taxon_ancestors(taxa: DataFrame) -> DataFrame:
 
 
 def lineage(taxa: DataFrame) -> DataFrame:
-    """One row per entry: ``taxon`` (preferred entry), ``parent``, ``grandparent``."""
-    anc = taxon_ancestors(taxa)
-    return anc.groupBy("id").agg(
-        F.max(F.when(F.col("depth") == 0, F.col("ancestor_id"))).alias("taxon"),
-        F.max(F.when(F.col("depth") == 1, F.col("ancestor_id"))).alias("parent"),
-        F.max(F.when(F.col("depth") == 2, F.col("ancestor_id"))).alias("grandparent"),
-    )
+    """One row per entry: ``taxon`` (preferred entry), ``parent``, ``grandparent``.
+
+    Built from three lookups into the (small, broadcast) checklist.
+    """
+    preferred = taxa.filter(F.col("preferred"))
+    pref = broadcast_if_small(preferred.select(
+        "taxon_list_id", "taxon_meaning_id", F.col("id").alias("taxon"), F.col("parent_id").alias("_p")))
+    base = taxa.select("id", "taxon_list_id", "taxon_meaning_id").join(pref, ["taxon_list_id", "taxon_meaning_id"])
+    par = broadcast_if_small(preferred.select(F.col("id").alias("parent"), F.col("parent_id").alias("_gp")))
+    base = base.join(par, base._p == par.parent, "left")
+    grand = broadcast_if_small(preferred.select(F.col("id").alias("grandparent")))
+    base = base.join(grand, base._gp == grand.grandparent, "left")
+    return base.select("id", "taxon", "parent", "grandparent")
 
 
 def fill_taxon_key(df: DataFrame, taxa: DataFrame) -> DataFrame:
