@@ -14,15 +14,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
+                       bound_by: list[DataFrame] | None = None) -> DataFrame:
     """Broadcast ``df`` only when its estimated size is at most ``max_bytes``.
 
     The estimate is the one Spark's planner uses (an upper bound for scans of
-    stored tables and their filters); no job runs. Larger or unknown sizes are
-    returned unchanged, so the planner uses a shuffle join (and adaptive
-    execution may still broadcast from measured sizes).
+    stored tables and their filters); no job runs. ``bound_by`` names source
+    tables whose total size bounds ``df`` (for example a lookup derived from a
+    checklist with at most one row per entry), since join estimates inflate.
+    Larger or unknown sizes are returned unchanged, so the planner uses a
+    shuffle join (and adaptive execution may still broadcast from measured sizes).
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    size = sum(estimated_bytes(b) for b in bound_by) if bound_by else estimated_bytes(df)
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

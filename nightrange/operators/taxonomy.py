@@ -68,7 +68,8 @@ def with_taxon_key(df: DataFrame, taxa: DataFrame, out: str = "taxon_key") -> Da
 
 
 def _with_lineage(nights: DataFrame, taxa: DataFrame) -> DataFrame:
-    lin = broadcast_if_small(lineage(taxa).withColumnRenamed("id", "_lid"))
+    # At most one lineage row per checklist entry, so the checklist's size bounds it.
+    lin = broadcast_if_small(lineage(taxa).withColumnRenamed("id", "_lid"), bound_by=[taxa])
     return nights.join(lin, nights.taxa_taxon_list_id == lin._lid, "left").drop("_lid")
 
 

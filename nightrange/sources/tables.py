@@ -71,21 +71,25 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return True
 
 
-def save_table(nights: DataFrame, path: str) -> DataFrame:
+def save_table(nights: DataFrame, path: str, max_records: int = 5_000_000) -> DataFrame:
     """Write a nights table laid out for cohort filters and read it back.
 
-    Partitioned by pass definition (every cohort filters on it) and sorted
-    inside each file by day of year and taxon, so Parquet min/max statistics
-    let season and taxon filters skip row groups. ``path`` must be new: a
-    snapshot never replaces the table it was computed from.
+    Partitioned by pass definition (every cohort filters on it) and range
+    partitioned and sorted by day of year and taxon inside it, so Parquet
+    min/max statistics let season and taxon filters skip files and row
+    groups. Range partitioning samples the keys, so a dominant pass definition
+    or season is split over many tasks; ``max_records`` caps each file.
+    ``path`` must be new: a snapshot never replaces the table it was computed from.
     """
     spark = nights.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"{path} exists; write each snapshot to a new path")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        nights.repartition("pass_definition_id", "day_of_year")
-        .sortWithinPartitions("day_of_year", "taxa_taxon_list_id")
+        nights.repartitionByRange(parts, "pass_definition_id", "day_of_year", "taxa_taxon_list_id")
+        .sortWithinPartitions("pass_definition_id", "day_of_year", "taxa_taxon_list_id")
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_records)
         .partitionBy("pass_definition_id")
         .parquet(path)
     )
@@ -95,13 +99,14 @@ def save_table(nights: DataFrame, path: str) -> DataFrame:
 def export_report(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
     """Write a report as one delimited text file set with a header line.
 
+    The set has one part file per task (each starting with the header), in
+    ``sort_by`` order across parts, so no single task writes the whole report.
     Values holding the delimiter, quotes or line breaks are quoted; NULL is an
     empty field and an empty string is written as ``""``.
     """
     out = df.orderBy(*sort_by) if sort_by else df
     (
-        out.coalesce(1)
-        .write.mode("errorifexists")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
