@@ -1,18 +1,25 @@
-"""Every job that has reference SQL returns exactly what the SQL returns."""
+"""Every job that has reference SQL returns exactly what the SQL returns, on the
+regular tables and on the odd copy (nulls, repeated rows and repeated keys)."""
 
 import pytest
 
 import oracle
+from conftest import data_root
 from nightrange import jobs
 from nightrange.sql import names, sql_text
 
+_CONNECTIONS = {}
 
-@pytest.fixture(scope="module")
-def con(medium_dir):
-    return oracle.duck(medium_dir)
 
+def _con(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = oracle.duck(folder)
+    return _CONNECTIONS[folder]
 
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
-def test_job_matches_reference_sql(spark, con, medium_dir, name):
-    diff = oracle.compare(getattr(jobs, name)(spark, medium_dir), con, sql_text(name))
+def test_job_matches_reference_sql(spark, dataset, name):
+    folder = str(data_root() / dataset)
+    diff = oracle.compare(getattr(jobs, name)(spark, folder), _con(folder), sql_text(name))
     assert not diff, "\n".join(diff)
