@@ -26,6 +26,7 @@ from nightrange.operators.common import null_safe_join
 from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
 from nightrange.schema import COND, IMPORT_KEY, META, SAMPLE_KEY
 from nightrange.functions.bands import rank_band, rank_percentile
+from nightrange.sources.tables import stage
 
 # Cohort size below which a typed-in record's percentile is flagged as uncertain.
 SMALL_COHORT = 1000
@@ -194,7 +195,8 @@ def score_sample(nights: DataFrame, taxa: DataFrame, terms: DataFrame, sample: d
 
 def rank_all(nights: DataFrame, taxa: DataFrame, by_taxon: bool = False) -> DataFrame:
     """Every stored night ranked among all nights (or among nights of its taxon key)."""
-    summed = sum_taxon_passes(nights, taxa)
+    # The summed nights feed the histogram and the join back: staged once in the shared folder.
+    summed = stage(sum_taxon_passes(nights, taxa), "summed_nights")
     if by_taxon:
         summed = with_taxon_key(summed, taxa)
         return with_percent_rank(summed, "passes_summed", by=["taxon_key"], band=True)
@@ -348,7 +350,9 @@ def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100
     no night x night pairs are formed.
     """
     summed = sum_taxon_passes(nights, taxa)
-    deduped = summed.groupBy(*IMPORT_KEY, "day_of_year").agg(F.max("passes_summed").alias("passes_summed"))
+    # Read twice (the ranges' histogram and the targets): staged once in the shared folder.
+    deduped = stage(summed.groupBy(*IMPORT_KEY, "day_of_year").agg(F.max("passes_summed").alias("passes_summed")),
+                    "deduped_nights")
     profiles = C.profile_imports(nights).filter(F.col("x_avg").isNotNull())
     cell = float(radius_km) * 1000.0
     hist = deduped.filter(F.col("easting").isNotNull() & F.col("northing").isNotNull()).groupBy(
