@@ -160,12 +160,14 @@ def generate_parent_nights(nights: DataFrame, taxa: DataFrame) -> DataFrame:
     )
 
 
-def complete_generated(new: DataFrame, nights: DataFrame, created_on=None) -> DataFrame:
+def complete_generated(new: DataFrame, nights: DataFrame | None, created_on=None,
+                       types: dict | None = None) -> DataFrame:
     """Generated parent rows in the stored nights layout, with ids, ready to append.
 
-    Rows equal (NULLs equal) to a generated row already stored are left out,
-    so appending twice adds nothing even for families that cannot match
-    (those without a position or import).
+    Rows equal (NULLs equal) to a generated row already stored in ``nights``
+    are left out, so appending twice adds nothing even for families that
+    cannot match (those without a position or import). Pass ``nights=None``
+    (with ``types``) when all generated rows are being rebuilt.
     """
     from nightrange.functions.keys import key_hash
     from nightrange.operators.common import null_safe_join
@@ -174,9 +176,12 @@ def complete_generated(new: DataFrame, nights: DataFrame, created_on=None) -> Da
     stamp = F.current_timestamp().cast("timestamp_ntz") if created_on is None else F.lit(created_on).cast(
         "timestamp_ntz")
     cols = list(new.columns)
-    stored = nights.filter(F.col("autogenerated")).select(*cols)
-    fresh = null_safe_join(new, stored, cols, "left_anti")
-    types = dict(nights.dtypes)
+    if nights is None:
+        fresh = new
+    else:
+        stored = nights.filter(F.col("autogenerated")).select(*cols)
+        fresh = null_safe_join(new, stored, cols, "left_anti")
+        types = dict(nights.dtypes)
     full = (
         fresh.withColumn("id", key_hash(cols))
         .withColumn("geom", F.lit(None).cast(types["geom"]))
