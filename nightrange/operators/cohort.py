@@ -114,8 +114,10 @@ def count_rows(df: DataFrame, cond) -> DataFrame:
     return df.filter(cond).agg(F.count(F.lit(1)).alias("filtercount"))
 
 
-def samples_listing(nights: DataFrame) -> DataFrame:
-    """Per (grid reference, date, location name): distinct uploaded nights."""
+def samples_listing(nights: DataFrame, user: int | None = None) -> DataFrame:
+    """Per (grid reference, date, location name): distinct uploaded nights (optionally one uploader's)."""
+    if user is not None:
+        nights = nights.filter(F.col("created_by_id") == user)
     rows = with_grid_ref(
         nights.filter(~F.col("autogenerated") & F.col("external_key").isNotNull())
     )

@@ -14,8 +14,10 @@ def _joined_names(col):
     return F.when(joined != "", joined)
 
 
-def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame) -> DataFrame:
-    """Night imports per uploader: first upload, location names, records."""
+def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame, user: int | None = None) -> DataFrame:
+    """Night imports per uploader: first upload, location names, records (optionally one uploader's)."""
+    if user is not None:
+        nights = nights.filter(F.col("created_by_id") == user)
     rows = nights.filter(
         F.col("import_guid").isNotNull() & F.col("external_key").isNotNull() & ~F.col("autogenerated")
     ).select("import_guid", "created_on", "location_name", "created_by_id")
@@ -27,8 +29,11 @@ def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame) -> Data
     )
 
 
-def list_pass_imports(passes: DataFrame, users: DataFrame, people: DataFrame) -> DataFrame:
-    """Pass imports per uploader: first upload, detector positions, pass count."""
+def list_pass_imports(passes: DataFrame, users: DataFrame, people: DataFrame, user: int | None = None
+                      ) -> DataFrame:
+    """Pass imports per uploader: first upload, detector positions, pass count (optionally one uploader's)."""
+    if user is not None:
+        passes = passes.filter(F.col("created_by_id") == user)
     rows = passes.filter(F.col("import_guid").isNotNull() & F.col("external_key").isNotNull()).select(
         "import_guid", "created_on", "lat", "lon", "created_by_id"
     )
