@@ -451,11 +451,11 @@ def score_import_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_import(spark: SparkSession, data_dir: str, import_guid: str | None = None,
                  radius_km: float | None = RADIUS_KM, season: bool = True,
-                 detector_make_id: int | None = None) -> DataFrame:
-    """The import report with decoded conditions and range sizes."""
+                 detector_make_id: int | None = None, by_taxon: bool = False) -> DataFrame:
+    """The import report with decoded conditions and range sizes (pooled or per-taxon ranks)."""
     t = _t(spark, data_dir)
     filters = FL.RangeFilters(radius_km=radius_km, season=season, detector_make_id=detector_make_id)
-    return S.score_import(t.nights, t.taxa, t.terms, import_guid, filters)
+    return S.score_import(t.nights, t.taxa, t.terms, import_guid, filters, by_taxon)
 
 
 def score_sample_basic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,14 +90,26 @@ def import_profile(nights: DataFrame, import_guid: str | None) -> dict:
     return _one(C.profile_imports(nights.filter(F.col("import_guid") == import_guid)))
 
 
+def _ranked(deduped: DataFrame, taxa: DataFrame, by_taxon: bool) -> DataFrame:
+    """Pooled percent rank, or within each taxon key (the key of the row's checklist entry)."""
+    if not by_taxon:
+        return with_percent_rank(deduped, "passes_summed", band=True)
+    keys = taxa.select(F.col("id").alias("_tid"), F.col("external_key").alias("_taxon_key"))
+    from nightrange.operators.common import broadcast_if_small
+
+    keyed = deduped.join(broadcast_if_small(keys), deduped.taxa_taxon_list_id == F.col("_tid"), "left").drop("_tid")
+    return with_percent_rank(keyed, "passes_summed", by=["_taxon_key"], band=True)
+
+
 def score_import_basic(nights: DataFrame, taxa: DataFrame, import_guid: str | None = None,
-                       filters: RangeFilters = RangeFilters()) -> DataFrame:
-    """Percentile of each deduplicated night of one import in its range, all taxa pooled."""
+                       filters: RangeFilters = RangeFilters(), by_taxon: bool = False) -> DataFrame:
+    """Percentile of each deduplicated night of one import in its range, all taxa
+    pooled (or, with ``by_taxon``, among nights of the same taxon key)."""
     guid = import_guid if import_guid is not None else target_import(nights)
     profile = import_profile(nights, guid)
     cohort = cohort_for(nights, taxa, profile, filters)
     deduped = C.dedupe_nights(cohort, IMPORT_KEY)
-    ranked = with_percent_rank(deduped, "passes_summed", band=True)
+    ranked = _ranked(deduped, taxa, by_taxon)
     own = ranked.filter(F.col("import_guid") == F.lit(guid))
     return own.select(*IMPORT_KEY, "passes_summed", "percentile", "band")
 
@@ -128,13 +140,13 @@ def _full_report(scored: DataFrame, cohort: DataFrame, taxa: DataFrame, terms: D
 
 
 def score_import(nights: DataFrame, taxa: DataFrame, terms: DataFrame, import_guid: str | None = None,
-                 filters: RangeFilters = RangeFilters()) -> DataFrame:
+                 filters: RangeFilters = RangeFilters(), by_taxon: bool = False) -> DataFrame:
     """The import report: decoded conditions, percentile, band and range size per night."""
     guid = import_guid if import_guid is not None else target_import(nights)
     profile = import_profile(nights, guid)
     cohort = cohort_for(nights, taxa, profile, filters)
     deduped = C.dedupe_nights(cohort, IMPORT_KEY)
-    ranked = with_percent_rank(deduped, "passes_summed", band=True)
+    ranked = _ranked(deduped, taxa, by_taxon).drop("_taxon_key")
     own = ranked.filter(F.col("import_guid") == F.lit(guid)).filter(~F.col("autogenerated"))
     from nightrange.schema import SIZE_KEY
     return _full_report(own, cohort, taxa, terms, SIZE_KEY, filters, META)
