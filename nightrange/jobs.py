@@ -589,3 +589,9 @@ def stream_taxon_sums(spark: SparkSession, data_dir: str, path: str | None = Non
     t = _t(spark, data_dir)
     out = path or fresh_path(spark, "streams/taxon_sums")
     return run(spark, data_dir, out, t.taxa, pattern="bat_nights*.parquet")
+
+
+def score_import_by_taxon(spark: SparkSession, data_dir: str, import_guid: str | None = None,
+                          radius_km: float | None = RADIUS_KM) -> DataFrame:
+    """The import report with each night ranked among range nights of its own taxon key."""
+    return score_import(spark, data_dir, import_guid, radius_km=radius_km, by_taxon=True)
