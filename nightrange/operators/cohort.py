@@ -24,6 +24,7 @@ def first_import_guid(nights: DataFrame) -> DataFrame:
 def select_target(nights: DataFrame, import_guid) -> DataFrame:
     """Rows of one import (exact, case-sensitive); ``import_guid`` may be a one-row DataFrame."""
     if isinstance(import_guid, DataFrame):
+        # A global aggregate's result: exactly one row, so broadcasting it is bounded.
         return nights.join(F.broadcast(import_guid), nights.import_guid == import_guid.target_guid, "left_semi")
     return nights.filter(F.col("import_guid") == F.lit(import_guid))
 

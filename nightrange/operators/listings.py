@@ -49,6 +49,7 @@ def list_pass_imports(passes: DataFrame, users: DataFrame, people: DataFrame, us
 def list_import_passes(passes: DataFrame, taxa: DataFrame, import_guid) -> DataFrame:
     """The passes of one import with species name, detector, date, time and position."""
     if isinstance(import_guid, DataFrame):
+        # A global aggregate's result: exactly one row, so broadcasting it is bounded.
         rows = passes.join(F.broadcast(import_guid), passes.import_guid == import_guid.target_guid, "left_semi")
     else:
         rows = passes.filter(F.col("import_guid") == F.lit(import_guid))

@@ -22,7 +22,7 @@ from nightrange.operators.filters import (
 )
 from nightrange.operators.labels import decode_labels, with_species, with_term_labels, yes_no
 from nightrange.operators.ranking import rank_against, value_histogram_ranks, with_percent_rank
-from nightrange.operators.common import null_safe_join
+from nightrange.operators.common import broadcast_if_small, null_safe_join
 from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
 from nightrange.schema import COND, IMPORT_KEY, META, SAMPLE_KEY
 from nightrange.functions.bands import rank_band, rank_percentile
@@ -341,8 +341,8 @@ def reference_counts_by_taxon(nights: DataFrame, keys: DataFrame, x: float, y: f
     """Cohort size per taxon key under span filters; keys with no nights are absent."""
     cond = within_radius(x, y, radius_km) & season_span(doy_from, doy_to) & method_matches(
         pass_definitions=pass_definitions)
-    rows = nights.filter(cond).join(F.broadcast(keys.select(F.col("external_key").alias("_k")).distinct()),
-                                    F.col("external_key") == F.col("_k"), "left_semi")
+    wanted = broadcast_if_small(keys.select(F.col("external_key").alias("_k")).distinct(), bound_by=[keys])
+    rows = nights.filter(cond).join(wanted, F.col("external_key") == F.col("_k"), "left_semi")
     return rows.groupBy("external_key").agg(F.count(F.lit(1)).alias("filtercount"))
 
 

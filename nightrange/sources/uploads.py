@@ -41,6 +41,7 @@ def _line_numbers(df: DataFrame) -> DataFrame:
     counts = df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_first"))
+    # One row per partition of the file: bounded by the partition count.
     df = df.join(F.broadcast(counts), "_part")
     within = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return df.withColumn("line_no", (F.col("_first") + within + 2).cast("int")).drop("_part", "_mid", "_first")

@@ -23,6 +23,7 @@ from nightrange.functions.geo import valid_latlon
 from nightrange.functions.keys import key_hash
 from nightrange.operators import ingest as I
 from nightrange.operators import rollup, taxonomy
+from nightrange.operators.common import broadcast_if_small
 from nightrange.schema import ROLLUP_KEY
 from nightrange.sources.tables import path_exists, write_once
 
@@ -139,7 +140,7 @@ def settlement_handler(out: str, as_of: dt.datetime | None, quiet: str = rollup.
         buckets = [r[0] for r in touched.select(F.pmod(F.xxhash64("_ik"), F.lit(IMPORT_BUCKETS))).distinct().collect()]
         store = spark.read.parquet(f"{out}/store").filter(
             (F.col("batch_id") <= batch_id) & F.col("import_bucket").isin(buckets))
-        passes = store.withColumn("_ik", _import_key()).join(F.broadcast(touched), "_ik", "left_semi")
+        passes = store.withColumn("_ik", _import_key()).join(broadcast_if_small(touched), "_ik", "left_semi")
         cutoff = F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {quiet}")
         status = passes.groupBy("_ik").agg(F.max("created_on").alias("_last")).withColumn(
             "status", F.when(F.col("_last") > cutoff, "busy").otherwise("settled"))
