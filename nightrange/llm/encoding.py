@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -14,6 +15,9 @@ from nightrange.llm.common import worker_store
 #: piece, whatever surrounds it; so the parts between such places can be encoded one by one.
 CUT = re.compile(r" (?=\S)")
 _UNSURE = re.compile(r" (?!\S)")
+#: Bytes as the characters by which byte-level vocabularies name them.
+_NAMES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: b for b in _NAMES} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _NAMES)}
 
 
 class PieceEncoder:
@@ -51,6 +55,10 @@ class PieceEncoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, word: str) -> bytes:
+        name = word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         if not self.by_piece:
@@ -67,6 +75,13 @@ class PieceEncoder:
         if len(self.known) + len(new) > self.remember:
             self.known = {"": b""}
             new = set().union(*(p for p in pieces if p)).difference(self.known)
-        order = list(new)
+        order = []
+        for piece in new:
+            # A plain word, perhaps with one mark behind it, needs no splitting.
+            word, mark = (piece[:-1], piece[-1]) if piece[-1] in ".,;:!?" else (piece, "")
+            if word.isalpha() and max(word) < "\u0530":
+                self.known[piece] = self._word(" " + word) + (self._word(mark) if mark else b"")
+            else:
+                order.append(piece)
         self.known.update(zip(order, self._whole([p[1:] if p[0] == "\n" else " " + p for p in order])))
         return [self._whole([t])[0] if p is None else b"".join(map(self.known.__getitem__, p)) for t, p in zip(texts, pieces)]
