@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrange.llm.common import same_document, text_key
@@ -130,20 +130,64 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int, at_onc
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components, with each one's component and the bucket's largest."""
+    """Members of the buckets that hold several components, with each one's component and the bucket's largest.
+
+    Buckets of two nodes are left out: their only pair has been compared.
+    """
     named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.count("*").alias("kinds"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    return stage(named.join(mixed.filter("kinds > 1").select("key", "main"), "key"), "mixed-buckets")
+    mixed = sizes.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    return stage(named.join(mixed.filter("kinds > 1 and n > 2").select("key", "main", "n"), "key"), "mixed-buckets")
+
+
+def _apart_in_small(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in one bucket, but in different components, whose sizes allow a link."""
+    outside = mixed.filter("component <> main").alias("o")
+    return outside.join(mixed.alias("m"), "key").filter(
+        (F.col("o.component") != F.col("m.component"))
+        & ((F.col("m.component") == F.col("m.main")) | (F.col("o.node") < F.col("m.node")))
+        & (100 * F.least("o.n_shingles", "m.n_shingles") >= percent * F.greatest("o.n_shingles", "m.n_shingles"))
+    ).select(F.col("m.node").alias("node"), F.col("o.node").alias("leader"))
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 32, rows: int = 5) -> DataFrame:
+def _apart_in_large(mixed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """As ``_apart_in_small``, found through rare shingles, so a large group yields few pairs.
+
+    With the shingles of each node in one order, rarest first, two linked nodes meet at a
+    shingle near the start of both, and enough shingles must follow it in each.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch.column("node").to_pylist(), batch.column("text").to_pylist()):
+                shingles = shingle_set(text, width).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+
+    nodes = mixed.groupBy("node").agg(F.first("component").alias("component"), F.first("n_shingles").alias("size"),
+                                      F.max(F.col("component") != F.col("main")).alias("outside"))
+    held = stage(texts.join(nodes.select("node"), "node").select("node", "text").mapInArrow(run, "node long, shingle long"), "group-shingles")
+    held = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle")) - 1
+    early = stage(
+        held.withColumn("place", place).join(nodes, "node")
+        .filter((F.col("holders") > 1) & (100 * F.col("place") <= (100 - percent) * F.col("size"))).drop("holders"), "rare-shingles")
+    follow = F.least(F.col("o.size") - F.col("o.place"), F.col("m.size") - F.col("m.place"))
+    return early.filter("outside").alias("o").join(early.alias("m"), "shingle").filter(
+        (F.col("o.component") != F.col("m.component"))
+        & (~F.col("m.outside") | (F.col("o.node") < F.col("m.node")))
+        & ((100 + percent) * follow >= percent * (F.col("o.size") + F.col("m.size")))
+    ).select(F.col("m.node").alias("node"), F.col("o.node").alias("leader"))
+
+
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 32, rows: int = 5,
+                   listed: int = 20) -> DataFrame:
     """Each document's group of near duplicates: doc_id, text_key, n_shingles, component_id and kept.
 
     Documents are linked when their sets of ``width``-word shingles have a Jaccard similarity
     of at least ``percent`` percent. component_id is the smallest doc_id reachable through
     links, and the document with that id is kept. With the default bands a pair at 80
-    percent is missed about three times in a million, closer pairs far less often.
+    percent is missed about three times in a million, closer pairs far less often. Pairs that
+    two rounds with leaders leave open are listed in buckets of up to ``listed`` nodes, and
+    found through rare shingles in larger ones.
 
     Null texts and texts without words have no shingles, are linked with nothing and are
     kept. Rows that repeat a text are linked. Rows without a doc_id take part in links but
@@ -178,14 +222,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, bands: in
     links = links.unionByName(_verify(second, texts, width, percent))
     labels = components(links)
 
-    # What is still apart is compared across components, where the sizes allow a link.
+    # What is still apart is compared across components.
     mixed = _labelled(members, labels)
-    outside = mixed.filter("component <> main").alias("o")
-    third = outside.join(mixed.alias("m"), "key").filter(
-        (F.col("o.component") != F.col("m.component"))
-        & ((F.col("m.component") == F.col("m.main")) | (F.col("o.node") < F.col("m.node")))
-        & (100 * F.least("o.n_shingles", "m.n_shingles") >= percent * F.greatest("o.n_shingles", "m.n_shingles"))
-    ).select(F.col("m.node").alias("node"), F.col("o.node").alias("leader")).distinct()
+    small, large = mixed.filter(F.col("n") <= listed), mixed.filter(F.col("n") > listed)
+    third = _apart_in_small(small, percent).unionByName(_apart_in_large(large, texts, width, percent)).distinct()
     labels = components(links.unionByName(_verify(third, texts, width, percent)))
 
     grouped = stage(sets.drop("bands").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "groups")

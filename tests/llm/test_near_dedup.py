@@ -47,7 +47,8 @@ def test_groups_match_all_pairs(spark, folder, request):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
-def test_large_group_of_near_copies(spark):
+@pytest.mark.parametrize("listed", [0, 20])
+def test_large_group_of_near_copies(spark, listed):
     """Copies that are often too different from each other are still joined through those between them."""
     random.seed(3)
     base = [f"w{i}" for i in range(120)]
@@ -58,7 +59,7 @@ def test_large_group_of_near_copies(spark):
             words[at] = f"x{i}-{at}"
         docs.append((1000 - i, " ".join(words)))
     expected = {k[0]: v for k, v in groups(docs, 2).items()}
-    rows = near_dedup.link_documents(documents(spark, docs), width=2).collect()
+    rows = near_dedup.link_documents(documents(spark, docs), width=2, listed=listed).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
 
 
