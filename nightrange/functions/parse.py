@@ -14,7 +14,7 @@ FALSE_WORDS = ["no", "n", "false", "0"]
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DMY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
 
 

@@ -515,18 +515,17 @@ def score_all_imports(spark: SparkSession, data_dir: str, radius_km: float = RAD
 
 
 def publish_nights(spark: SparkSession, data_dir: str, path: str | None = None,
-                   limit: int = publish.DAILY_BATCH) -> DataFrame:
-    """Daily publication: samples, occurrences and a nights snapshot with occurrence ids.
+                   limit: int | None = None) -> DataFrame:
+    """Publication of all waiting nights: samples, occurrences and a nights snapshot with occurrence ids.
 
-    Writes ``samples``, ``occurrences`` and ``nights`` under ``path`` and
-    returns the occurrences read back.
+    Writes ``samples``, ``occurrences``, ``nights`` and ``rejects`` (nights that cannot be
+    published, with the reason) under ``path`` and returns the occurrences read back.
     """
     t = _t(spark, data_dir)
     out = path or fresh_path(spark, "publication")
     res = publish.publish_nights(t.nights, t.terms, limit)
-    res["samples"].write.mode("errorifexists").parquet(f"{out}/samples")
-    res["occurrences"].write.mode("errorifexists").parquet(f"{out}/occurrences")
-    res["nights"].write.mode("errorifexists").parquet(f"{out}/nights")
+    for name, df in res.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/occurrences")
 
 

@@ -98,14 +98,15 @@ def range_size(nights: DataFrame, key: Sequence[str] = SIZE_KEY) -> DataFrame:
 
 def approx_range_size(nights: DataFrame, key: Sequence[str] = SIZE_KEY, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog estimate of ``range_size`` without a distinct shuffle."""
-    from nightrange.functions.keys import null_mask
+    from nightrange.functions.keys import TEXT_COLUMNS, null_mask
 
     rows = nights.filter(
         F.col("external_key").isNotNull() & F.col("easting").isNotNull() & F.col("northing").isNotNull()
     )
     cols = blank_text(key)
-    h = F.xxhash64(null_mask(key), *cols)
-    h2 = F.xxhash64(F.lit("salt"), null_mask(key), *cols)
+    missing = null_mask([k for k in key if k not in TEXT_COLUMNS])  # NULL text equals ''
+    h = F.xxhash64(missing, *cols)
+    h2 = F.xxhash64(F.lit("salt"), missing, *cols)
     return rows.groupBy("external_key").agg(
         F.approx_count_distinct(F.struct(h.alias("a"), h2.alias("b")), rsd).cast("double").alias("size_estimate")
     )

@@ -10,8 +10,8 @@ from nightrange.operators.labels import uploader_name, with_species, with_upload
 
 
 def _joined_names(col):
-    joined = F.array_join(F.array_sort(F.collect_set(col)), "; ")
-    return F.when(joined != "", joined)
+    names = F.array_sort(F.collect_set(col))
+    return F.when(F.size(names) > 0, F.array_join(names, "; "))
 
 
 def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame, user: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrange.functions.geo import grid_ref_10km
@@ -28,6 +28,11 @@ def select_publishable(nights: DataFrame) -> DataFrame:
     )
 
 
+def has_public_place() -> Column:
+    """Whether a night can be placed: a blurred one needs coordinates for its 10 km square."""
+    return (F.col("sensitivity") != BLURRED) | (F.col("easting").isNotNull() & F.col("northing").isNotNull())
+
+
 def daily_batch(nights: DataFrame, limit: int = DAILY_BATCH) -> DataFrame:
     """The day's batch: the ``limit`` publishable nights with the lowest ids (a top-k, not a sort)."""
     return select_publishable(nights).orderBy("id").limit(limit)
@@ -36,7 +41,7 @@ def daily_batch(nights: DataFrame, limit: int = DAILY_BATCH) -> DataFrame:
 def blurred(nights: DataFrame) -> DataFrame:
     """Public rows keep their reference; blurred rows show only their 10 km square."""
     blur = F.col("sensitivity") == BLURRED
-    rows = nights.filter(~blur | (F.col("easting").isNotNull() & F.col("northing").isNotNull()))
+    rows = nights.filter(has_public_place())
     return rows.select(
         "*",
         F.when(blur, grid_ref_10km(F.col("easting"), F.col("northing"))).otherwise(F.col("entered_sref")).alias("sref"),
@@ -119,9 +124,18 @@ def apply_write_back(nights: DataFrame, write_back: DataFrame) -> DataFrame:
     ).drop("_wb_id", "_wb_occ")
 
 
-def publish_nights(nights: DataFrame, terms: DataFrame, limit: int = DAILY_BATCH) -> dict[str, DataFrame]:
-    """The daily publication: batch, shared samples, occurrences and the nights with ids written back."""
-    batch = daily_batch(nights, limit)
+def publish_nights(nights: DataFrame, terms: DataFrame, limit: int | None = None) -> dict[str, DataFrame]:
+    """The publication: shared samples, occurrences, the nights with ids written back, and rejects.
+
+    Every publishable night is taken, or the ``limit`` ones with the lowest ids. Nights that
+    cannot be placed are returned as ``rejects`` with a reason and take no part in the limit.
+    """
+    waiting = select_publishable(nights)
+    rejects = waiting.filter(~has_public_place()).select("id", F.lit("no coordinates to blur").alias("reason"))
+    batch = waiting.filter(has_public_place())
+    if limit is not None:
+        batch = batch.orderBy("id").limit(limit)
     samples = publish_samples(batch)
     occurrences, write_back = publish_occurrences(batch, terms)
-    return {"samples": samples, "occurrences": occurrences, "nights": apply_write_back(nights, write_back)}
+    return {"samples": samples, "occurrences": occurrences, "nights": apply_write_back(nights, write_back),
+            "rejects": rejects}

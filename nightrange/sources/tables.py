@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightrange.schema import COND
 
@@ -55,22 +56,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed."""
+    fs, jpath = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(jpath) or [])
+
 
-    A committed write leaves ``_SUCCESS``; a replayed stream batch or a retried
-    job therefore skips instead of writing twice. Returns True when it wrote.
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` under ``path`` unless an earlier attempt committed it; True when it wrote.
+
+    Each attempt has a folder of its own, and a committed one leaves ``_SUCCESS``. What a
+    stopped attempt left behind is neither added to nor read (see ``read_batches``), so a
+    replayed stream batch counts once.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if _committed(df.sparkSession, f"{path}/attempt=*"):
         return False
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    df.write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
     return True
 
 
+def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All committed batches (``batch_id=N``) that ``write_once`` wrote under ``folder``; None without any."""
+    paths = _committed(spark, f"{folder}/batch_id=*/attempt=*")
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt") if paths else None
+
+
 def save_table(nights: DataFrame, path: str, max_records: int = 5_000_000) -> DataFrame:
     """Write a nights table laid out for cohort filters and read it back.
 
@@ -93,7 +103,7 @@ def save_table(nights: DataFrame, path: str, max_records: int = 5_000_000) -> Da
         .partitionBy("pass_definition_id")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*nights.columns)
+    return spark.read.schema(nights.schema).parquet(path).select(*nights.columns)
 
 
 def export_report(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
@@ -112,6 +122,8 @@ def export_report(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
@@ -119,7 +131,7 @@ def export_report(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported report back as text columns."""
+    """Read an exported report back as text columns; empty text comes back as NULL."""
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -141,10 +153,6 @@ def night_columns() -> list[str]:
     ]
 
 
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared working folder and read it back.
 
@@ -155,4 +163,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
     path = fresh_path(df.sparkSession, f"stage/{name}")
     df.write.mode("errorifexists").parquet(path)
+    fs, jpath = _fs(df.sparkSession, path)
+    fs.deleteOnExit(jpath)  # a staged table serves this session only
     return df.sparkSession.read.parquet(path)

@@ -25,7 +25,7 @@ from nightrange.operators import ingest as I
 from nightrange.operators import rollup, taxonomy
 from nightrange.operators.common import broadcast_if_small
 from nightrange.schema import ROLLUP_KEY
-from nightrange.sources.tables import path_exists, write_once
+from nightrange.sources.tables import read_batches, write_once
 
 IMPORT_BUCKETS = 64
 
@@ -53,12 +53,6 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str):
     return query
 
 
-def _read_batches(spark: SparkSession, path: str, schema_df: DataFrame | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.option("basePath", path).parquet(path)
-
-
 # ------------------------------------------------------------------ nightly totals
 
 def nightly_totals_handler(out: str):
@@ -72,7 +66,7 @@ def nightly_totals_handler(out: str):
 
 def nightly_totals_view(spark: SparkSession, out: str) -> DataFrame:
     """Current nightly totals: the per-batch partial sums added up."""
-    parts = spark.read.parquet(f"{out}/partials")
+    parts = read_batches(spark, f"{out}/partials")
     return parts.groupBy(*ROLLUP_KEY).agg(F.sum("passes").cast("long").alias("passes")).withColumn(
         "day_of_year", F.dayofyear("night"))
 
@@ -91,7 +85,7 @@ def pass_ingest_handler(out: str, taxa: DataFrame, terms: DataFrame):
     def handle(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         validated = I.validate_pass_uploads(batch, taxa, terms)
-        earlier = _read_batches(spark, f"{out}/accepted")
+        earlier = read_batches(spark, f"{out}/accepted")
         accepted = validated.filter(F.col("valid"))
         if earlier is not None:
             seen = earlier.filter(F.col("batch_id") < batch_id).select("import_guid", "line_no")
@@ -104,7 +98,7 @@ def pass_ingest_handler(out: str, taxa: DataFrame, terms: DataFrame):
 
 
 def accepted_passes_view(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/accepted").drop("batch_id")
+    return read_batches(spark, f"{out}/accepted").drop("batch_id")
 
 
 def stream_pass_ingest(spark: SparkSession, source_dir: str, out: str, taxa: DataFrame, terms: DataFrame,
@@ -132,13 +126,13 @@ def settlement_handler(out: str, as_of: dt.datetime | None, quiet: str = rollup.
         clock = as_of or dt.datetime.utcnow()
         write_once(batch.withColumn("import_bucket", _bucket()), f"{out}/store/batch_id={batch_id}")
         touched = batch.select(_import_key().alias("_ik")).distinct()
-        versions = _read_batches(spark, f"{out}/versions")
+        versions = read_batches(spark, f"{out}/versions")
         if versions is not None:
             latest = _latest_versions(versions.filter(F.col("batch_id") < batch_id))
             pending = latest.filter(F.col("status") == "busy").select(F.col("import_key").alias("_ik")).distinct()
             touched = touched.unionByName(pending).distinct()
         buckets = [r[0] for r in touched.select(F.pmod(F.xxhash64("_ik"), F.lit(IMPORT_BUCKETS))).distinct().collect()]
-        store = spark.read.parquet(f"{out}/store").filter(
+        store = read_batches(spark, f"{out}/store").filter(
             (F.col("batch_id") <= batch_id) & F.col("import_bucket").isin(buckets))
         passes = store.withColumn("_ik", _import_key()).join(broadcast_if_small(touched), "_ik", "left_semi")
         cutoff = F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {quiet}")
@@ -165,13 +159,13 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 def settled_nights_view(spark: SparkSession, out: str) -> DataFrame:
     """Nightly totals of every import whose latest state is settled."""
-    latest = _latest_versions(spark.read.parquet(f"{out}/versions"))
+    latest = _latest_versions(read_batches(spark, f"{out}/versions"))
     return latest.filter(F.col("status") == "settled").drop("status", "import_key", "batch_id")
 
 
 def processed_links_view(spark: SparkSession, out: str) -> DataFrame:
     """Passes marked processed, with the night they were rolled into (latest batch wins)."""
-    links = spark.read.parquet(f"{out}/links")
+    links = read_batches(spark, f"{out}/links")
     last = links.groupBy("id").agg(F.max("batch_id").alias("_b"))
     return links.join(last, (links.id == last.id) & (links.batch_id == last._b), "left_semi").drop("batch_id")
 
@@ -203,9 +197,9 @@ def taxon_sums_handler(out: str, taxa: DataFrame):
 
 def taxon_sums_view(spark: SparkSession, out: str) -> DataFrame:
     """Current summed passes: rows joined with all contributions so far."""
-    rows = spark.read.parquet(f"{out}/rows").drop("batch_id").withColumn("parent", F.lit(None)).withColumn(
+    rows = read_batches(spark, f"{out}/rows").drop("batch_id").withColumn("parent", F.lit(None)).withColumn(
         "grandparent", F.lit(None))
-    contrib = spark.read.parquet(f"{out}/contributions").drop("batch_id")
+    contrib = read_batches(spark, f"{out}/contributions").drop("batch_id")
     contrib = contrib.groupBy(*[c for c in contrib.columns if c != "_child_passes"]).agg(
         F.sum("_child_passes").alias("_child_passes"))
     return taxonomy.add_contributions(rows, contrib).select("id", "passes_summed")
