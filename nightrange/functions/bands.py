@@ -66,3 +66,8 @@ def ordinal(n: Column) -> Column:
         .otherwise("th")
     )
     return F.when(n.isNotNull(), F.concat(n.cast("string"), suffix))
+
+
+def plain_number(value: Column) -> Column:
+    """A number as text without trailing zeros: 1.50 gives 1.5, 2.00 gives 2, 10 stays."""
+    return F.regexp_replace(value.cast("string"), r"\.0*$|(\.\d*?[1-9])0+$", "$1")

@@ -50,12 +50,16 @@ def list_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.list_nights(t.nights, t.taxa, t.terms, t.users, t.people)
 
 
+def _first_import(passes: DataFrame, station: str) -> DataFrame:
+    """One row: the import of the smallest-id pass of a detector."""
+    return passes.filter(F.col("detector_identity") == station).select(
+        F.min(F.struct("id", "import_guid")).alias("m")).select(F.col("m.import_guid").alias("target_guid"))
+
+
 def list_import_passes(spark: SparkSession, data_dir: str, station: str = STATION) -> DataFrame:
     """The within-night extract: passes of the first import recorded by ``station``."""
     t = _t(spark, data_dir)
-    target = t.passes.filter(F.col("detector_identity") == station).select(
-        F.min(F.struct("id", "import_guid")).alias("m")).select(F.col("m.import_guid").alias("target_guid"))
-    return listings.list_import_passes(t.passes, t.taxa, target)
+    return listings.list_import_passes(t.passes, t.taxa, _first_import(t.passes, station))
 
 
 def list_imports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,13 +273,23 @@ def grid_ref_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.with_grid_ref(_t(spark, data_dir).nights).select("id", "grid_ref")
 
 
-def assign_map_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located night's 10 km map square; ``new_square`` marks squares added now."""
+def assign_map_squares(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Each located night's 10 km map square.
+
+    Writes ``nights`` and ``map_squares``, the square table with each missing square added once, under ``path``.
+    """
     t = _t(spark, data_dir)
     cols = ["id", "entered_sref", "entered_sref_system", "geom"]
+    out = path or fresh_path(spark, "squares")
     located, _ = spatial.assign_map_squares(t.nights.select(*cols), t.map_squares)
-    return located.select("id", "status", "map_sq_10km_id", F.col("_sq_x").alias("square_x"),
-                          F.col("_sq_y").alias("square_y"), F.col("_sq_new").alias("new_square"))
+    located.select(
+        "id", F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y"), F.col("_sq_stored").alias("stored_id"),
+        F.col("map_sq_10km_id").alias("square_id")).write.mode("errorifexists").parquet(f"{out}/nights")
+    nights = spark.read.parquet(f"{out}/nights").filter("x is not null")
+    new = nights.filter("stored_id is null").select(
+        F.col("square_id").alias("id"), "x", "y", F.lit(spatial.SQUARE_10KM).alias("size")).distinct()
+    t.map_squares.unionByName(new).write.mode("errorifexists").parquet(f"{out}/map_squares")
+    return nights
 
 
 # ------------------------------------------------------------------ filters
@@ -471,10 +485,29 @@ def score_sample(spark: SparkSession, data_dir: str, radius_km: float | None = R
     return S.score_sample(t.nights, t.taxa, t.terms, None, FL.RangeFilters(radius_km=radius_km, season=season))
 
 
-def score_pass_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile and band of each linked pass's night in its import's range."""
+def score_pass_import(spark: SparkSession, data_dir: str, station: str = STATION) -> DataFrame:
+    """Percentile and band of the nights of one pass import's passes: the first import recorded by ``station``."""
+    t = _t(spark, data_dir)
+    target = _first_import(t.passes, station).first()
+    return PP.score_pass_import(t.passes, t.nights, t.taxa, t.terms, target[0])
+
+
+def within_night_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each species' activity runs through the night at each detector of a pass import."""
+    t = _t(spark, data_dir)
+    return PP.within_night_activity(t.passes, t.taxa)
+
+
+def import_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every import's nights by site, species and activity band; mixed imports are refused."""
     t = _t(spark, data_dir)
-    return PP.score_pass_import(t.passes, t.nights, t.taxa)
+    return S.import_activity_report(t.nights, t.taxa)
+
+
+def describe_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hypothetical count explained in a sentence."""
+    t = _t(spark, data_dir)
+    return S.describe_probes(t.probes, t.nights, t.taxa, t.terms)
 
 
 # ------------------------------------------------------------------ publication
@@ -496,6 +529,30 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                       "privacy_precision", "date_type", "record_status", "nights")
 
 
+def publish_night_attributes(spark: SparkSession, data_dir: str, path: str | None = None,
+                             publication: publish.Publication = publish.Publication()) -> DataFrame:
+    """The configured attributes of each publishable night as readable text.
+
+    Writes ``attributes``, marked with the website and survey, and ``held_back``, the nights
+    with values that have no term, under ``path``.
+    """
+    t = _t(spark, data_dir)
+    out = path or fresh_path(spark, "publication/attributes")
+    publish.night_attributes(t.nights, t.terms, publication).withColumns(
+        {"website": F.lit(publication.website), "survey": F.lit(publication.survey)}
+    ).write.mode("errorifexists").parquet(f"{out}/attributes")
+    rows = spark.read.parquet(f"{out}/attributes")
+    rows.filter("value is null").select("id", F.concat(F.lit("no term for "), "attribute").alias("reason")).write.mode(
+        "errorifexists").parquet(f"{out}/held_back")
+    return rows.drop("website", "survey")
+
+
+def map_species_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public distribution map by 10 km square, taxon and year."""
+    t = _t(spark, data_dir)
+    return publish.species_squares(t.nights, t.taxa)
+
+
 def publish_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public occurrences of all publishable nights, with term words as attributes."""
     t = _t(spark, data_dir)

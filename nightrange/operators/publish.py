@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightrange.functions.bands import plain_number
 from nightrange.functions.geo import grid_ref_10km
 from nightrange.functions.keys import key_hash
 from nightrange.operators.common import broadcast_if_small
+from nightrange.operators.labels import yes_no
+from nightrange.operators.spatial import add_national_grid
+from nightrange.operators.taxonomy import with_taxon_key
+from nightrange.sources.tables import stage
 from nightrange.schema import BLURRED, PUBLIC, TERM_COLUMNS
 
 # Daily publication batch size.
@@ -139,3 +146,57 @@ def publish_nights(nights: DataFrame, terms: DataFrame, limit: int | None = None
     occurrences, write_back = publish_occurrences(batch, terms)
     return {"samples": samples, "occurrences": occurrences, "nights": apply_write_back(nights, write_back),
             "rejects": rejects}
+
+
+@dataclass(frozen=True)
+class Publication:
+    """What is published, and where: columns of the nights by the record that carries them."""
+
+    website: str = "bat activity"
+    survey: str = "nightly activity"
+    sample: tuple[str, ...] = (
+        "detector_make_id", "detector_model", "detector_height_m", "roost_within_25m", "activity_elevated_by_roost",
+        "linear_feature_adjacent_id", "linear_feature_25m_id", "anthropogenic_feature_adjacent_id",
+        "anthropogenic_feature_25m_id", "temperature_c", "rainfall_id", "wind_speed_mph")
+    occurrence: tuple[str, ...] = ("passes", "pass_definition_id")
+
+
+def night_attributes(nights: DataFrame, terms: DataFrame, publication: Publication = Publication()) -> DataFrame:
+    """Each configured attribute of each publishable night as readable text: id, level, attribute, value, published.
+
+    Columns that end in _id are term ids. A night with an id that has no term is held back:
+    ``published`` is false in all its rows, and the untranslated values are NULL.
+    """
+    levels = {c: level for level in ("sample", "occurrence") for c in getattr(publication, level)}
+    if unknown := set(levels) - set(nights.columns):
+        raise ValueError(f"The publication names columns that nights don't have: {sorted(unknown)}")
+    rows = select_publishable(nights).select("id", *levels)
+    words = broadcast_if_small(terms.select("id", "term"))
+    texts = {}
+    for column, kind in rows.drop("id").dtypes:
+        texts[column] = yes_no(column) if kind == "boolean" else F.col(column) if kind == "string" else plain_number(F.col(column))
+        if column.endswith("_id"):
+            word = words.select(F.col("id").alias(f"_id_{column}"), F.col("term").alias(f"_term_{column}"))
+            rows = rows.join(word, F.col(column) == F.col(f"_id_{column}"), "left")
+            texts[column] = F.col(f"_term_{column}")
+    given = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(level).alias("level"), F.lit(c).alias("attribute"), texts[c].alias("value")))
+        for c, level in levels.items()]))
+    return rows.select("id", given.alias("given")).select(
+        "id", F.forall("given", lambda a: a["value"].isNotNull()).alias("published"), F.explode("given").alias("a")
+    ).select("id", "a.level", "a.attribute", "a.value", "published")
+
+
+def species_squares(nights: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The public distribution map: dates with records and the highest count per 10 km square, taxon key and year.
+
+    Private nights, generated rows and nights without a count or a place on the grid take no part.
+    """
+    public = nights.filter(~F.col("autogenerated") & F.col("sensitivity").isin(PUBLIC, BLURRED) & F.col("passes").isNotNull())
+    # Staged, so that the later filter doesn't repeat the reading of references.
+    placed = stage(add_national_grid(with_taxon_key(public.select(
+        "taxa_taxon_list_id", "external_key", "entered_sref", "entered_sref_system", "easting", "northing", "date_start",
+        "passes"), taxa)), "placed_nights")
+    return placed.withColumn("square", grid_ref_10km(F.col("easting"), F.col("northing"))).filter(
+        "square is not null").groupBy("square", "taxon_key", F.year("date_start").alias("year")).agg(
+        F.count_distinct("date_start").alias("dates"), F.max("passes").alias("peak_passes"))

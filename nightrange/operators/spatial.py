@@ -14,7 +14,6 @@ from nightrange.functions.geo import (
     with_wgs84_from_bng,
 )
 from nightrange.operators.common import broadcast_if_small
-from nightrange.functions.keys import key_hash
 
 # Map square sizes in metres; squares are cells of the stored (Mercator) projection.
 SQUARE_10KM = 10000
@@ -104,14 +103,21 @@ def square_cell(x, y, size: int = SQUARE_10KM):
     return cx, cy
 
 
+def _cell_number(size: int):
+    """A number from 0 to 2^42 for each cell: its row and column, with the origin in the middle."""
+    row, column = (F.floor(F.col(c) / size) + (1 << 20) for c in ("_sq_y", "_sq_x"))
+    return row * (1 << 21) + column
+
+
 def assign_map_squares(nights: DataFrame, squares: DataFrame, size: int = SQUARE_10KM):
     """Give each located night its map square id; return (nights, new squares).
 
     Known squares match on size and cell centre (a cell stored twice resolves
     to its lowest id) through a size-checked broadcast; a cell not yet known
-    gets an id derived from the cell itself, so both outputs come from one pass
-    over the nights and reruns agree.
+    gets an id above all stored ones, counted from the cell's place, so both
+    outputs come from one pass over the nights and no two cells share an id.
     """
+    last = squares.agg(F.max("id")).first()[0] or 0
     located = locate_records(nights)
     cx, cy = square_cell(F.col("x"), F.col("y"), size)
     located = located.withColumns({"_sq_x": F.when(F.col("status") == "located", cx),
@@ -120,8 +126,8 @@ def assign_map_squares(nights: DataFrame, squares: DataFrame, size: int = SQUARE
         F.col("x").alias("_kx"), F.col("y").alias("_ky")).agg(F.min("id").alias("_sq_id")))
     out = located.join(known, (located._sq_x == known._kx) & (located._sq_y == known._ky), "left")
     out = out.withColumn("_sq_new", F.col("_sq_id").isNull() & F.col("_sq_x").isNotNull()).withColumn(
-        "map_sq_10km_id", F.coalesce(F.col("_sq_id"), F.when(F.col("_sq_x").isNotNull(), key_hash(["_sq_x", "_sq_y"])))
-    ).drop("_kx", "_ky", "_sq_id")
+        "map_sq_10km_id", F.coalesce(F.col("_sq_id"), _cell_number(size) + last + 1)
+    ).drop("_kx", "_ky").withColumnRenamed("_sq_id", "_sq_stored")
     new_squares = out.filter(F.col("_sq_new")).select(
         F.col("map_sq_10km_id").alias("id"), F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y"),
         F.lit(size).alias("size")).distinct()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrange.functions.geo import valid_latlon
 from nightrange.operators.filters import RangeFilters
-from nightrange.operators.labels import with_species
+from nightrange.operators.labels import with_species, with_term_labels, yes_no
 from nightrange.operators.ranking import with_percent_rank
 from nightrange.operators.rollup import assign_night
 from nightrange.operators.spatial import pass_positions_bng
@@ -37,33 +37,47 @@ def profile_pass_imports(passes: DataFrame, taxa: DataFrame) -> DataFrame:
         "import_guid", "doy_from", "doy_to", "x_avg", "y_avg", "taxon_keys", "pass_definition_ids", "passes")
 
 
-def target_pass_import(passes: DataFrame) -> str | None:
-    """The import of the smallest-id linked pass."""
-    row = passes.filter(F.col("night_id").isNotNull() & F.col("import_guid").isNotNull()).select(
-        F.min(F.struct("id", "import_guid")).alias("m")).first()
-    return None if row is None or row["m"] is None else row["m"]["import_guid"]
+def score_pass_import(passes: DataFrame, nights: DataFrame, taxa: DataFrame, terms: DataFrame, import_guid: str | None,
+                      radius_km: float = 100) -> DataFrame:
+    """The passes of one import with the percentile and activity band of their nights.
 
-
-def score_pass_import(passes: DataFrame, nights: DataFrame, taxa: DataFrame, import_guid: str | None = None,
-                      filters: RangeFilters = RangeFilters()) -> DataFrame:
-    """Each linked pass of one import with the percentile and band of its night.
-
-    Nights are ranked in the import's range without dedupe. Every linked pass
-    is listed; ``in_range`` is false (and the score NULL) when its night lies
-    outside the range.
+    Nights are ranked in the import's range without merging. Passes that read alike give one
+    row with the highest score. ``in_range`` is false, and the score NULL, when none of their
+    nights lies in the range. Passes without a stored night are left out.
     """
-    guid = import_guid if import_guid is not None else target_pass_import(passes)
-    own = passes.filter(F.col("import_guid") == F.lit(guid))
-    prof_row = profile_pass_imports(own, taxa).first()
-    profile = prof_row.asDict() if prof_row is not None else {}
-    cohort = cohort_for(nights, taxa, profile, filters)
+    own = passes.filter(F.col("import_guid") == F.lit(import_guid))
+    profile = profile_pass_imports(own, taxa).first()
+    cohort = cohort_for(nights, taxa, profile.asDict() if profile else {}, RangeFilters(radius_km=radius_km))
     ranked = with_percent_rank(cohort, "passes_summed", band=True).select(
-        F.col("id").alias("_night"), "passes_summed", "percentile", "band")
-    linked = with_species(own.filter(F.col("night_id").isNotNull()), taxa)
-    out = linked.join(ranked, linked.night_id == ranked._night, "left").withColumn(
-        "in_range", F.col("_night").isNotNull())
-    return out.select(
-        "id", "species", "species_tvk", F.col("detector_identity").alias("location_name"), "lat", "lon",
-        F.col("date_start").alias("date"), F.col("pass_time").alias("time"), *META, "night_id",
-        "number_of_bats", "in_range", "passes_summed", "percentile", "band",
-    )
+        F.col("id").alias("_night"), "passes_summed", "percentile", "band", "_lower")
+    sizes = cohort.filter(F.col("external_key").isNotNull()).groupBy(F.col("external_key").alias("_key")).agg(
+        F.count("*").alias("_size"))
+
+    stored = own.join(nights.select(F.col("id").alias("_stored")), F.col("night_id") == F.col("_stored"), "left_semi")
+    named = with_term_labels(with_species(stored, taxa), terms)
+    rows = named.join(ranked, named.night_id == ranked._night, "left").select(
+        F.col("detector_identity").alias("location_name"), "lat", "lon", F.col("date_start").alias("date"),
+        F.col("pass_time").alias("time"), "species_tvk", "species", "pass_definition", "detector_make", "detector_model",
+        "detector_height_m", yes_no("roost_within_25m").alias("roost_within_25m"),
+        yes_no("activity_elevated_by_roost").alias("activity_elevated_by_roost"), "roost_species",
+        "linear_feature_adjacent", "linear_feature_25m", "anthropogenic_feature_adjacent", "anthropogenic_feature_25m",
+        "temperature_c", "rainfall", "wind_speed_mph", *META, "_night", "passes_summed", "percentile", "band", "_lower")
+    alike = rows.columns[:rows.columns.index("_night")]
+    merged = rows.groupBy(*alike).agg(
+        F.max(F.col("_night").isNotNull()).alias("in_range"), F.max("passes_summed").alias("passes"),
+        F.max("percentile").alias("percentile"), F.max_by("band", "_lower").alias("activity_level"))
+    return merged.join(sizes, merged.species_tvk == sizes._key, "left").select(
+        *merged.columns, F.coalesce("_size", F.lit(0)).cast("long").alias("reference_range_size"),
+        F.lit(f"{radius_km:g}").alias("location_filter"), F.lit("1").alias("date_filter"),
+        F.lit("No").alias("detector_make_filter"))
+
+
+def within_night_activity(passes: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Activity by hour since noon for each import, detector and species, with the hour's share of all bats."""
+    group = ["import_guid", "detector_identity", "species"]
+    clock = F.split("pass_time", ":")[0].cast("int")
+    hours = with_species(assign_night(passes), taxa, how="left").groupBy(
+        *group, F.pmod(clock + 12, F.lit(24)).alias("hour")).agg(
+        F.count("*").alias("passes"), F.sum("number_of_bats").alias("bats"), F.count_distinct("night").alias("nights"))
+    total = F.sum("bats").over(Window.partitionBy(*group))  # at most 24 rows a group
+    return hours.withColumn("share", F.when(total != 0, F.col("bats") / total))

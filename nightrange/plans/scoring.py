@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrange.functions.bands import PROBE_BANDS, band_from_percent, half_even_percent, ordinal
+from nightrange.functions.bands import PROBE_BANDS, TABLE_BANDS, band_from_percent, half_even_percent, ordinal, plain_number
 from nightrange.operators import cohort as C
 from nightrange.operators.filters import (
     RangeFilters,
@@ -22,6 +22,7 @@ from nightrange.operators.filters import (
 )
 from nightrange.operators.labels import decode_labels, with_species, with_term_labels, yes_no
 from nightrange.operators.ranking import rank_against, value_histogram_ranks, with_percent_rank
+from nightrange.operators.spatial import add_national_grid
 from nightrange.operators.common import broadcast_if_small, null_safe_join
 from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
 from nightrange.schema import COND, IMPORT_KEY, META, SAMPLE_KEY
@@ -84,6 +85,19 @@ def target_import(nights: DataFrame) -> str | None:
     return _one(C.first_import_guid(nights)).get("target_guid")
 
 
+def first_scorable_import(nights: DataFrame) -> str | None:
+    """The import of the smallest-id night whose import keeps to one pass definition."""
+    imports = nights.filter(F.col("import_guid").isNotNull()).groupBy("import_guid").agg(
+        F.min("id").alias("id"), F.count_distinct("pass_definition_id").alias("n"))
+    return _one(imports.filter("n = 1").select(F.min_by("import_guid", "id").alias("guid"))).get("guid")
+
+
+def refuse_mixed(profile: dict, target: str) -> None:
+    """Counts under different pass definitions can't be compared, so such a target has no score."""
+    if len(profile.get("pass_definition_ids") or []) > 1:
+        raise ValueError(f"{target} mixes pass definitions {profile['pass_definition_ids']} and cannot be scored")
+
+
 def import_profile(nights: DataFrame, import_guid: str | None) -> dict:
     if import_guid is None:
         return {}
@@ -118,7 +132,7 @@ def _full_report(scored: DataFrame, cohort: DataFrame, taxa: DataFrame, terms: D
                  filters: RangeFilters, extra: list[str]) -> DataFrame:
     sizes = C.range_size(cohort, size_key).withColumnRenamed("external_key", "_size_key")
     df = with_term_labels(with_species(scored, taxa), terms)
-    df = df.join(sizes, df.species_tvk == sizes._size_key).drop("_size_key")
+    df = df.join(sizes, df.species_tvk == sizes._size_key, "left").drop("_size_key")
     settings = filters.settings()
     cols = [
         "species_tvk", "species", "passes_summed", "percentile", F.col("band").alias("activity_level"),
@@ -127,23 +141,29 @@ def _full_report(scored: DataFrame, cohort: DataFrame, taxa: DataFrame, terms: D
         yes_no("activity_elevated_by_roost").alias("activity_elevated_by_roost"), "roost_species",
         "linear_feature_adjacent", "linear_feature_25m", "anthropogenic_feature_adjacent",
         "anthropogenic_feature_25m", "temperature_c", "rainfall", "wind_speed_mph",
-        F.col("size").alias("reference_range_size"),
+        F.coalesce("size", F.lit(0)).alias("reference_range_size"),
         *[F.lit(v).alias(k) for k, v in settings.items()],
         "location_name", F.col("entered_sref").alias("sref"), F.col("entered_sref_system").alias("sref_system"),
         F.col("date_start").alias("date"), *extra,
     ]
     df = df.select(*cols)
-    group = [c for c in df.columns if c not in ("passes_summed", "percentile")]
-    out = df.groupBy(*group).agg(F.max("passes_summed").alias("passes"), F.max("percentile").alias("percentile"))
-    first = ["species_tvk", "species", "passes", "percentile"]
+    group = [c for c in df.columns if c not in ("passes_summed", "percentile", "activity_level")]
+    out = df.groupBy(*group).agg(F.max("passes_summed").alias("passes"), F.max("percentile").alias("percentile"),
+                                 F.max_by("activity_level", F.struct("percentile", "passes_summed")).alias("activity_level"))
+    first = ["species_tvk", "species", "passes", "percentile", "activity_level"]
     return out.select(*first, *[c for c in group if c not in first]).orderBy("species", "date")
 
 
 def score_import(nights: DataFrame, taxa: DataFrame, terms: DataFrame, import_guid: str | None = None,
                  filters: RangeFilters = RangeFilters(), by_taxon: bool = False) -> DataFrame:
-    """The import report: decoded conditions, percentile, band and range size per night."""
-    guid = import_guid if import_guid is not None else target_import(nights)
+    """The import report: decoded conditions, percentile, band and range size per night.
+
+    An import that mixes pass definitions is refused; without ``import_guid``, the first
+    import that can be scored is taken.
+    """
+    guid = import_guid if import_guid is not None else first_scorable_import(nights)
     profile = import_profile(nights, guid)
+    refuse_mixed(profile, f"import {guid}")
     cohort = cohort_for(nights, taxa, profile, filters)
     deduped = C.dedupe_nights(cohort, IMPORT_KEY)
     ranked = _ranked(deduped, taxa, by_taxon).drop("_taxon_key")
@@ -152,9 +172,15 @@ def score_import(nights: DataFrame, taxa: DataFrame, terms: DataFrame, import_gu
     return _full_report(own, cohort, taxa, terms, SIZE_KEY, filters, META)
 
 
-def target_sample(nights: DataFrame) -> dict:
-    """(grid_ref, date_start, location_name) of the smallest-id night with a grid reference."""
+def target_sample(nights: DataFrame, scorable: bool = False) -> dict:
+    """(grid_ref, date_start, location_name) of the smallest-id night with a grid reference.
+
+    With ``scorable``, only samples that keep to one pass definition count.
+    """
     keyed = C.sample_key_columns(nights).filter(F.col("grid_ref").isNotNull())
+    if scorable:
+        keyed = keyed.groupBy("grid_ref", "date_start", "location_name").agg(
+            F.min("id").alias("id"), F.count_distinct("pass_definition_id").alias("n")).filter("n = 1")
     row = keyed.select(F.min(F.struct("id", "grid_ref", "date_start", "location_name")).alias("m")).first()
     if row is None or row["m"] is None:
         return {}
@@ -199,7 +225,8 @@ def score_sample_basic(nights: DataFrame, taxa: DataFrame, sample: dict | None =
 def score_sample(nights: DataFrame, taxa: DataFrame, terms: DataFrame, sample: dict | None = None,
                  filters: RangeFilters = RangeFilters()) -> DataFrame:
     """The sample report: as the import report, without analysis metadata."""
-    sample = sample if sample is not None else target_sample(nights)
+    sample = sample if sample is not None else target_sample(nights, scorable=True)
+    refuse_mixed(sample_profile(nights, sample), f"sample {sample}")
     own, cohort = _sample_scored(nights, taxa, sample, filters)
     own = own.filter(~F.col("autogenerated"))
     return _full_report(own, cohort, taxa, terms, SAMPLE_KEY, filters, [])
@@ -249,7 +276,40 @@ def _season_buckets(day):
 
 
 def assess_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Cohort size, percentile, band, ordinal and status for each hypothetical count.
+    """Cohort size, percentile, band, ordinal and status for each hypothetical count."""
+    return _assessed(probes, nights, taxa).select("probe_id", "cohort_size", "percentile", "band", "ordinal", "status")
+
+
+def describe_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each assessed count as a sentence that names the filters in force; invalid and empty ones have none."""
+    names = taxa.filter(F.col("preferred") & (F.col("taxon_list_id") == 1)).groupBy(
+        F.col("external_key").alias("_key")).agg(F.min_by("preferred_taxon", "id").alias("_name"))
+    makes = terms.select(F.col("id").alias("_make_id"), F.col("term").alias("_make"))
+    rows = _assessed(probes, nights, taxa)
+    rows = rows.join(broadcast_if_small(names, bound_by=[taxa]), rows.external_key == names._key, "left")
+    rows = rows.join(broadcast_if_small(makes), rows.detector_make_id == makes._make_id, "left")
+
+    def around(column: str):
+        return F.concat(plain_number(F.col(column) - 2), F.lit(" to "), plain_number(F.col(column) + 2))
+
+    filters = F.array_compact(F.array(
+        F.when(F.col("use_season"), "within 30 days of that date"),
+        F.concat(F.lit("within "), F.col("radius_km").cast("string"), F.lit(" km")),
+        F.concat(F.lit("with detectors by "), F.coalesce("_make", F.col("detector_make_id").cast("string"))),
+        F.when(F.col("use_temperature"), F.concat(F.lit("at sunset temperatures of "), around("temperature_c"), F.lit(" °C"))),
+        F.when(F.col("use_wind"), F.concat(F.lit("at sunset winds of "), around("wind_speed_mph"), F.lit(" mph"))),
+    ))
+    sentence = F.format_string(
+        "%d %s %s on %s: %s percentile, %s activity, compared with %d records%s",
+        "passes", F.coalesce("_name", "external_key"), F.when(F.col("passes") == 1, "pass").otherwise("passes"),
+        F.date_format("date_start", "yyyy-MM-dd"), "ordinal", "band", "cohort_size",
+        F.when(F.size("filters") > 0, F.concat(F.lit(" "), F.array_join("filters", " and "))).otherwise(""))
+    return rows.withColumn("filters", F.when(F.col("status") != "invalid", filters)).select(
+        "probe_id", "status", "filters", F.when(~F.col("status").isin("invalid", "empty"), sentence).alias("summary"))
+
+
+def _assessed(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The probes with cohort_size, percentile, band, ordinal and status.
 
     Each probe has its own filters. To avoid pairing every probe with every
     night of its taxon, nights are pre-aggregated and keyed by a coarse grid
@@ -322,7 +382,7 @@ def assess_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> Data
     status = (F.when(F.col("_invalid"), "invalid").when(size == 0, "empty")
               .when(size < SMALL_COHORT, "small").otherwise("ok"))
     return out.select(
-        "probe_id", size.alias("cohort_size"), pct.alias("percentile"),
+        *probes.columns, size.alias("cohort_size"), pct.alias("percentile"),
         band_from_percent(pct, PROBE_BANDS).alias("band"), ordinal(pct).alias("ordinal"), status.alias("status"),
     )
 
@@ -354,6 +414,8 @@ def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100
                       ) -> DataFrame:
     """Every import's nights scored against that import's own range, in one run.
 
+    Imports that mix pass definitions are refused; ``import_activity_report`` names them.
+
     Ranges differ per import, so a range join is needed. Deduplicated nights
     are first compressed to a histogram per (position, day, pass definition,
     value); imports are keyed to the 3 x 3 grid cells (as wide as the radius)
@@ -365,7 +427,7 @@ def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100
     # Read twice (the ranges' histogram and the targets): staged once in the shared folder.
     deduped = stage(summed.groupBy(*IMPORT_KEY, "day_of_year").agg(F.max("passes_summed").alias("passes_summed")),
                     "deduped_nights")
-    profiles = C.profile_imports(nights).filter(F.col("x_avg").isNotNull())
+    profiles = C.profile_imports(nights).filter(F.col("x_avg").isNotNull() & (F.size("pass_definition_ids") == 1))
     cell = float(radius_km) * 1000.0
     hist = deduped.filter(F.col("easting").isNotNull() & F.col("northing").isNotNull()).groupBy(
         "easting", "northing", "day_of_year", "pass_definition_id", "passes_summed").agg(
@@ -390,3 +452,23 @@ def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100
         *IMPORT_KEY, "passes_summed", rank_percentile(F.col("_lower"), F.col("_total")).alias("percentile"),
         rank_band(F.col("_lower"), F.col("_total")).alias("band"), F.col("_total").alias("cohort_size"),
     )
+
+
+def import_activity_report(nights: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Every import's nights in each activity band, by site and species, with their percentiles.
+
+    Imports that mix pass definitions are refused (status mixed) but stay in the ranges of
+    others; those without a night to score are empty. Both have one row without figures.
+    """
+    nights = stage(add_national_grid(nights.drop("geom")), "placed_nights")
+    imports = C.check_pass_definitions(nights).select(F.col("import_guid").alias("_guid"), "scorable")
+    scored = with_species(score_all_imports(nights, taxa).filter("not autogenerated"), taxa, how="left")
+    names = ["low", "low_medium", "medium", "medium_high", "high"]
+    report = scored.groupBy("import_guid", "location_name", "species").agg(
+        F.count("*").alias("nights"),
+        *[F.count_if(F.col("band") == band).alias(name) for band, name in zip(TABLE_BANDS, names)],
+        F.median("percentile").alias("percentile_median"), F.max("percentile").alias("percentile_max"))
+    out = imports.join(report, imports.scorable & (imports._guid == report.import_guid), "left")
+    status = F.when(~F.col("scorable"), "mixed").when(F.col("nights").isNull(), "empty").otherwise("scored")
+    return out.select(F.col("_guid").alias("import_guid"), status.alias("status"), "location_name", "species", "nights",
+                      *names, "percentile_median", "percentile_max")
