@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -20,15 +21,28 @@ _NAMES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {b: b for b in _NAMES} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _NAMES)}
 
 
+class _Known(dict):
+    """Ids by piece; ``find`` gives those of a piece that is not there yet."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__({"": b""})
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.find(piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts as the tokenizer does, but each distinct piece only once.
 
-    Pieces are remembered for later texts, at most ``remember`` of them. Tokenizers that look
-    at more than a piece (a normalizer, or another way to split), and texts that hold one of
-    the tokenizer's special tokens, are encoded whole.
+    Pieces are remembered for later texts, at most about ``remember`` of them; those that
+    texts still use outlast the rest. Tokenizers that look at more than a piece (a normalizer,
+    or another way to split), and texts that hold one of the tokenizer's special tokens, are
+    encoded whole.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
         from tokenizers import Tokenizer
 
@@ -42,7 +56,9 @@ class PieceEncoder:
         )
         self.special = [t["content"] for t in rules.get("added_tokens") or []]
         self.remember = remember
-        self.known: dict[str, bytes] = {"": b""}
+        self.tokenize = self.tokenizer.model.tokenize
+        # Keys hold what follows a space; after a line break, they hold a piece without one.
+        self.known, self.older = _Known(self._find), {}
 
     @classmethod
     def shared(cls, path: str) -> PieceEncoder:
@@ -57,31 +73,34 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         name = word.encode().decode("latin-1").translate(_BYTES)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+        return array("I", [t.id for t in self.tokenize(name)]).tobytes()
+
+    def _find(self, piece: str) -> bytes:
+        if piece in self.older:
+            return self.older[piece]
+        space, body = ("", piece[1:]) if piece[0] == "\n" else (" ", piece)
+        # A plain word, perhaps with one mark behind it, needs no splitting.
+        word, mark = (body[:-1], body[-1]) if body[-1] in ".,;:!?" else (body, "")
+        if word.isalpha() and max(word) < "\u0530":
+            ids = mark and self.known.get(piece[:-1]) or self._word(space + word)
+            return ids + self._word(mark) if mark else ids
+        # A lone line break is a piece of its own. Longer texts without spaces are left whole.
+        before, line, after = body.partition("\n")
+        if before and after and len(body) < 100 and not (before[-1].isspace() or after[0].isspace()):
+            return self.known[piece[:-len(after) - 1]] + self._word(line) + self.known["\n" + after]
+        return self._whole([space + body])[0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         if not self.by_piece:
             return self._whole(texts)
-        pieces: list[list[str] | None] = []
+        if len(self.known) > self.remember // 2:
+            self.known, self.older = _Known(self._find), self.known
+        ids = []
         for text in texts:
             if any(s in text for s in self.special):
-                pieces.append(None)
+                ids += self._whole([text])
                 continue
             first, *rest = CUT.split(text) if _UNSURE.search(text) else text.split(" ")
-            # Later pieces start with a visible character, so a line break in front can mark the first one.
-            pieces.append(["\n" + first if first else "", *rest])
-        new = set().union(*(p for p in pieces if p)).difference(self.known)
-        if len(self.known) + len(new) > self.remember:
-            self.known = {"": b""}
-            new = set().union(*(p for p in pieces if p)).difference(self.known)
-        order = []
-        for piece in new:
-            # A plain word, perhaps with one mark behind it, needs no splitting.
-            word, mark = (piece[:-1], piece[-1]) if piece[-1] in ".,;:!?" else (piece, "")
-            if word.isalpha() and max(word) < "\u0530":
-                self.known[piece] = self._word(" " + word) + (self._word(mark) if mark else b"")
-            else:
-                order.append(piece)
-        self.known.update(zip(order, self._whole([p[1:] if p[0] == "\n" else " " + p for p in order])))
-        return [self._whole([t])[0] if p is None else b"".join(map(self.known.__getitem__, p)) for t, p in zip(texts, pieces)]
+            ids.append(b"".join(map(self.known.__getitem__, ["\n" + first if first else "", *rest])))
+        return ids
