@@ -21,9 +21,10 @@ from nightrange.operators import integrity, labels, listings, publish, ranking,
 from nightrange.operators.labels import decode_labels as _decode_labels
 from nightrange.plans import passes as PP
 from nightrange.plans import scoring as S
+from nightrange.plans import uploads as U
 from nightrange.schema import COND, IMPORT_KEY, META, ROLLUP_KEY, SAMPLE_KEY, SIZE_KEY
 from nightrange.session import fresh_path
-from nightrange.sources.tables import Tables, export_report, read_report, save_table
+from nightrange.sources.tables import Tables, append_new, export_report, read_report, save_table, stage
 
 # Standard settings of the point-based reports: a centre in National Grid metres and a radius.
 CENTRE = (451230, 487770)
@@ -130,27 +131,38 @@ def import_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.reject_summary(_validated_nights(spark, data_dir))
 
 
-def _ingest(validated: DataFrame, columns: list[str], path: str) -> DataFrame:
-    spark = validated.sparkSession
-    validated.select(*columns, "errors", "valid").write.mode("errorifexists").partitionBy("valid").parquet(path)
-    back = spark.read.parquet(path)
-    return back.filter(F.col("valid").cast("boolean")).select(*columns)
+def ingest_night_uploads(spark: SparkSession, data_dir: str, table: str | None = None,
+                         rejected: str | None = None) -> DataFrame:
+    """Accepted nightly-total lines, appended to ``table`` in the layout of the stored nights.
 
+    Without ``table`` they go to a new one, to be read beside the stored nights. Rejected
+    lines are written to the new folder ``rejected``, as typed and with every reason.
+    """
+    t = _t(spark, data_dir)
+    return U.add_lines(_validated_nights(spark, data_dir), I.NIGHT_UPLOAD_COLUMNS, t.nights,
+                       table or fresh_path(spark, "ingest/nights"), rejected or fresh_path(spark, "ingest/rejected")).drop("id")
 
-def ingest_night_uploads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Typed, validated night rows; rejected lines are quarantined with every reason.
 
-    Accepted and rejected lines are written in one pass under ``valid=true`` /
-    ``valid=false`` of ``path``.
-    """
-    out = path or fresh_path(spark, "ingest/nights")
-    return _ingest(_validated_nights(spark, data_dir), I.NIGHT_UPLOAD_COLUMNS, out)
+def ingest_pass_uploads(spark: SparkSession, data_dir: str, table: str | None = None,
+                        rejected: str | None = None) -> DataFrame:
+    """Accepted pass lines, appended to ``table`` in the layout of the stored passes, as ``ingest_night_uploads`` does."""
+    t = _t(spark, data_dir)
+    return U.add_lines(_validated_passes(spark, data_dir), I.PASS_UPLOAD_COLUMNS, t.passes,
+                       table or fresh_path(spark, "ingest/passes"), rejected or fresh_path(spark, "ingest/rejected")).drop("id")
 
 
-def ingest_pass_uploads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Typed, validated pass rows ready for rollup; rejects quarantined."""
-    out = path or fresh_path(spark, "ingest/passes")
-    return _ingest(_validated_passes(spark, data_dir), I.PASS_UPLOAD_COLUMNS, out)
+def import_night_files(spark: SparkSession, data_dir: str, files: str, column_map: dict[str, str],
+                       table: str | None = None, rejected: str | None = None) -> DataFrame:
+    """Nights added from the delimited survey files under ``files``, whose headers ``column_map`` gives by field.
+
+    ``table`` and ``rejected`` are as in ``ingest_night_uploads``.
+    """
+    t = _t(spark, data_dir)
+    added = U.import_night_files(spark, files, column_map, t.nights, t.taxa, t.terms, table or fresh_path(spark, "ingest/nights"),
+                                 rejected or fresh_path(spark, "ingest/rejected"))
+    return added.select("id", "import_guid", "line_no", "taxa_taxon_list_id", "entered_sref", "entered_sref_system", "sensitivity",
+                        "date_start", "day_of_year", "passes", "pass_definition_id", "detector_make_id", "detector_model",
+                        "temperature_c", "notes", "created_by_id", "created_on")
 
 
 def normalise_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,21 +207,17 @@ def sum_taxon_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.sum_taxon_passes(t.nights, t.taxa).select("id", "passes_summed")
 
 
-def generate_parent_nights(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def generate_parent_nights(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Zero-count parent and grandparent rows for uploaded nights.
 
-    The new rows are appended to a new snapshot of the nights table at
-    ``path`` (``origin=stored`` holds the input rows, ``origin=generated`` the
-    new ones); the returned rows are read back from it.
+    The new rows are appended to ``table`` in the layout of the stored nights; without it
+    they go to a new one, to be read beside the stored nights.
     """
     t = _t(spark, data_dir)
     new = taxonomy.generate_parent_nights(t.nights, t.taxa)
-    out = path or fresh_path(spark, "snapshots/nights_with_parents")
-    full = taxonomy.complete_generated(new, t.nights)
-    t.nights.write.mode("errorifexists").parquet(f"{out}/origin=stored")
-    full.write.mode("errorifexists").parquet(f"{out}/origin=generated")
-    back = spark.read.parquet(f"{out}/origin=generated")
-    return back.select(*new.columns)
+    rows = stage(taxonomy.complete_generated(new, t.nights), "generated_nights")
+    append_new(rows, table or fresh_path(spark, "generated_nights"))
+    return rows.select(*new.columns)
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,11 +456,21 @@ def assess_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.assess_probes(t.probes, t.nights, t.taxa)
 
 
-def score_night_ids(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
-    """Chosen nights (ids that are multiples of ``every``) ranked among all nights."""
+def score_night_ids(spark: SparkSession, data_dir: str, every: int = 100, centre=CENTRE, radius_km: float | None = None,
+                    date: dt.date | None = None, temperature=None, wind=None) -> DataFrame:
+    """Chosen nights (ids that are multiples of ``every``) ranked among all nights.
+
+    Each value given narrows the nights: within ``radius_km`` of ``centre``, 30 days of the
+    season of ``date``, and 2 of the ``temperature`` and ``wind``.
+    """
     t = _t(spark, data_dir)
     ids = t.nights.select("id").filter(F.pmod(F.col("id"), F.lit(every)) == 0)
-    return S.score_night_ids(t.nights, t.taxa, ids)
+    within = FL.weather_close(temperature, wind)
+    if radius_km is not None:
+        within = within & FL.within_radius(*centre, radius_km)
+    if date is not None:
+        within = within & FL.season_circular(date)
+    return S.score_night_ids(t.nights, t.taxa, ids, within)
 
 
 # ------------------------------------------------------------------ scoring reports
@@ -553,11 +571,19 @@ def map_species_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.species_squares(t.nights, t.taxa)
 
 
-def publish_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Public occurrences of all publishable nights, with term words as attributes."""
+def publish_occurrences(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Public occurrences of all publishable nights, with term words as attributes.
+
+    Writes ``occurrences`` and ``nights``, the stored nights with their occurrence ids, under ``path``.
+    """
     t = _t(spark, data_dir)
-    occ, _ = publish.publish_occurrences(publish.select_publishable(t.nights), t.terms)
-    return occ
+    out = path or fresh_path(spark, "publication/occurrences")
+    occurrences, _ = publish.publish_occurrences(publish.select_publishable(t.nights), t.terms)
+    occurrences.write.mode("errorifexists").parquet(f"{out}/occurrences")
+    published = spark.read.parquet(f"{out}/occurrences")
+    ids = published.select(F.col("night_id").alias("id"), "occurrence_id").distinct()
+    publish.apply_write_back(t.nights, ids).write.mode("errorifexists").parquet(f"{out}/nights")
+    return published
 
 
 __all__ = ["COND", "META", "latlon_text", "mercator_columns", "valid_latlon", "ROLLUP_COLUMNS"]

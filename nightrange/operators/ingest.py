@@ -122,8 +122,8 @@ def _term_reason() -> Column:
 
 
 def validate_night_uploads(raw: DataFrame, taxa: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every distinct nightly-total line with typed fields and its ``errors``."""
-    lines = raw.dropDuplicates(["import_guid", "line_no"])
+    """Every distinct nightly-total line with converted fields, its ``errors`` and the text as ``typed``."""
+    lines = raw.dropDuplicates(["import_guid", "line_no"]).withColumn("typed", F.struct(*raw.columns))
     df = resolve_terms(resolve_species(lines, taxa), terms)
     df = _common_fields(df)
     passes_txt = clean(F.col("passes_per_night"))
@@ -160,8 +160,8 @@ NIGHT_UPLOAD_COLUMNS = [
 
 
 def validate_pass_uploads(raw: DataFrame, taxa: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every distinct pass line with typed fields and its ``errors``."""
-    lines = raw.dropDuplicates(["import_guid", "line_no"])
+    """Every distinct pass line with converted fields, its ``errors`` and the text as ``typed``."""
+    lines = raw.dropDuplicates(["import_guid", "line_no"]).withColumn("typed", F.struct(*raw.columns))
     df = resolve_terms(resolve_species(lines, taxa), terms)
     df = _common_fields(df)
     bats_txt = clean(F.col("number_of_bats"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightrange.operators.common import broadcast_if_small
 from nightrange.schema import TERM_COLUMNS
 
 
@@ -16,35 +17,24 @@ def _dups(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _refs(df: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
-    """Long form (table, row id, column, referenced id, target table) of non-NULL references."""
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("ref"), F.lit(t).alias("target"))
-        for c, t in columns.items()
-    ])
-    return (
-        df.select(F.col("id").alias("row_id"), F.explode(entries).alias("e"))
-        .select(F.lit(table).alias("table_name"), "row_id", "e.column_name", "e.ref", "e.target")
-        .filter(F.col("ref").isNotNull())
-    )
+def _missing(df: DataFrame, table: str, columns: list[str], target: DataFrame) -> DataFrame:
+    """Non-NULL values of ``columns`` that are no id of ``target``.
+
+    Small targets are broadcast, so the rows of ``df`` stay where they are.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("ref")) for c in columns])
+    refs = df.select(F.col("id").alias("row_id"), F.explode(entries).alias("e")).select("row_id", "e.*")
+    ids = broadcast_if_small(target.select(F.col("id").alias("ref")))
+    return refs.filter("ref is not null").join(ids, "ref", "left_anti").select(
+        F.lit(table).alias("table_name"), "row_id", "column_name", F.lit("missing_ref").alias("kind"))
 
 
 def check_integrity(nights: DataFrame, passes: DataFrame, taxa: DataFrame, terms: DataFrame,
                     users: DataFrame) -> DataFrame:
     """One row per violation: ``dup_id`` or ``missing_ref`` with table, row id and column."""
-    ref_cols = {"taxa_taxon_list_id": "taxa", **{c: "terms" for c in TERM_COLUMNS},
-                "created_by_id": "users", "updated_by_id": "users"}
-    refs = _refs(nights, "bat_nights", ref_cols).unionByName(
-        _refs(passes, "bat_passes", {**ref_cols, "night_id": "bat_nights"})
-    )
-    targets = (
-        taxa.select(F.lit("taxa").alias("target"), F.col("id").alias("ref"))
-        .unionByName(terms.select(F.lit("terms").alias("target"), F.col("id").alias("ref")))
-        .unionByName(users.select(F.lit("users").alias("target"), F.col("id").alias("ref")))
-        .unionByName(nights.select(F.lit("bat_nights").alias("target"), F.col("id").alias("ref")))
-        .distinct()
-    )
-    missing = refs.join(targets, ["target", "ref"], "left_anti").select(
-        "table_name", "row_id", "column_name", F.lit("missing_ref").alias("kind")
-    )
-    return _dups(nights, "bat_nights").unionByName(_dups(passes, "bat_passes")).unionByName(missing).distinct()
+    found = _missing(passes, "bat_passes", ["night_id"], nights)
+    for df, table in ((nights, "bat_nights"), (passes, "bat_passes")):
+        found = found.unionByName(_dups(df, table))
+        for columns, target in ((["taxa_taxon_list_id"], taxa), (TERM_COLUMNS, terms), (["created_by_id", "updated_by_id"], users)):
+            found = found.unionByName(_missing(df, table, list(columns), target))
+    return found.distinct()

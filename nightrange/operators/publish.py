@@ -119,7 +119,7 @@ def publish_occurrences(publishable: DataFrame, terms: DataFrame) -> tuple[DataF
         F.when(F.col("sensitivity") == BLURRED, F.lit(BLUR_PRECISION)).alias("sensitivity_precision"),
         attrs.alias("attributes"),
     )
-    write_back = occ.select(F.col("night_id").alias("id"), "occurrence_id")
+    write_back = occ.select(F.col("night_id").alias("id"), "occurrence_id").distinct()
     return occ, write_back
 
 

@@ -8,7 +8,7 @@ summed count is ranked within it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrange.functions.bands import PROBE_BANDS, TABLE_BANDS, band_from_percent, half_even_percent, ordinal, plain_number
@@ -232,19 +232,29 @@ def score_sample(nights: DataFrame, taxa: DataFrame, terms: DataFrame, sample: d
     return _full_report(own, cohort, taxa, terms, SAMPLE_KEY, filters, [])
 
 
-def rank_all(nights: DataFrame, taxa: DataFrame, by_taxon: bool = False) -> DataFrame:
-    """Every stored night ranked among all nights (or among nights of its taxon key)."""
-    # The summed nights feed the histogram and the join back: staged once in the shared folder.
-    summed = stage(sum_taxon_passes(nights, taxa), "summed_nights")
+def rank_all(nights: DataFrame, taxa: DataFrame, by_taxon: bool = False, within: Column | None = None) -> DataFrame:
+    """Every stored night ranked among all nights (or among nights of its taxon key).
+
+    ``within`` is a condition on the nights to keep and rank, applied after counts are summed.
+    """
+    summed = sum_taxon_passes(nights, taxa)
+    if within is not None:
+        summed = summed.filter(within)
+    # Few columns feed the histogram and the join back: staged once in the shared folder.
+    summed = stage(summed.select("id", "date_start", "taxa_taxon_list_id", "external_key", "autogenerated", "passes_summed"),
+                   "summed_nights")
     if by_taxon:
         summed = with_taxon_key(summed, taxa)
         return with_percent_rank(summed, "passes_summed", by=["taxon_key"], band=True)
     return with_percent_rank(summed, "passes_summed", band=True)
 
 
-def score_night_ids(nights: DataFrame, taxa: DataFrame, ids: DataFrame) -> DataFrame:
-    """Chosen nights ranked among all stored nights (no dedupe, no filters)."""
-    ranked = rank_all(nights, taxa)
+def score_night_ids(nights: DataFrame, taxa: DataFrame, ids: DataFrame, within: Column | None = None) -> DataFrame:
+    """Chosen nights ranked among all stored nights, or among those ``within`` a condition (no dedupe).
+
+    Chosen nights outside the condition have no row.
+    """
+    ranked = rank_all(nights, taxa, within=within)
     chosen = ranked.join(ids.select(F.col("id").alias("_cid")).distinct(), F.col("id") == F.col("_cid"), "left_semi")
     named = with_species(chosen, taxa, how="left")
     return named.select("id", F.col("date_start").alias("night"), "species", "passes_summed", "percentile",

@@ -81,6 +81,14 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.option("basePath", folder).parquet(*paths).drop("attempt") if paths else None
 
 
+def append_new(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table at ``path``, but for ids that it holds already: a repeated run adds nothing."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select("id"), "id", "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def save_table(nights: DataFrame, path: str, max_records: int = 5_000_000) -> DataFrame:
     """Write a nights table laid out for cohort filters and read it back.
 

@@ -47,15 +47,31 @@ def _line_numbers(df: DataFrame) -> DataFrame:
     return df.withColumn("line_no", (F.col("_first") + within + 2).cast("int")).drop("_part", "_mid", "_first")
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option(
+        "escape", '"').csv(path)
+
+
+def read_night_files(spark: SparkSession, path: str, column_map: dict[str, str]) -> DataFrame:
+    """Survey files that state each line's import, number and uploader, in the layout of ``night_uploads``.
+
+    ``path`` may be a folder of many files with the same headers; ``column_map`` gives the headers that
+    differ from the field's name. Fields without a header are NULL.
+    """
+    kinds = {"line_no": "int", "uploaded_by": "long", "uploaded_at": "timestamp_ntz"}
+    fields = ["import_guid", "line_no", *NIGHT_FIELDS, "uploaded_by", "uploaded_at"]
+    raw = _read_text(spark, path)
+    found = {f: F.col(f"`{column_map.get(f, f)}`") for f in fields if f in column_map or f in raw.columns}
+    return raw.select(*[found.get(f, F.lit(None)).cast(kinds.get(f, "string")).alias(f) for f in fields])
+
+
 def read_upload(spark: SparkSession, path: str, fields: list[str], column_map: dict[str, str] | None = None,
                 fixed: dict[str, str] | None = None, import_guid: str | None = None, uploaded_by: int = 1,
                 uploaded_at: dt.datetime | None = None) -> DataFrame:
     """One CSV upload as raw lines: every field text, stamped with import and uploader."""
     column_map = column_map or {}
     fixed = fixed or {}
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option(
-        "escape", '"').csv(path)
-    raw = _line_numbers(raw)
+    raw = _line_numbers(_read_text(spark, path))
     headers = set(raw.columns)
     cols = []
     for field in fields:
