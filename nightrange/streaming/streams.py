@@ -157,17 +157,31 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
                          "left_semi")
 
 
-def settled_nights_view(spark: SparkSession, out: str) -> DataFrame:
-    """Nightly totals of every import whose latest state is settled."""
+def _quiet_since(spark: SparkSession, out: str, as_of: dt.datetime | None, quiet: str = rollup.QUIET) -> DataFrame:
+    """Passes of the imports that were busy in the last batch they took part in, but are quiet by now."""
     latest = _latest_versions(read_batches(spark, f"{out}/versions"))
-    return latest.filter(F.col("status") == "settled").drop("status", "import_key", "batch_id")
+    busy = latest.filter(F.col("status") == "busy").select(F.col("import_key").alias("_ik")).distinct()
+    passes = read_batches(spark, f"{out}/store").withColumn("_ik", _import_key()).join(broadcast_if_small(busy), "_ik", "left_semi")
+    clock = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    cutoff = F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {quiet}")
+    over = passes.groupBy("_ik").agg(F.max("created_on").alias("_last")).filter(F.col("_last") <= cutoff)
+    return rollup.unprocessed_placed(passes.join(over.select("_ik"), "_ik", "left_semi")).drop("_ik")
 
 
-def processed_links_view(spark: SparkSession, out: str) -> DataFrame:
+def settled_nights_view(spark: SparkSession, out: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Nightly totals of every settled import, those included that fell quiet after the last file."""
+    latest = _latest_versions(read_batches(spark, f"{out}/versions"))
+    settled = latest.filter(F.col("status") == "settled").drop("status", "import_key", "batch_id")
+    return settled.unionByName(rollup.rollup_nights(_quiet_since(spark, out, as_of)).select(*settled.columns))
+
+
+def processed_links_view(spark: SparkSession, out: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Passes marked processed, with the night they were rolled into (latest batch wins)."""
     links = read_batches(spark, f"{out}/links")
+    late = rollup.link_passes(_quiet_since(spark, out, as_of))
     last = links.groupBy("id").agg(F.max("batch_id").alias("_b"))
-    return links.join(last, (links.id == last.id) & (links.batch_id == last._b), "left_semi").drop("batch_id")
+    kept = links.join(last, (links.id == last.id) & (links.batch_id == last._b), "left_semi").drop("batch_id")
+    return kept.join(late.select("id"), "id", "left_anti").unionByName(late)
 
 
 def stream_import_settlement(spark: SparkSession, source_dir: str, out: str, as_of: dt.datetime | None = None,
@@ -176,11 +190,12 @@ def stream_import_settlement(spark: SparkSession, source_dir: str, out: str, as_
 
     An import that gets passes after settling is recomputed from all its
     passes (its new version replaces the old) and is withdrawn while busy.
+    It settles when it falls quiet, whether or not another file arrives.
     """
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     run_to_end(file_stream(spark, source_dir, pattern, schema), settlement_handler(out, as_of),
                f"{out}/_checkpoint")
-    return settled_nights_view(spark, out)
+    return settled_nights_view(spark, out, as_of)
 
 
 # ------------------------------------------------------------------ taxon sums

@@ -13,6 +13,7 @@ from nightrange.operators.listings import list_imports
 from nightrange.operators.rollup import settled_passes
 from nightrange.plans.incremental import refresh
 from nightrange.sources.tables import Tables, export_report, read_batches, read_report, save_table, write_once
+from nightrange.streaming.streams import processed_links_view
 
 
 def test_replayed_batch_counts_once(spark, tmp_path):
@@ -66,3 +67,15 @@ def test_empty_names_and_equal_nights(spark):
 def test_publish_job_covers_all_waiting_nights(spark, small_dir):
     waiting = publish.select_publishable(Tables(spark, small_dir).nights).filter(publish.has_public_place()).count()
     assert jobs.publish_nights(spark, small_dir).count() == waiting
+
+
+def test_quiet_import_settles_without_another_file(spark, small_dir, tmp_path):
+    busy = dt.datetime(2025, 12, 1)  # some imports are still arriving at that time
+    first = jobs.stream_import_settlement(spark, small_dir, busy, str(tmp_path)).agg(F.sum("passes")).first()[0]
+    later = dt.datetime(2025, 12, 2)
+    second = jobs.stream_import_settlement(spark, small_dir, later, str(tmp_path)).agg(F.sum("passes")).first()[0]
+    passes = Tables(spark, small_dir).passes
+    assert first == settled_passes(passes, busy).agg(F.sum("number_of_bats")).first()[0]
+    assert second == settled_passes(passes, later).agg(F.sum("number_of_bats")).first()[0] > first
+    marked = processed_links_view(spark, str(tmp_path), later)
+    assert marked.count() == marked.select("id").distinct().count() == settled_passes(passes, later).select("id").distinct().count()
