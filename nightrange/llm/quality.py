@@ -13,38 +13,61 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrange.llm.common import text_key
+from nightrange.llm.decontamination import run_hashes
 from nightrange.sources.tables import stage
 
 STATISTICS = ("variety", "stutter", "capitals", "symbols", "digits", "word_length")
+# Word pairs in a stretch, and the bytes to which the counts of longer texts are scaled down.
+_STRETCH, _BYTES = 500, 3000
 _CAPITALS = string.ascii_uppercase.encode()
 _DIGITS = string.digits.encode()
 _PLAIN = (string.ascii_letters + string.digits + string.whitespace + ".,").encode() + bytes(range(128, 256))
 
 
+def _distinct_pairs(words: list[bytes]) -> float:
+    """Distinct word pairs, counted in stretches: over a whole text their share falls with its length.
+
+    Passages that return in a later stretch are found as runs of eight words, which prose
+    hardly repeats at any length, and lower the count by their share.
+    """
+    pairs = list(zip(words, words[1:]))
+    starts = range(0, len(pairs), _STRETCH)
+    distinct = sum(len(set(pairs[i:i + _STRETCH])) for i in starts)
+    if len(starts) < 2:
+        return distinct
+    runs = run_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), 8)
+    return distinct * len(np.unique(runs)) / sum(len(np.unique(runs[i:i + _STRETCH])) for i in starts)
+
+
 def text_statistics(text: str | None) -> list[float]:
     """The values named in STATISTICS. Counts start above zero, so short and empty texts look ordinary.
 
+    Counts of a long text are scaled down to a fixed size first, so its length alone changes nothing.
     A line that repeats within the text counts once, since page furniture says little about the prose.
     """
     data = "\n".join(dict.fromkeys((text or "").split("\n"))).encode("utf-8", "replace")
     words = data.lower().split()
-    pairs = list(zip(words, words[1:]))
     size, n = len(data), len(words)
+    scale = min(1.0, _BYTES / max(size, 1))
 
     def count(chars: bytes) -> int:
         return size - len(data.translate(None, chars))
 
+    def log_share(part: float, whole: int, more_part: int, more_whole: int) -> float:
+        return float(np.log((scale * part + more_part) / (scale * whole + more_whole)))
+
     return [
-        float(np.log((len(set(pairs)) + 40) / (len(pairs) + 40))),
-        float(np.log((sum(a == b for a, b in pairs) + 1) / (n + 40))),
-        float(np.log((count(_CAPITALS) + 10) / (size + 300))),
-        float(np.log((size - count(_PLAIN) + 3) / (size + 300))),
-        float(np.log((count(_DIGITS) + 3) / (size + 300))),
-        float(np.log((size + 200) / (n + 35))),
+        log_share(_distinct_pairs(words), max(n - 1, 0), 40, 40),
+        log_share(sum(a == b for a, b in zip(words, words[1:])), n, 1, 40),
+        log_share(count(_CAPITALS), size, 10, 300),
+        log_share(size - count(_PLAIN), size, 3, 300),
+        log_share(count(_DIGITS), size, 3, 300),
+        log_share(size, n, 200, 35),
     ]
 
 

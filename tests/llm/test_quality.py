@@ -1,6 +1,8 @@
+import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from rows import documents, odd_rows, stored
 
 from nightrange.llm import jobs, quality
@@ -33,3 +35,26 @@ def test_odd_rows_and_missing_labels(spark, medium_dir):
     kept = quality.keep_quality(docs, labels)
     assert kept.columns == docs.columns and kept.filter("doc_id = 10").count() == 0
     assert quality.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_length_alone_rejects_nothing(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
+    texts = {q: [r["text"] for r in docs.join(labels, "doc_id").filter((F.col("quality") == q) & F.col("text").isNotNull()).orderBy("doc_id").collect()]
+             for q in (0, 1)}
+
+    def joined(label, n_words):
+        """Texts of one label in random order, then the same with their words in another order, until they hold ``n_words`` words."""
+        rng = random.Random(n_words)
+        parts, taken, n = rng.sample(texts[label], len(texts[label])), [], 0
+        parts += [" ".join(rng.sample(p.split(), len(p.split()))) for p in parts]
+        while n < n_words:
+            taken.append(parts.pop(0))
+            n += len(taken[-1].split())
+        return "\n".join(taken)
+
+    clean = [joined(1, n) for n in (20_000, 50_000, 100_000, 200_000)]
+    # Made up for the test: junk, and one passage over and over, are no better for being long.
+    poor = [joined(0, 20_000), " ".join(joined(1, 1000).split() * 20), " ".join(joined(1, 3000).split() * 20)]
+    long = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(clean + poor)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs.select("doc_id", "text").unionByName(long), labels).filter("doc_id < 0").collect()}
+    assert [scores[-1 - i] >= 0.7 for i in range(len(scores))] == [True] * len(clean) + [False] * len(poor)
