@@ -625,12 +625,18 @@ def refresh_prepared_nights(spark: SparkSession, data_dir: str, as_of: dt.dateti
     return spark.read.parquet(f"{out}/nights")
 
 
-def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preparation state at the end of every upload day, with per-day checks."""
-    from nightrange.plans.incremental import replay_history as replay
+def replay_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The preparation day by day: the nights that each day's run rebuilds, checked against a direct rebuild.
+
+    Writes ``nights`` and the running totals of each day (``days``) under ``path`` and returns the nights.
+    """
+    from nightrange.plans import incremental
 
     t = _t(spark, data_dir)
-    return replay(t.passes, t.nights)
+    out = path or fresh_path(spark, "replay")
+    incremental.daily_totals(t.passes, t.nights).write.mode("errorifexists").parquet(f"{out}/days")
+    incremental.replay_history(t.passes, t.nights, t.taxa, t.map_squares).write.mode("errorifexists").parquet(f"{out}/nights")
+    return spark.read.parquet(f"{out}/nights")
 
 
 STREAM_KEY_COLUMNS = ROLLUP_KEY + ["passes", "day_of_year"]
