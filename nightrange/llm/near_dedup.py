@@ -184,14 +184,15 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, bands: in
 
     Documents are linked when their sets of ``width``-word shingles have a Jaccard similarity
     of at least ``percent`` percent. component_id is the smallest doc_id reachable through
-    links, and the document with that id is kept. With the default bands a pair at 80
+    links, and the document with that id is kept; of several texts under it, the one with the
+    smallest text_key. With the default bands a pair at 80
     percent is missed about three times in a million, closer pairs far less often. Pairs that
     two rounds with leaders leave open are listed in buckets of up to ``listed`` nodes, and
     found through rare shingles in larger ones.
 
     Null texts and texts without words have no shingles, are linked with nothing and are
-    kept. Rows that repeat a text are linked. Rows without a doc_id take part in links but
-    are kept only where nothing in their group has an id. An empty table gives an empty result.
+    kept. Rows that repeat a text are linked. Rows without a doc_id take part in links, but
+    one text of theirs is kept only where nothing in their group has an id. An empty table gives an empty result.
     """
     sets = stage(_measure(docs, width, bands, rows), "shingle-sets")
     in_band = sets.filter("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("key"))
@@ -229,11 +230,12 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, bands: in
     labels = components(links.unionByName(_verify(third, texts, width, percent)))
 
     grouped = stage(sets.drop("bands").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "groups")
-    smallest = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    component_id = F.coalesce("component_id", "doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")  # rows without an id come last
+    smallest = grouped.filter("component is not null").groupBy("component").agg(F.min(place).alias("first"))
+    alone = F.col("component").isNull()
     return grouped.join(smallest, "component", "left").select(
-        "doc_id", "text_key", "n_shingles", component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"))
+        "doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | place.eqNullSafe(F.col("first"))).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:

@@ -81,6 +81,16 @@ def test_odd_rows(spark):
     assert near_dedup.link_documents(documents(spark, docs).limit(0)).count() == 0
 
 
+def test_one_text_stays_without_unique_ids(spark):
+    def copies(name):
+        """Three near copies of a text."""
+        return [" ".join(f"{name}{i}" for i in range(200 + extra)) for extra in range(3)]
+
+    rows = [(None, t) for t in copies("unnamed")] + [(5, t) for t in copies("shared")] + [(None, copies("mixed")[0]), (9, copies("mixed")[1])]
+    kept = near_dedup.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["text"].split("0")[0], r["doc_id"]) for r in kept) == [("mixed", 9), ("shared", 5), ("unnamed", None)]
+
+
 def test_signature_agreement_estimates_similarity():
     random.seed(1)
     a = np.array(random.sample(range(2**60), 1000), np.uint64)
