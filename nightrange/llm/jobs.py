@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrange.llm import decontamination, line_dedup, mixing, near_dedup, quality, secret_scan, token_store, top_k, warc
+from nightrange.llm import decontamination, line_dedup, mixing, near_dedup, pieces, quality, secret_scan, token_store, top_k, warc
 from nightrange.session import fresh_path
 from nightrange.sources.tables import read_table
 
@@ -83,3 +83,11 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents after removing long lines that at least five documents share."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"), min_chars=40, min_docs=5)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
