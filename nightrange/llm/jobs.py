@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrange.llm import decontamination, line_dedup, mixing, near_dedup, pieces, quality, secret_scan, token_store, top_k, warc
+from nightrange.llm import decontamination, line_dedup, mixing, near_dedup, phrases, pieces, quality, secret_scan, token_store, top_k, warc
 from nightrange.session import fresh_path
 from nightrange.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, data_dir, "documents"), model), model)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
