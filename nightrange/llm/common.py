@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import types
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of anything but ASCII white space.
@@ -23,6 +23,11 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(F.col(column).isNull(), F.col(column)).alias("text_key")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns of ``docs``, whatever their names), doc_id, text_key and text."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", text_key(), "text")
+
+
 def same_document(left: str, right: str) -> Column:
     """Join condition on doc_id (null equals null) and text_key of two aliased tables."""
     return F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (

@@ -1,60 +1,66 @@
-"""Removing lines that many documents repeat, with levelled runs of line hashes.
+"""Removing lines that many documents repeat, with levelled sorted runs of line hashes.
 
 Documents are taken in batches, from the largest doc_id down. The keys of a batch are
-anti-joined with the runs written so far: a key met for the first time is held by no
-larger doc_id, so its holder in this batch is the one that keeps the line. The batch then
-adds its own sorted run of keys, with the number of documents that hold them. When a
-level has ``fan_in`` runs, they are merged into one run of the next level.
+anti-joined with the runs written so far: only a key that none of them holds names a document
+of the batch as the one that keeps the line. The batch then adds its own sorted run of keys,
+with the number of documents that hold them. As soon as ``fan_in`` runs cover equally many
+batches, they are merged into one.
+
+Runs are kept on disk, so that the documents of a later call meet the lines of earlier ones.
 """
 
 from __future__ import annotations
 
+import re
 import string
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrange.llm.common import WHITE, full_text, same_document, text_key
-from nightrange.sources.tables import stage
+from nightrange.llm.common import WHITE, full_text, same_document, text_key, whole_rows
+from nightrange.session import fresh_path
+from nightrange.sources.tables import committed, stage
 
 KEY = ["hash", "check"]
 
 
 class LineRuns:
-    """Sorted runs of line keys: (hash, check, n_docs, keeper), in levels of growing size."""
-
-    def __init__(self, fan_in: int = 3):
-        self.fan_in = fan_in
-        self.levels: list[list[DataFrame]] = []
-
-    @staticmethod
-    def _merge(runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for run in runs[1:]:
-            rows = rows.unionByName(run)
-        return rows.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
-
-    def _write(self, keys: DataFrame, level: int) -> None:
-        while len(self.levels) <= level:
-            self.levels.append([])
-        self.levels[level].append(stage(keys.sortWithinPartitions(*KEY), f"line-run-{level}"))
-        if len(self.levels[level]) >= self.fan_in:
-            merged = self._merge(self.levels[level])
-            self.levels[level] = []
-            self._write(merged, level + 1)
+    """Sorted runs of line keys (hash, check, n_docs, keeper) under ``path``, each for a span of batches.
+
+    Opening a path again continues with its runs. Spans that a merged run covers are no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, fan_in: int = 3):
+        self.spark, self.fan_in = spark, fan_in
+        self.path = path or fresh_path(spark, "line-runs")
+        #: First and last batch, and folder, of the runs in use.
+        self.spans: list[tuple[int, int, str]] = []
+        found = [(*map(int, re.search(r"run=(\d+)-(\d+)/", folder).groups()), folder) for folder in committed(spark, f"{self.path}/run=*/*")]
+        for first, last, folder in sorted(found, key=lambda s: (s[0], -s[1])):
+            if not self.spans or first > self.spans[-1][1]:
+                self.spans.append((first, last, folder))
+
+    def _write(self, keys: DataFrame, first: int, last: int) -> None:
+        folder = f"{self.path}/run={first:06d}-{last:06d}/{uuid.uuid4().hex}"
+        keys.sortWithinPartitions(*KEY).write.parquet(folder)
+        self.spans = [s for s in self.spans if s[0] < first] + [(first, last, folder)]
 
     def add(self, batch: DataFrame) -> None:
-        """Add the keys of a batch (hash, check, n_docs, keeper), whose documents precede all earlier ones."""
-        for run in self.runs():
-            seen = run.select(*KEY, F.lit(True).alias("seen"))
+        """Add the keys of a batch (hash, check, n_docs, keeper); keys that a run holds already lose their keeper."""
+        for _, _, folder in self.spans:
+            seen = self.spark.read.parquet(folder).select(*KEY, F.lit(True).alias("seen"))
             batch = batch.join(seen, KEY, "left").withColumn("keeper", F.when(F.col("seen").isNull(), F.col("keeper"))).drop("seen")
-        self._write(batch, 0)
-
-    def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
+        number = self.spans[-1][1] + 1 if self.spans else 0
+        self._write(batch, number, number)
+        while len(equal := self.spans[-self.fan_in:]) == self.fan_in and len({last - first for first, last, _ in equal}) == 1:
+            self._write(self.merged(equal), equal[0][0], equal[-1][1])
 
-    def merged(self) -> DataFrame:
-        return self._merge(self.runs())
+    def merged(self, spans: list[tuple[int, int, str]] | None = None) -> DataFrame:
+        """All keys once: in how many documents they are, and the one that keeps the line."""
+        runs = self.spark.read.parquet(*[folder for _, _, folder in spans or self.spans])
+        # Only the run that met a key first has a keeper for it.
+        return runs.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
 
 
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -63,7 +69,9 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     A line's key is the line without white space at its ends and with A-Z in lower case.
     """
     lower = F.translate(full_text(), string.ascii_uppercase, string.ascii_lowercase)
-    lines = docs.select("doc_id", text_key(), F.posexplode(F.split(lower, "\n")).alias("line_no", "line"))
+    # The key of the text is settled first: beside the explosion, it would be computed for every line.
+    keyed = docs.select("doc_id", text_key(), F.split(lower, "\n").alias("lines"))
+    lines = keyed.select("doc_id", "text_key", F.posexplode("lines").alias("line_no", "line"))
     key = F.btrim("line", F.lit(WHITE))
     return (
         lines.select("doc_id", "text_key", "line_no", key.alias("key"))
@@ -72,7 +80,7 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4, runs: LineRuns | None = None) -> DataFrame:
     """The lines to remove: doc_id, text_key and ``dropped`` (line numbers from 0), only of documents that lose any."""
     lines = long_lines(docs, min_chars)
     ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
@@ -81,7 +89,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batc
     # Batch 0 has the largest ids; documents without an id come last.
     batch = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / width), F.lit(batches)).cast("int")
     lines = stage(lines.withColumn("batch", batch), "lines")
-    runs = LineRuns()
+    runs = runs or LineRuns(docs.sparkSession)
     for number in range(batches + 1):
         holders = lines.filter(F.col("batch") == number).groupBy(*KEY, "doc_id", "text_key").agg(F.lit(1).alias("one"))
         runs.add(holders.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")))
@@ -100,13 +108,17 @@ def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
     (replacing columns of those names). Short lines stay. A null or empty text is one empty
     line and becomes the empty text. Rows equal in doc_id and text count as one document and
     lose the same lines; rows without a doc_id keep a line only if no row with one holds it.
+
+    With the ``runs`` of earlier calls, their documents count as well, and a line that one of
+    them keeps is not kept again. The ids of such documents must differ from those in ``docs``.
     """
-    keyed = docs.drop("n_lines", "n_dropped").withColumn("text_key", text_key())
-    joined = keyed.alias("d").join(repeated_lines(docs, **settings).alias("r"), same_document("d", "r"), "left")
+    joined = whole_rows(docs).alias("d").join(repeated_lines(docs, **settings).alias("r"), same_document("d", "r"), "left")
     lines = F.split(full_text("d.text"), "\n")
-    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped")))
-    text = F.when(F.col("dropped").isNull(), full_text("d.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: lines[i]), "\n"))
-    others = [F.col(f"d.{c}") if c != "text" else text.alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+    # The outer function has one element: it splits the text once, not for every line.
+    text = F.transform(F.array(F.struct(lines.alias("lines"), kept.alias("kept"))),
+                       lambda d: F.array_join(F.transform(d["kept"], lambda i: F.get(d["lines"], i)), "\n"))[0]
+    others = [F.col(f"row.{c}") if c != "text" else F.when(F.col("dropped").isNull(), full_text("d.text")).otherwise(text).alias("text")
+              for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*others, F.size(lines).cast("long").alias("n_lines"),
                          F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

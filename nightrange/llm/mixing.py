@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrange.llm.common import WORD, full_text, same_document, text_key
+from nightrange.llm.common import WORD, full_text, same_document, text_key, whole_rows
 from nightrange.sources.tables import stage
 
 
@@ -88,9 +88,6 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     Rows that repeat both doc_id and text count as one document whose copies add up.
     """
     plan = plan_mix(docs, **settings).groupBy("doc_id", "text_key").agg(F.sum("copies").cast("int").alias("copies"))
-    keyed = docs.withColumn("text_key", text_key()).dropDuplicates(["doc_id", "text_key"])
-    return (
-        keyed.alias("d").join(plan.filter("copies > 0").alias("p"), same_document("d", "p"))
-        .select(*[F.col(f"d.{c}") for c in docs.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-        .drop("_copy")
-    )
+    rows = whole_rows(docs).dropDuplicates(["doc_id", "text_key"])
+    taken = rows.alias("d").join(plan.filter("copies > 0").alias("p"), same_document("d", "p"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

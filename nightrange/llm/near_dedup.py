@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrange.llm.common import same_document, text_key
+from nightrange.llm.common import same_document, text_key, whole_rows
 from nightrange.llm.graph import components
 from nightrange.sources.tables import stage
 
@@ -244,6 +244,5 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     Of rows that repeat the kept doc_id and its text, one stays.
     """
     gone = link_documents(docs, **settings).filter("not kept").select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", text_key())
-    left = keyed.alias("d").join(gone.alias("g"), same_document("d", "g"), "left_anti")
-    return left.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    left = whole_rows(docs).alias("d").join(gone.alias("g"), same_document("d", "g"), "left_anti")
+    return left.dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, part int, hash long"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, part int, hash long, text_key int, _copy int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def documents(spark, rows):
     """Documents from (doc_id, text) or (doc_id, text, source), with extra columns whose names operators also use."""
-    full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "a", None, 7, 7, 7) for r in rows]
+    full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "a", None, 7, 7, 7, 7, 7) for r in rows]
     return spark.createDataFrame(full, DOCS)
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -56,3 +57,25 @@ def test_odd_rows_over_many_batches(spark):
 def test_no_python_in_the_plan(spark, small_dir):
     plan = jobs.drop_repeated_lines(spark, small_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_later_documents_meet_the_lines_of_earlier_calls(spark, tmp_path):
+    shared = "This line is shared by many pages of one site. " * 2
+    first = documents(spark, [(i, f"{shared}\n{i}") for i in range(6)])
+    later = documents(spark, [(i, f"{i}\n{shared}") for i in range(10, 13)])
+    assert line_dedup.drop_repeated_lines(later).agg({"n_dropped": "sum"}).first()[0] == 0
+    line_dedup.drop_repeated_lines(first, batches=2, runs=line_dedup.LineRuns(spark, str(tmp_path / "runs"))).count()
+    runs = line_dedup.LineRuns(spark, str(tmp_path / "runs"))  # opened again
+    rows = line_dedup.drop_repeated_lines(later, runs=runs).collect()
+    assert sorted(r["text"] for r in rows) == ["10", "11", "12"]
+    assert len(runs.spans) < 8 and runs.merged().filter("n_docs = 9 and keeper = 5").count() == 1
+
+
+def test_a_long_document_takes_time_in_proportion_to_its_lines(spark):
+    lines = [f"A line of its own, with the number {i} in it" for i in range(100_000)]
+    shared = lines[::2]
+    docs = documents(spark, [(1, "\n".join(lines))] + [(2 + i, "\n".join(shared)) for i in range(4)])
+    start = time.monotonic()
+    row = line_dedup.drop_repeated_lines(docs).filter("doc_id = 1").first()
+    assert row["text"] == "\n".join(lines[1::2]) and row["n_dropped"] == 50_000
+    assert time.monotonic() - start < 60
