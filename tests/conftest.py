@@ -1,16 +1,12 @@
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-sys.path.insert(0, str(ROOT))
-sys.path.insert(0, str(Path(__file__).resolve().parent))
+HERE = Path(__file__).resolve().parent
+sys.path[:0] = [str(HERE), str(HERE.parent)]
 
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")

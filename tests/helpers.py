@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import types as T
 
 from nightrange.schema import COND
 
+
+def data_root() -> Path:
+    """The folder that holds the stored tables in several sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 NIGHT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("taxa_taxon_list_id", T.LongType()),
     T.StructField("external_key", T.StringType()), T.StructField("entered_sref", T.StringType()),

@@ -4,7 +4,7 @@ regular tables and on the odd copy (nulls, repeated rows and repeated keys)."""
 import pytest
 
 import oracle
-from conftest import data_root
+from helpers import data_root
 from nightrange import jobs
 from nightrange.sql import names, sql_text
 
