@@ -19,9 +19,11 @@ from nightrange.operators import filters as FL
 from nightrange.operators import ingest as I
 from nightrange.operators import integrity, labels, listings, publish, ranking, rollup, spatial, taxonomy
 from nightrange.operators.labels import decode_labels as _decode_labels
+from nightrange.plans import context
 from nightrange.plans import passes as PP
 from nightrange.plans import scoring as S
 from nightrange.plans import uploads as U
+from nightrange.plans.store import PreparedStore
 from nightrange.schema import COND, IMPORT_KEY, META, ROLLUP_KEY, SAMPLE_KEY, SIZE_KEY
 from nightrange.session import fresh_path
 from nightrange.sources.tables import Tables, append_new, export_report, read_report, save_table, stage
@@ -151,11 +153,11 @@ def ingest_pass_uploads(spark: SparkSession, data_dir: str, table: str | None =
                        table or fresh_path(spark, "ingest/passes"), rejected or fresh_path(spark, "ingest/rejected")).drop("id")
 
 
-def import_night_files(spark: SparkSession, data_dir: str, files: str, column_map: dict[str, str],
+def import_night_files(spark: SparkSession, data_dir: str, files: str, column_map: dict[str, str | list[str]],
                        table: str | None = None, rejected: str | None = None) -> DataFrame:
     """Nights added from the delimited survey files under ``files``, whose headers ``column_map`` gives by field.
 
-    ``table`` and ``rejected`` are as in ``ingest_night_uploads``.
+    Each file is read by its own header. ``table`` and ``rejected`` are as in ``ingest_night_uploads``.
     """
     t = _t(spark, data_dir)
     added = U.import_night_files(spark, files, column_map, t.nights, t.taxa, t.terms, table or fresh_path(spark, "ingest/nights"),
@@ -165,6 +167,18 @@ def import_night_files(spark: SparkSession, data_dir: str, files: str, column_ma
                         "temperature_c", "notes", "created_by_id", "created_on")
 
 
+def import_pass_files(spark: SparkSession, data_dir: str, files: str, column_map: dict[str, str | list[str]],
+                      table: str | None = None, rejected: str | None = None) -> DataFrame:
+    """Passes added from the delimited survey files under ``files``, as ``import_night_files`` adds nights."""
+    t = _t(spark, data_dir)
+    added = U.import_pass_files(spark, files, column_map, t.passes, t.taxa, t.terms, table or fresh_path(spark, "ingest/passes"),
+                                rejected or fresh_path(spark, "ingest/rejected"))
+    return added.select("id", "import_guid", "line_no", "taxa_taxon_list_id", "external_key", "lat", "lon", "number_of_bats",
+                        "date_start", "pass_time", "detector_identity", "sensitivity", "pass_definition_id", "detector_make_id",
+                        "detector_model", "temperature_c", "wind_speed_mph", "method_of_classification",
+                        "analysis_software_used", "site_name", "created_by_id", "created_on")
+
+
 def normalise_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sensitivity words of upload lines as codes."""
     return I.normalised_sensitivity(_t(spark, data_dir).night_uploads)
@@ -456,6 +470,12 @@ def assess_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.assess_probes(t.probes, t.nights, t.taxa)
 
 
+def score_nights_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded night's rank among nights of similar place, season and weather."""
+    t = _t(spark, data_dir)
+    return context.score_nights_in_context(t.nights, t.taxa)
+
+
 def score_night_ids(spark: SparkSession, data_dir: str, every: int = 100, centre=CENTRE, radius_km: float | None = None,
                     date: dt.date | None = None, temperature=None, wind=None) -> DataFrame:
     """Chosen nights (ids that are multiples of ``every``) ranked among all nights.
@@ -612,17 +632,27 @@ def publish_nights(spark: SparkSession, data_dir: str, path: str | None = None,
     return spark.read.parquet(f"{out}/occurrences")
 
 
+def _prepare(spark: SparkSession, data_dir: str, as_of: dt.datetime, path: str | None) -> tuple[PreparedStore, dict[str, int]]:
+    t = _t(spark, data_dir)
+    store = PreparedStore(spark, path or fresh_path(spark, "prepared"))
+    return store, store.prepare(t.taxa, t.map_squares, as_of, t.passes, t.nights)
+
+
 def refresh_prepared_nights(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                             path: str | None = None) -> DataFrame:
-    """The preparation run; writes nights, passes and squares snapshots and returns the nights."""
-    from nightrange.plans.incremental import refresh
+    """The preparation run: brings the prepared tables under ``path`` up to date and returns the nights.
 
-    t = _t(spark, data_dir)
-    out = path or fresh_path(spark, "prepared")
-    res = refresh(t.passes, t.nights, t.taxa, t.map_squares, as_of)
-    for name, df in res.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/nights")
+    Only imports with new uploads, or that have become quiet since the last run, are prepared again.
+    """
+    store, _ = _prepare(spark, data_dir, as_of, path)
+    return store.read("nights")
+
+
+def refresh_prepared_nights_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                                    path: str | None = None) -> DataFrame:
+    """One row that accounts for a preparation run: what it linked and added. A repeated run gives zeros."""
+    _, figures = _prepare(spark, data_dir, as_of, path)
+    return spark.createDataFrame([tuple(figures.values())], ", ".join(f"{name} long" for name in figures))
 
 
 def replay_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -56,10 +56,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _committed(spark: SparkSession, pattern: str) -> list[str]:
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match ``pattern``, in order."""
+    fs, jpath = _fs(spark, pattern)
+    return sorted(str(found.getPath()) for found in fs.globStatus(jpath) or [])
+
+
+def committed(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write was committed."""
-    fs, jpath = _fs(spark, f"{pattern}/_SUCCESS")
-    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(jpath) or [])
+    return [path.removesuffix("/_SUCCESS") for path in folders(spark, f"{pattern}/_SUCCESS")]
 
 
 def write_once(df: DataFrame, path: str) -> bool:
@@ -69,7 +74,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     stopped attempt left behind is neither added to nor read (see ``read_batches``), so a
     replayed stream batch counts once.
     """
-    if _committed(df.sparkSession, f"{path}/attempt=*"):
+    if committed(df.sparkSession, f"{path}/attempt=*"):
         return False
     df.write.mode("errorifexists").parquet(f"{path}/attempt={uuid.uuid4().hex}")
     return True
@@ -77,7 +82,7 @@ def write_once(df: DataFrame, path: str) -> bool:
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     """All committed batches (``batch_id=N``) that ``write_once`` wrote under ``folder``; None without any."""
-    paths = _committed(spark, f"{folder}/batch_id=*/attempt=*")
+    paths = committed(spark, f"{folder}/batch_id=*/attempt=*")
     return spark.read.option("basePath", folder).parquet(*paths).drop("attempt") if paths else None
 
 

@@ -1,18 +1,22 @@
-"""Reading uploaded CSV files into raw upload lines.
+"""Reading delimited survey files into raw upload lines.
 
-An upload is one CSV file with a header. ``column_map`` maps each field the
-validators expect (``species``, ``location``, ``date`` ...) to the header the
-uploader used; ``fixed`` gives import-wide values typed once on the upload
-form (reference system, sensitivity, pass definition ...). Every field stays
-text; validation happens in ``nightrange.operators.ingest``.
+Surveyors name and order their columns as they like, so every file is read by its own header.
+``column_map`` gives, for each field that the validators expect (``species``, ``location``,
+``date`` ...), the header or headers under which files may hold it; ``fixed`` gives import-wide
+values typed once on the upload form (reference system, sensitivity, pass definition ...).
+Every field stays text; validation happens in ``nightrange.operators.ingest``.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fields of a nightly-total upload line, in order.
@@ -30,60 +34,76 @@ PASS_FIELDS = ["species", "lat", "lon", "number_of_bats", "date", "time", "detec
                "sunset_wind_mph", "method_of_classification", "analysis_software_used", "site_name"]
 
 
-def _line_numbers(df: DataFrame) -> DataFrame:
-    """Add ``line_no`` (the header is line 1) without a single-task window.
-
-    Each file split is one partition, and its rows keep file order; rows per
-    partition (a table as small as the number of partitions) give each
-    partition's first line.
-    """
-    df = df.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_first"))
-    # One row per partition of the file: bounded by the partition count.
-    df = df.join(F.broadcast(counts), "_part")
-    within = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return df.withColumn("line_no", (F.col("_first") + within + 2).cast("int")).drop("_part", "_mid", "_first")
-
-
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option(
-        "escape", '"').csv(path)
+# What each line says of its upload, with the types of these columns.
+STAMPS = {"import_guid": "string", "line_no": "int", "uploaded_by": "long", "uploaded_at": "timestamp_ntz"}
 
 
-def read_night_files(spark: SparkSession, path: str, column_map: dict[str, str]) -> DataFrame:
-    """Survey files that state each line's import, number and uploader, in the layout of ``night_uploads``.
+def read_files(spark: SparkSession, path: str, fields: Sequence[str], column_map: Mapping[str, str | Sequence[str]] | None = None,
+               delimiter: str = ",") -> DataFrame:
+    """The lines of all delimited files under ``path``: ``file``, ``record`` (the header is 1) and ``fields`` as text.
 
-    ``path`` may be a folder of many files with the same headers; ``column_map`` gives the headers that
-    differ from the field's name. Fields without a header are NULL.
+    A field without an entry in ``column_map`` has its own name as header. Headers match
+    whatever their case and the space around them; of several columns for one field, the
+    first counts. Columns of other names are ignored and missing ones are NULL, as is an empty
+    value without quotes. Blank lines are skipped. One task reads a file as a whole, since
+    quoted text may hold line breaks.
     """
-    kinds = {"line_no": "int", "uploaded_by": "long", "uploaded_at": "timestamp_ntz"}
-    fields = ["import_guid", "line_no", *NIGHT_FIELDS, "uploaded_by", "uploaded_at"]
-    raw = _read_text(spark, path)
-    found = {f: F.col(f"`{column_map.get(f, f)}`") for f in fields if f in column_map or f in raw.columns}
-    return raw.select(*[found.get(f, F.lit(None)).cast(kinds.get(f, "string")).alias(f) for f in fields])
+    wanted = {}
+    for field in fields:
+        names = (column_map or {}).get(field, field)
+        wanted.update({name.strip().lower(): field for name in ([names] if isinstance(names, str) else names)})
+    columns = ["file", "record", *fields]
+
+    def lines(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+        csv.field_size_limit(1 << 30)
+        text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
+        records = csv.reader(text, delimiter=delimiter, quoting=csv.QUOTE_NOTNULL)
+        places = {}
+        for place, header in enumerate(next(records, [])):
+            places.setdefault(wanted.get((header or "").strip().lower()), place)
+        order = [places.get(f, 1 << 30) for f in fields]
+        for number, record in enumerate(filter(None, records), 2):
+            yield number, [record[i] if i < len(record) else None for i in order]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("file", pa.string()), ("record", pa.int32()), *((f, pa.string()) for f in fields)])
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                rows = []
+                for number, values in lines(content.as_py()):
+                    rows.append((file, number, *values))
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                        rows = []
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+    return files.mapInArrow(run, ", ".join(f"`{c}` {'int' if c == 'record' else 'string'}" for c in columns))
+
+
+def read_stamped_files(spark: SparkSession, path: str, fields: Sequence[str],
+                       column_map: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """Survey files whose lines state their import, number, uploader and time, in the layout of the raw upload tables.
+
+    A file that names no import is one of its own, called by a digest of its path, and its
+    lines are numbered as they stand.
+    """
+    raw = read_files(spark, path, [*STAMPS, *fields], column_map)
+    raw = raw.withColumns({"import_guid": F.coalesce("import_guid", F.md5("file")), "line_no": F.coalesce("line_no", "record")})
+    return raw.select("import_guid", F.trim("line_no").try_cast("int").alias("line_no"), *fields,
+                      *[F.trim(c).try_cast(STAMPS[c]).alias(c) for c in ("uploaded_by", "uploaded_at")])
 
 
 def read_upload(spark: SparkSession, path: str, fields: list[str], column_map: dict[str, str] | None = None,
                 fixed: dict[str, str] | None = None, import_guid: str | None = None, uploaded_by: int = 1,
                 uploaded_at: dt.datetime | None = None) -> DataFrame:
-    """One CSV upload as raw lines: every field text, stamped with import and uploader."""
-    column_map = column_map or {}
-    fixed = fixed or {}
-    raw = _line_numbers(_read_text(spark, path))
-    headers = set(raw.columns)
-    cols = []
-    for field in fields:
-        if field in fixed:
-            cols.append(F.lit(str(fixed[field])).alias(field))
-        elif column_map.get(field, field) in headers:
-            cols.append(F.col(f"`{column_map.get(field, field)}`").cast("string").alias(field))
-        else:
-            cols.append(F.lit(None).cast("string").alias(field))
+    """One upload as raw lines: every field text, stamped with import and uploader."""
+    given = {field: F.lit(str(value)) for field, value in (fixed or {}).items()}
     stamp = uploaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return raw.select(
-        F.lit(import_guid or str(uuid.uuid4())).alias("import_guid"), "line_no", *cols,
+    return read_files(spark, path, fields, column_map).select(
+        F.lit(import_guid or str(uuid.uuid4())).alias("import_guid"), F.col("record").alias("line_no"),
+        *[given.get(field, F.col(field)).alias(field) for field in fields],
         F.lit(int(uploaded_by)).cast("long").alias("uploaded_by"),
         F.lit(stamp).cast("timestamp_ntz").alias("uploaded_at"),
     )
