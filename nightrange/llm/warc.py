@@ -1,8 +1,10 @@
 """Writing pages as WARC archives in parallel, and reading them back.
 
 The same pages always give the same files: records are sorted by page_id and dealt into
-shards at quantiles of a sample chosen by hash, headers and digests are computed from the
-page alone, and a shard rolls to its next file at a given compressed size. A task writes
+shards of about equal size, at quantiles of a sample chosen by hash; headers and digests are
+computed from the page alone, and a shard rolls to its next file at a given compressed size.
+Which page holds a payload in full is settled on the digests, so that payloads are shuffled
+only once. A task writes
 under a temporary name, renames the finished file and reports it; the manifest that Spark
 then commits names the files that count, so lost or repeated tasks leave nothing behind
 that a reader would see.
@@ -13,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import re
 import uuid
 import zlib
@@ -20,9 +23,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrange.sources.tables import stage
+
 _HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the name space of URLs
 
@@ -84,35 +90,51 @@ class _Roll:
             self.out, self.number = None, self.number + 1
 
 
+def _cuts(rows: DataFrame, shards: int) -> list[int]:
+    """Page ids that part the rows into ``shards`` of about equal number: at most about 20 sampled ids for each."""
+    step = max(1, rows.count() // (20 * shards))
+    quantiles = F.percentile("page_id", F.array(*[F.lit(i / shards) for i in range(1, shards)]))
+    cuts = rows.filter(F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0).agg(quantiles).first()[0] if shards > 1 else None
+    return sorted({int(c) for c in cuts or []})
+
+
 def write_archives(pages: DataFrame, path: str, shards: int | None = None, file_bytes: int = 1 << 30,
-                   revisit_from: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:
+                   revisit_from: int = 0, date: str = "2024-01-01T00:00:00Z", shard_bytes: int = 32 << 20) -> None:
     """Write ``pages`` (page_id, url, html) as WARC files and a manifest under ``path``, a new folder.
 
     Of the pages with equal payloads of at least ``revisit_from`` bytes, the one with the
     largest page_id is written in full and the others revisit it. A null html is an empty
     payload. Pages without a page_id come first, revisit a page that has one, and are written
     in full otherwise. Of rows that repeat the page_id and payload to keep, one is in full.
-    No pages give no files and an empty manifest.
+    No pages give no files and an empty manifest. Without ``shards``, their number follows
+    from the payloads' total size, about ``shard_bytes`` each.
     """
-    spark = pages.sparkSession
     files, folder = _open(path)
     files.create_dir(folder, recursive=True)
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.sha1("payload"))
-    kept = (
-        rows.filter(F.octet_length("payload") >= revisit_from).groupBy("digest")
+    rows = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
+    known = stage(rows.select("page_id", "digest", F.octet_length("payload").alias("size")), "payload-digests")
+    firsts = (
+        known.filter(F.col("size") >= revisit_from).groupBy("digest")
         .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
     )
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # At most about 100 sampled ids per shard, the same ones every time.
-    step = max(1, pages.count() // (100 * shards))
-    cuts = pages.filter(F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0).agg(
-        F.percentile("page_id", F.array(*[F.lit(i / shards) for i in range(1, shards)]))).first()[0] if shards > 1 else None
-    bounds = F.array(*[F.lit(int(c)).cast("long") for c in sorted(set(cuts or []))]).cast("array<long>")
-    shard = F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("page_id"))), F.lit(0))
+    # For each page with a shared payload, a row without one that comes before its record.
+    shared = known.join(firsts, "digest").select("page_id", "digest", "first_id").distinct()
+    if shards is None:
+        shards = int(known.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
+    cuts = _cuts(known, shards)
+
+    def dealt(table: DataFrame) -> DataFrame:
+        """Add ``shard``, found by binary search among the cuts; rows without a page_id are in the first."""
+        if not cuts:
+            return table.withColumn("shard", F.lit(0))
+        splits = [-math.inf, *map(float, cuts), math.inf]
+        place = Bucketizer(splits=splits, inputCol="at", outputCol="found", handleInvalid="keep")
+        found = place.transform(table.withColumn("at", F.coalesce(F.col("page_id").cast("double"), F.lit(-math.inf))))
+        return found.withColumn("shard", F.col("found").cast("int")).drop("at", "found")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roll, last, copy = None, None, 0
+        roll, last, copy, first_id = None, None, 0, None
         done: list[tuple[str, int, int]] = []
         for batch in batches:
             for row in batch.to_pylist():
@@ -122,19 +144,23 @@ def write_archives(pages: DataFrame, path: str, shards: int | None = None, file_
                         done += roll.done
                     roll, last = _Roll(path, row["shard"], file_bytes), None
                 this = row["page_id"], row["digest"]
-                copy = copy + 1 if this == last else 0
-                last = this
-                full = row["first_id"] is None or (row["page_id"] == row["first_id"] and copy == 0)
-                roll.write(_record(row["page_id"], copy, row["url"], row["payload"], None if full else row["first_id"], date))
+                if this != last:
+                    last, copy, first_id = this, 0, row["first_id"]
+                if row["payload"] is None:
+                    continue
+                full = first_id is None or (row["page_id"] == first_id and copy == 0)
+                roll.write(_record(row["page_id"], copy, row["url"], row["payload"], None if full else first_id, date))
+                copy += 1
         if roll:
             roll.close()
             done += roll.done
         yield pa.RecordBatch.from_pylist([dict(zip(("file", "records", "bytes"), d)) for d in done],
                                          pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
+    together = dealt(rows.withColumn("first_id", F.lit(None).cast("long"))).unionByName(dealt(shared), allowMissingColumns=True)
     (
-        rows.join(kept, "digest", "left").withColumn("shard", shard).repartition(shards, "shard")
-        .sortWithinPartitions("shard", "page_id", "digest", "url")
+        together.repartitionById(len(cuts) + 1, "shard")
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
         .mapInArrow(run, "file string, records long, bytes long").write.json(f"{path}/manifest")
     )
 
