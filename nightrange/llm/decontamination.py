@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrange.llm.common import same_document, text_key
+from nightrange.llm.common import same_document, text_key, whole_rows
+from nightrange.sources.tables import stage
 
 _BASE = np.uint64(0x100000001B3)
-_SLOTS = 1 << 20
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -84,69 +84,98 @@ def tile(text: np.ndarray, item: np.ndarray, shortest: int) -> int:
     return int((~free_item).sum())
 
 
-def _compare(docs: DataFrame, items: list[tuple], seed: int, covered: float) -> DataFrame:
-    words = {i: word_hashes(text) for i, (_, text) in enumerate(items)}
-    seeds = defaultdict(set)
-    for i, w in words.items():
-        for h in run_hashes(w, min(seed, len(w))).tolist() if len(w) else []:
-            seeds[min(seed, len(w)), h].add(i)
-    tables = {}
-    for length in {n for n, _ in seeds}:
-        slots = np.zeros(_SLOTS, bool)
-        own = np.array([h for n, h in seeds if n == length], np.uint64)
-        slots[(own >> np.uint64(44)).astype(np.int64)] = True
-        tables[length] = slots
-    shared = docs.sparkSession.sparkContext.broadcast((words, dict(seeds), tables, [i for i, _ in items]))
+def _shared_runs(items: DataFrame, seed: int) -> DataFrame:
+    """Each item's distinct runs of ``seed`` words, or of all its words where it has fewer: item, words, length, hash and times."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist()):
+                words = word_hashes(text)
+                length = min(seed, len(words))
+                if length:
+                    hashes, times = np.unique(run_hashes(words, length), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(hashes), v)) for v in (item, len(words), length)] + [pa.array(hashes.view(np.int64)), pa.array(times)],
+                        ["item", "words", "length", "hash", "times"])
+
+    return items.mapInArrow(run, "item long, words long, length long, hash long, times long")
+
+
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """A bit for the first 24 bits of every hash in ``runs``: 2 MB, whatever their number."""
+    bits = F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 40) & 63 as int))")
+    words = runs.groupBy(F.shiftrightunsigned("hash", 46).alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << 18, np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _known_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """document, length and hash of the distinct runs in ``docs`` that may be among those of the benchmark."""
+    lengths = [r[0] for r in runs.select("length").distinct().collect()]  # no more than the words of a seed
+    shared = docs.sparkSession.sparkContext.broadcast({n: _bitmap(runs.filter(F.col("length") == n)) for n in lengths})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seeds, tables, ids = shared.value
         for batch in batches:
-            rows, hits = [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                own, near = word_hashes(text), set()
-                for length, slots in tables.items():
-                    hashes = run_hashes(own, length)
-                    maybe = hashes[slots[(hashes >> np.uint64(44)).astype(np.int64)]]
-                    near.update(*(seeds.get((length, h), ()) for h in set(maybe.tolist())))
-                for i in sorted(near):
-                    count = tile(own, words[i], min(seed, len(words[i])))
-                    if count >= covered * len(words[i]):
-                        rows.append(row)
-                        hits.append((ids[i], count, len(words[i])))
-            taken = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(taken), batch.column("text_key").take(taken)]
-                + [pa.array([h[k] for h in hits], pa.int64()) for k in range(3)],
-                ["doc_id", "text_key", "item_id", "matched_words", "item_words"])
+            for document, text in zip(batch.column("document").to_pylist(), batch.column("text").to_pylist()):
+                words = word_hashes(text)
+                for length, bitmap in shared.value.items():
+                    hashes = run_hashes(words, length)
+                    bit = hashes >> np.uint64(40)
+                    found = np.unique(hashes[(bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)])
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), v)) for v in (document, length)] + [pa.array(found.view(np.int64))],
+                                                         ["document", "length", "hash"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_key(), "text").mapInArrow(
-        run, f"doc_id {id_type}, text_key long, item_id long, matched_words long, item_words long")
+    return docs.select("document", "text").mapInArrow(run, "document long, length long, hash long")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, covered: float = 0.8,
-               block_bytes: int = 32_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, covered: float = 0.8) -> DataFrame:
     """Benchmark texts that documents contain: doc_id, text_key, item_id, matched_words, item_words and coverage.
 
     One row per document and benchmark item whose words are covered to at least ``covered``
-    by tiles of ``seed`` or more words (an item with fewer words must occur whole). The
-    benchmark goes to the executors in blocks of about ``block_bytes`` of text, one pass over
-    the documents each. Null and empty texts, and items without words, match nothing;
-    repeated rows of ``docs`` repeat their matches; an empty table on either side gives none.
+    by tiles of ``seed`` or more words (an item with fewer words must occur whole). Candidates
+    come from a join on hashes of shared runs, and only their texts are brought together.
+    Null and empty texts, and items without words, match nothing; rows of ``docs`` that repeat
+    an id and its text have their matches once; an empty table on either side gives none.
     """
-    items = benchmark.select("item_id", "text").filter(F.octet_length("text") > 0).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lots = size // block_bytes + 1
-    found = None
-    for lot in range(lots):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot).orderBy("item_id", "text")
-        part = _compare(docs, [tuple(r) for r in block.collect()], seed, covered)
-        found = part if found is None else found.unionByName(part)
-    return found.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
+    items = benchmark.select("item_id", F.col("text").alias("passage")).filter(F.octet_length("passage") > 0).distinct()
+    items = stage(items.withColumn("item", F.xxhash64("item_id", "passage")), "benchmark-items")
+    runs = stage(_shared_runs(items.select("item", "passage"), seed), "benchmark-runs")
+    documents = docs.select("doc_id", text_key(), "text").withColumn("document", F.xxhash64("doc_id", "text_key"))
+    # Tiles of a seed's length, the shortest, have the fewest runs for the words they cover.
+    enough = F.sum("times") * F.first("length") >= covered * F.first("words")
+    pairs = _known_runs(documents, runs).distinct().join(runs, ["length", "hash"]).groupBy("document", "item").agg(
+        enough.alias("enough")).filter("enough").drop("enough")
+    met = stage(pairs, "leak-candidates").join(items, "item")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, counts, sizes, last = [], [], [], (None, None)
+            for row, (text, passage) in enumerate(zip(batch.column("text").to_pylist(), batch.column("passage").to_pylist())):
+                if text != last[0]:
+                    last = text, word_hashes(text)
+                item = word_hashes(passage)
+                count = tile(last[1], item, min(seed, len(item)))
+                if count >= covered * len(item):
+                    rows.append(row)
+                    counts.append(count)
+                    sizes.append(len(item))
+            taken = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c).take(taken) for c in ("doc_id", "text_key", "item_id")] + [pa.array(x, pa.int64()) for x in (counts, sizes)],
+                ["doc_id", "text_key", "item_id", "matched_words", "item_words"])
+
+    types = {c: t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))}
+    together = documents.join(met, "document").select("doc_id", "text_key", "text", "item_id", "passage")
+    found = together.mapInArrow(
+        run, f"doc_id {types['doc_id']}, text_key long, item_id {types['item_id']}, matched_words long, item_words long")
+    return found.distinct().withColumn("coverage", F.col("matched_words") / F.col("item_words"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark text, columns unchanged."""
+    """``docs`` without the documents that contain a benchmark text, columns unchanged.
+
+    Documents without words stay, repeated rows go or stay together, and without a benchmark all stay.
+    """
     leaks = find_leaks(docs, benchmark, **settings).select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", text_key())
-    return keyed.alias("d").join(leaks.alias("l"), same_document("d", "l"), "left_anti").select(*docs.columns)
+    return whole_rows(docs).alias("d").join(leaks.alias("l"), same_document("d", "l"), "left_anti").select("row.*")

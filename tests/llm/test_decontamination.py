@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from rows import documents, odd_rows, stored
 
@@ -21,7 +23,45 @@ def test_whole_cut_up_and_partial_passages(spark):
     ]
     found = leaks(spark, docs, [(1, ITEM), (2, "ten words"), (3, None), (4, ""), (5, "...")])
     assert found == {(1, 1): 1.0, (2, 1): 1.0, (4, 1): 1.0, (8, 2): 1.0}
-    assert leaks(spark, docs, [(1, ITEM), (2, "ten words")], block_bytes=40) == found
+
+
+def plain_tiling(text, item, shortest):
+    """Words of ``item`` in tiles, by comparing all places again for each tile."""
+    free_text, free_item = [True] * len(text), [True] * len(item)
+    while True:
+        best = (0, 0, 0)
+        for p in range(len(item)):
+            for s in range(len(text)):
+                n = 0
+                while p + n < len(item) and s + n < len(text) and item[p + n] == text[s + n] and free_item[p + n] and free_text[s + n]:
+                    n += 1
+                best = max(best, (n, -s, -p))
+        if best[0] < shortest:
+            return free_item.count(False)
+        n, s, p = best[0], -best[1], -best[2]
+        free_item[p:p + n], free_text[s:s + n] = [False] * n, [False] * n
+
+
+def test_leaks_equal_plain_tiling(spark):
+    """Texts put together from stretches of the items, with words changed here and there."""
+    random.seed(8)
+    items = [(i, " ".join(f"{i}-{random.randrange(60)}" for _ in range(30))) for i in range(12)] + [(50, "1-1 1-2"), (51, "1-3")]
+    docs = []
+    for d in range(150):
+        words = []
+        for _ in range(random.randrange(1, 7)):
+            source = random.choice(items[:12])[1].split()
+            start = random.randrange(25)
+            words += source[start:start + random.randrange(3, 31)]
+        docs.append((d, " ".join(w if random.random() > 0.02 else "changed" for w in words)))
+    expected = {}
+    for d, text in docs:
+        for i, item in items:
+            t, w = text.split(), item.split()
+            count = plain_tiling(t, w, min(5, len(w))) if set(t) & set(w) else 0
+            if count >= 0.5 * len(w):
+                expected[d, i] = count / len(w)
+    assert expected and leaks(spark, docs, items, covered=0.5) == expected
 
 
 def test_tiles_do_not_overlap():
