@@ -48,3 +48,11 @@ def test_search_stops_early():
     vectors = np.concatenate([rng.integers(0, 3, (5000, 4)), rng.integers(90, 100, (50, 4))]).astype(float)
     places, scores = top_k.threshold_search(np.ones((1, 4)), vectors, 10)[0]
     assert len(places) < 1000 and sorted(scores)[-10:] == sorted(vectors.sum(axis=1))[-10:]
+
+
+def test_known_scores_skip_blocks():
+    """A block that cannot reach a query's known score is left without scoring any vector."""
+    rng = np.random.default_rng(3)
+    vectors, queries = rng.integers(0, 9, (500, 4)).astype(float), np.array([[1.0, 1, 1, 1], [2, 2, 2, 2]])
+    (places, _), (others, scores) = top_k.threshold_search(queries, vectors, 5, least=np.array([40.0, 20.0]))
+    assert len(places) == 0 and sorted(scores)[-5:] == sorted((vectors @ queries[1]))[-5:] and len(others) <= 500
