@@ -65,7 +65,7 @@ class _Block:
 
     def __init__(self, texts: list[bytes], languages: list[str], bits: int):
         known = worker_store("word-hashes").setdefault("all", _Hashes())
-        if len(known) > 1_000_000:
+        if len(known) > 500_000:
             known.clear()
         lists = []
         for text in texts:
@@ -115,7 +115,7 @@ def _bitmap(found: DataFrame, bits: int = 27) -> np.ndarray:
     return bitmap
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], bits: int, size: int = 8 << 20) -> Iterator[tuple[_Block, np.ndarray, list[str]]]:
+def _blocks(batches: Iterator[pa.RecordBatch], bits: int, size: int = 4 << 20) -> Iterator[tuple[_Block, np.ndarray, list[str]]]:
     """Blocks of about ``size`` bytes of text, with the documents' keys and languages."""
     texts, keys, languages, held = [], [], [], 0
     for batch in batches:
