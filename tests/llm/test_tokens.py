@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from nightrange.llm import jobs, token_counts, token_store
 from nightrange.llm.encoding import PieceEncoder
+from nightrange.sources.tables import stage
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_edited_trees_count_like_new_texts(tokenizer):
         assert tree.sums[1].tolist() == [len(text), len(plain(tokenizer, text))]
         edits = [(a := random.randrange(50), a + random.choice((0, 0, 1, 5, 30)), "".join(random.choices(parts, k=random.randrange(4))))
                  for _ in range(random.randrange(4))]
-        new, _ = token_counts.apply_edits(text, tree, edits, encoder)
+        new, _ = token_counts.apply_edits(text, tree, edits, encoder, size=6)
         assert new == edited(text, edits)
         assert tree.sums[1].tolist() == [len(new), len(plain(tokenizer, new))]
 
@@ -88,7 +89,30 @@ def test_recount_documents(spark, tokenizer):
     edits = [(6, 10, 40, "new words"), (6, 0, 0, "Start "), (4, 1, 99, None), (2, 0, 5, "filled in"), (77, 0, 1, "no such document"), (1, None, 2, "x")]
     table = spark.createDataFrame(edits, "doc_id long, start int, end int, replacement string")
     by_id = {i: [(a, b, n or "") for d, a, b, n in edits if d == i and a is not None] for i in (1, 2, 4, 6)}
-    got = token_counts.recount_tokens(documents(spark, rows), table, jobs.tokenizer_file(), size=50).collect()
+    docs, path = documents(spark, rows), jobs.tokenizer_file()
+    got = token_counts.recount_tokens(docs, table, token_counts.count_tokens(docs, path, 50), path, 50).collect()
     assert sorted((r["doc_id"] or 0, r["tokens_before"], r["n_tokens"]) for r in got) == sorted(
         (d or 0, len(plain(tokenizer, t)), len(plain(tokenizer, edited(t, by_id.get(d, []))))) for d, t in rows)
-    assert token_counts.recount_tokens(documents(spark, rows).limit(0), table, jobs.tokenizer_file()).count() == 0
+    assert token_counts.recount_tokens(docs.limit(0), table, token_counts.count_tokens(docs, path), path).count() == 0
+
+
+def test_trees_serve_the_next_edits(spark, tokenizer):
+    """Made-up edits in two steps: the trees of the first are all that the second knows."""
+    path, text = jobs.tokenizer_file(), " ".join(f"word{i}, and so on" for i in range(500))
+    docs = documents(spark, [(1, text), (2, text), (3, None)])
+    first = spark.createDataFrame([(1, 50, 60, "x " * 400), (1, 70, 71, ""), (3, 0, 0, "new text")], "doc_id long, start int, end int, replacement string")
+    once = stage(token_counts.recount_tokens(docs, first, token_counts.count_tokens(docs, path), path), "once")
+    second = spark.createDataFrame([(1, 300, 310, "y"), (2, 5, 6, "z")], "doc_id long, start int, end int, replacement string")
+    rows = {r["doc_id"]: r for r in token_counts.recount_tokens(once, second, once, path).collect()}
+    assert len(rows) == 3 and rows[3]["text"] == "new text"
+    for r in rows.values():
+        assert r["n_tokens"] == len(plain(tokenizer, r["text"])) and r["n_chars"] == len(r["text"]) and r["encoded_chars"] < 500
+
+
+def test_edits_encode_little_of_stored_texts(spark, medium_dir):
+    docs, path = spark.read.parquet(f"{medium_dir}/documents.parquet"), jobs.tokenizer_file()
+    edits = docs.selectExpr("doc_id", "explode(array(0.2, 0.5, 0.8)) as place", "char_length(text) as size").selectExpr(
+        "doc_id", "cast(place * size as int) as start", "cast(place * size as int) + 9 as end", "'other words' as replacement")
+    counts = token_counts.recount_tokens(docs, edits, token_counts.count_tokens(docs, path), path)
+    total = counts.selectExpr("sum(encoded_chars) as again", "sum(n_chars) as all").first()
+    assert 0 < total["again"] < total["all"] / 3
