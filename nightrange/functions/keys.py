@@ -70,9 +70,5 @@ def family_columns(prefix: str = "") -> list[Column]:
     return out
 
 
-def family_struct() -> Column:
-    return F.struct(*family_columns())
-
-
 def family_matchable() -> Column:
     return F.col("easting").isNotNull() & F.col("northing").isNotNull() & F.col("import_guid").isNotNull()

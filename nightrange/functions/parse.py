@@ -84,10 +84,6 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def parse_decimal(text: Column, dtype: str = "decimal(4,2)") -> Column:
-    return text.try_cast(dtype)
-
-
 def night_of(date_start: Column, pass_time: Column) -> Column:
     """The night a pass belongs to: the date of (date + time - 12 hours).
 

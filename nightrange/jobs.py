@@ -13,18 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrange.functions.geo import latlon_text, mercator_columns, valid_latlon
 from nightrange.operators import cohort as C
 from nightrange.operators import filters as FL
 from nightrange.operators import ingest as I
 from nightrange.operators import integrity, labels, listings, publish, ranking, rollup, spatial, taxonomy
 from nightrange.operators.labels import decode_labels as _decode_labels
-from nightrange.plans import context
+from nightrange.plans import context, trends
 from nightrange.plans import passes as PP
 from nightrange.plans import scoring as S
 from nightrange.plans import uploads as U
 from nightrange.plans.store import PreparedStore
-from nightrange.schema import COND, IMPORT_KEY, META, ROLLUP_KEY, SAMPLE_KEY, SIZE_KEY
+from nightrange.schema import IMPORT_KEY, ROLLUP_KEY, SAMPLE_KEY, SIZE_KEY
 from nightrange.session import fresh_path
 from nightrange.sources.tables import Tables, append_new, export_report, read_report, save_table, stage
 
@@ -71,6 +70,18 @@ def list_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.list_imports(t.nights, t.users, t.people)
 
 
+def list_square_imports(spark: SparkSession, data_dir: str, square_id: int | None = None) -> DataFrame:
+    """Night imports with records in each 10 km map square, or in one of them."""
+    t = _t(spark, data_dir)
+    located, _ = spatial.assign_map_squares(t.nights.select(
+        "entered_sref", "entered_sref_system", "geom", "import_guid", "external_key", "autogenerated", "created_on",
+        "location_name", "created_by_id"), t.map_squares)
+    placed = stage(located.select(F.col("_sq_x").alias("x"), F.col("_sq_y").alias("y"), F.col("map_sq_10km_id").alias("square_id"),
+                                  "import_guid", "external_key", "autogenerated", "created_on", "location_name", "created_by_id"), "placed_nights")
+    wanted = F.col("x").isNotNull() if square_id is None else F.col("square_id") == square_id
+    return listings.list_imports(placed.filter(wanted), t.users, t.people, within=["x", "y", "square_id"])
+
+
 def list_pass_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass imports per uploader."""
     t = _t(spark, data_dir)
@@ -224,14 +235,13 @@ def sum_taxon_passes(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_parent_nights(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Zero-count parent and grandparent rows for uploaded nights.
 
-    The new rows are appended to ``table`` in the layout of the stored nights; without it
-    they go to a new one, to be read beside the stored nights.
+    Those that are not stored yet are appended to ``table`` in the layout of the stored nights;
+    without it they go to a new one, to be read beside the stored nights.
     """
     t = _t(spark, data_dir)
-    new = taxonomy.generate_parent_nights(t.nights, t.taxa)
-    rows = stage(taxonomy.complete_generated(new, t.nights), "generated_nights")
-    append_new(rows, table or fresh_path(spark, "generated_nights"))
-    return rows.select(*new.columns)
+    rows = stage(taxonomy.generate_parent_nights(t.nights, t.taxa), "generated_nights")
+    append_new(taxonomy.complete_generated(rows, t.nights), table or fresh_path(spark, "generated_nights"))
+    return rows
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,6 +486,18 @@ def score_nights_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.score_nights_in_context(t.nights, t.taxa)
 
 
+def map_reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where comparisons rest on too few records: reference range sizes by square, taxon and month."""
+    t = _t(spark, data_dir)
+    return context.map_reference_coverage(t.nights, t.taxa)
+
+
+def estimate_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each taxon's activity changed since its first year, among like nights."""
+    t = _t(spark, data_dir)
+    return trends.estimate_year_trends(t.nights, t.taxa)
+
+
 def score_night_ids(spark: SparkSession, data_dir: str, every: int = 100, centre=CENTRE, radius_km: float | None = None,
                     date: dt.date | None = None, temperature=None, wind=None) -> DataFrame:
     """Chosen nights (ids that are multiples of ``every``) ranked among all nights.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightrange.functions.geo import grid_ref_1m
 from nightrange.functions.keys import blank_text
-from nightrange.schema import COND, IMPORT_KEY, LIST_KEY, SAMPLE_KEY, SIZE_KEY
+from nightrange.schema import IMPORT_KEY, LIST_KEY, SIZE_KEY
 
 
 def first_import_guid(nights: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from nightrange.functions.parse import (
     clean,
     int_or_null,
-    is_int_text,
     parse_boolean,
     parse_date,
     parse_time,
@@ -238,6 +237,3 @@ def condition_terms(raw: DataFrame, terms: DataFrame) -> DataFrame:
     look = broadcast_if_small(term_lookup(terms))
     out = words.join(look, (words.vocabulary == look.vocabulary) & (F.lower(F.trim(words.text)) == look.word), "left")
     return out.select(words.vocabulary, words.text, look.term_id)
-
-
-__all__ = ["is_int_text"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,19 @@ def _joined_names(col):
     return F.when(F.size(names) > 0, F.array_join(names, "; "))
 
 
-def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame, user: int | None = None) -> DataFrame:
-    """Night imports per uploader: first upload, location names, records (optionally one uploader's)."""
+def list_imports(nights: DataFrame, users: DataFrame, people: DataFrame, user: int | None = None,
+                 within: Sequence[str] = ()) -> DataFrame:
+    """Night imports per uploader: first upload, location names, records (optionally one uploader's).
+
+    With columns ``within``, such as a map square, an import has a row for each of their values.
+    """
     if user is not None:
         nights = nights.filter(F.col("created_by_id") == user)
     rows = nights.filter(
         F.col("import_guid").isNotNull() & F.col("external_key").isNotNull() & ~F.col("autogenerated")
-    ).select("import_guid", "created_on", "location_name", "created_by_id")
+    ).select(*within, "import_guid", "created_on", "location_name", "created_by_id")
     rows = with_uploader(rows, users, people).withColumn("imported_by", uploader_name())
-    return rows.groupBy("import_guid", "imported_by").agg(
+    return rows.groupBy(*within, "import_guid", "imported_by").agg(
         F.min("created_on").alias("date_time"),
         _joined_names(F.col("location_name")).alias("location_names"),
         F.count(F.lit(1)).alias("records"),

@@ -91,18 +91,25 @@ def publish_samples(publishable: DataFrame) -> DataFrame:
     )
 
 
+def with_term_words(nights: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the word of each condition (``_w_*``), and ``_unknown``: whether one has an id without a term."""
+    words = broadcast_if_small(terms.select(F.col("id").alias("_tid"), F.col("term").alias("_tword")))
+    unknown = F.lit(False)
+    for col in TERM_COLUMNS:
+        side = words.select(F.col("_tid").alias(f"_i_{col}"), F.col("_tword").alias(f"_w_{col}"))
+        nights = nights.join(side, F.col(col) == F.col(f"_i_{col}"), "left").drop(f"_i_{col}")
+        unknown = unknown | (F.col(col).isNotNull() & F.col(f"_w_{col}").isNull())
+    return nights.withColumn("_unknown", unknown)
+
+
 def publish_occurrences(publishable: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(occurrences, write-back): one public occurrence per night, attributes as text.
 
-    Term ids are translated to their words; counts and other values are not.
-    The write-back gives each published night its new ``occurrence_id``.
+    Term ids are translated to their words; counts and other values are not. A night with an
+    id that has no term stays unpublished. The write-back gives each published night its new
+    ``occurrence_id``.
     """
-    rows = _keyed(blurred(publishable))
-    words = broadcast_if_small(terms.select(F.col("id").alias("_tid"), F.col("term").alias("_tword")))
-    out = rows
-    for col in TERM_COLUMNS:
-        side = words.select(F.col("_tid").alias(f"_i_{col}"), F.col("_tword").alias(f"_w_{col}"))
-        out = out.join(side, out[col] == side[f"_i_{col}"], "left").drop(f"_i_{col}")
+    out = with_term_words(_keyed(blurred(publishable)), terms).filter("not _unknown")
     attrs = F.map_from_entries(F.array_compact(F.array(
         *[F.when(F.col(f"_w_{c}").isNotNull(), F.struct(F.lit(c[:-3]).alias("k"), F.col(f"_w_{c}").alias("v")))
           for c in TERM_COLUMNS],
@@ -135,11 +142,13 @@ def publish_nights(nights: DataFrame, terms: DataFrame, limit: int | None = None
     """The publication: shared samples, occurrences, the nights with ids written back, and rejects.
 
     Every publishable night is taken, or the ``limit`` ones with the lowest ids. Nights that
-    cannot be placed are returned as ``rejects`` with a reason and take no part in the limit.
+    cannot be placed or translated are returned as ``rejects`` with a reason and take no part
+    in the limit.
     """
-    waiting = select_publishable(nights)
-    rejects = waiting.filter(~has_public_place()).select("id", F.lit("no coordinates to blur").alias("reason"))
-    batch = waiting.filter(has_public_place())
+    reason = F.when(~has_public_place(), "no coordinates to blur").when(F.col("_unknown"), "a condition without a term")
+    waiting = with_term_words(select_publishable(nights), terms).withColumn("reason", reason)
+    rejects = waiting.filter("reason is not null").select("id", "reason")
+    batch = waiting.filter("reason is null").select(*nights.columns)
     if limit is not None:
         batch = batch.orderBy("id").limit(limit)
     samples = publish_samples(batch)

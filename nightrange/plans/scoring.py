@@ -20,12 +20,13 @@ from nightrange.operators.filters import (
     season_span,
     within_radius,
 )
-from nightrange.operators.labels import decode_labels, with_species, with_term_labels, yes_no
-from nightrange.operators.ranking import rank_against, value_histogram_ranks, with_percent_rank
+from nightrange.operators.labels import with_species, with_term_labels, yes_no
+from nightrange.operators.ranges import circular_days, range_counts
+from nightrange.operators.ranking import rank_against, with_percent_rank
 from nightrange.operators.spatial import add_national_grid
 from nightrange.operators.common import broadcast_if_small, null_safe_join
 from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
-from nightrange.schema import COND, IMPORT_KEY, META, SAMPLE_KEY
+from nightrange.schema import IMPORT_KEY, META, SAMPLE_KEY
 from nightrange.functions.bands import rank_band, rank_percentile
 from nightrange.sources.tables import stage
 
@@ -271,20 +272,6 @@ def rank_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFr
                          half_even_percent(F.col("lower"), F.col("n")).alias("percentile"))
 
 
-# Day-of-year buckets used to pair probes with nights of nearby seasons.
-SEASON_BUCKET_DAYS = 30
-
-
-def _season_buckets(day):
-    """Buckets covering the circular +-30 day window of ``day`` (1-based day of year)."""
-    b = lambda d: F.floor((d - 1) / SEASON_BUCKET_DAYS).cast("int")
-    mid = F.sequence(b(F.greatest(day - 30, F.lit(1))), b(F.least(day + 30, F.lit(366))))
-    early = F.when(day < 30, F.sequence(b(day + 335), b(F.lit(366))))
-    late = F.when(day > 335, F.sequence(b(F.lit(1)), b(day - 335)))
-    return F.array_distinct(F.concat(mid, F.coalesce(early, F.array().cast("array<int>")),
-                                     F.coalesce(late, F.array().cast("array<int>"))))
-
-
 def assess_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
     """Cohort size, percentile, band, ordinal and status for each hypothetical count."""
     return _assessed(probes, nights, taxa).select("probe_id", "cohort_size", "percentile", "band", "ordinal", "status")
@@ -321,74 +308,35 @@ def describe_probes(probes: DataFrame, nights: DataFrame, taxa: DataFrame, terms
 def _assessed(probes: DataFrame, nights: DataFrame, taxa: DataFrame) -> DataFrame:
     """The probes with cohort_size, percentile, band, ordinal and status.
 
-    Each probe has its own filters. To avoid pairing every probe with every
-    night of its taxon, nights are pre-aggregated and keyed by a coarse grid
-    cell (as wide as the largest radius) and a 30-day season bucket; probes are
-    expanded to the neighbouring cells and the buckets their window touches.
-    Probes without a radius or season filter use a wildcard key. The exact
-    filters run on the candidate pairs only.
+    Each probe has its own filters over the nights of its taxon and pass definition.
     """
-    cohort = with_taxon_key(sum_taxon_passes(nights, taxa), taxa)
-    groups = cohort.groupBy("taxon_key", "pass_definition_id", "easting", "northing", "day_of_year",
-                            "temperature_c", "wind_speed_mph", "detector_make_id", "passes_summed").agg(
-        F.count(F.lit(1)).alias("_n"))
-    max_radius = probes.agg(F.max("radius_km")).first()[0]
-    cell = float(max(int(max_radius or 1), 1) * 1000)
-    day = F.dayofyear("date_start")
+    def key(taxon: str) -> Column:
+        return F.concat("pass_definition_id", F.lit(" "), taxon).alias("key")
+
+    def hundredths(value: Column) -> Column:
+        return (value * 100).cast("long")
+
+    cohort = with_taxon_key(sum_taxon_passes(nights, taxa), taxa).select(
+        key("taxon_key"), F.col("easting").alias("x"), F.col("northing").alias("y"), F.col("day_of_year").alias("day"),
+        hundredths(F.col("temperature_c")).alias("temperature"), F.col("wind_speed_mph").alias("wind"),
+        F.col("detector_make_id").alias("make"), F.col("passes_summed").alias("value"))
     invalid = (F.col("use_temperature") & F.col("temperature_c").isNull()) | (
         F.col("use_wind") & F.col("wind_speed_mph").isNull())
-    asks = probes.withColumn("_invalid", F.coalesce(invalid, F.lit(False))).withColumn("_day", day)
-    valid = asks.filter(~F.col("_invalid"))
-    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    valid = valid.withColumn(
-        "_cells",
-        F.when(F.col("radius_km").isNotNull(),
-               F.transform(near, lambda o: F.struct(
-                   (F.floor(F.col("easting") / cell) + o["dx"]).cast("long").alias("cx"),
-                   (F.floor(F.col("northing") / cell) + o["dy"]).cast("long").alias("cy"))))
-        .otherwise(F.array(F.struct(F.lit(-1 << 40).cast("long").alias("cx"), F.lit(-1 << 40).cast("long").alias("cy")))),
-    ).withColumn(
-        "_buckets", F.when(F.col("use_season"), _season_buckets(F.col("_day"))).otherwise(F.array(F.lit(-1)))
-    )
-    valid = valid.select(
-        "*", F.explode("_cells").alias("_c")).select("*", F.explode("_buckets").alias("_sb")).select(
-        F.col("probe_id").alias("_pid"), F.col("external_key").alias("_pkey"),
-        F.col("pass_definition_id").alias("_ppd"), F.col("easting").alias("_pe"), F.col("northing").alias("_pn"),
-        F.col("temperature_c").alias("_pt"), F.col("wind_speed_mph").alias("_pw"),
-        F.col("detector_make_id").alias("_pm"), F.col("passes").alias("_pp"), F.col("radius_km").alias("_pr"),
-        F.col("use_season").alias("_ps"), F.col("use_temperature").alias("_put"), F.col("use_wind").alias("_puw"),
-        "_day", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"), "_sb",
-    )
-    any_cell = F.lit(-1 << 40).cast("long")
-    real_cx = F.floor(F.col("easting") / cell).cast("long")
-    real_cy = F.floor(F.col("northing") / cell).cast("long")
-    real_b = F.floor((F.col("day_of_year") - 1) / SEASON_BUCKET_DAYS).cast("int")
-    keyed = groups.select(
-        "*",
-        F.explode(F.array(
-            F.struct(real_cx.alias("cx"), real_cy.alias("cy"), real_b.alias("sb")),
-            F.struct(real_cx.alias("cx"), real_cy.alias("cy"), F.lit(-1).alias("sb")),
-            F.struct(any_cell.alias("cx"), any_cell.alias("cy"), real_b.alias("sb")),
-            F.struct(any_cell.alias("cx"), any_cell.alias("cy"), F.lit(-1).alias("sb")),
-        )).alias("_k"),
-    ).select("*", F.col("_k.cx").alias("_kcx"), F.col("_k.cy").alias("_kcy"), F.col("_k.sb").alias("_ksb"))
-    pairs = valid.join(
-        keyed,
-        (keyed.taxon_key == valid._pkey) & (keyed.pass_definition_id == valid._ppd)
-        & (keyed._kcx == valid._cx) & (keyed._kcy == valid._cy) & (keyed._ksb == valid._sb),
-    )
-    radius_ok = F.col("_pr").isNull() | within_radius(F.col("_pe"), F.col("_pn"), F.col("_pr"))
-    season_ok = ~F.col("_ps") | season_circular(F.col("_day"))
-    temp_ok = ~F.col("_put") | F.coalesce(F.col("temperature_c").between(F.col("_pt") - 2, F.col("_pt") + 2), F.lit(False))
-    wind_ok = ~F.col("_puw") | F.coalesce(F.col("wind_speed_mph").between(F.col("_pw") - 2, F.col("_pw") + 2), F.lit(False))
-    make_ok = F.col("_pm").isNull() | F.coalesce(F.col("detector_make_id") == F.col("_pm"), F.lit(False))
-    counts = pairs.filter(radius_ok & season_ok & temp_ok & wind_ok & make_ok).groupBy("_pid").agg(
-        F.sum("_n").alias("_size"),
-        F.sum(F.when(F.col("passes_summed") < F.col("_pp"), F.col("_n")).otherwise(0)).alias("_lower"),
-    )
+    asks = probes.withColumn("_invalid", F.coalesce(invalid, F.lit(False)))
+    first, last = circular_days(F.dayofyear("date_start"))
+    nowhere = F.col("radius_km").isNotNull() & (F.col("easting").isNull() | F.col("northing").isNull())
+    targets = asks.filter(~F.col("_invalid") & ~nowhere).select(
+        F.col("probe_id").alias("id"), key("external_key"), F.col("easting").alias("x"), F.col("northing").alias("y"),
+        (F.col("radius_km") * 1000).alias("radius"), F.when(F.col("use_season"), first).alias("day_from"),
+        F.when(F.col("use_season"), last).alias("day_to"),
+        *[F.when(F.col("use_temperature"), hundredths(F.col("temperature_c") + step)).alias(f"temperature_{end}") for end, step in (("from", -2), ("to", 2))],
+        *[F.when(F.col("use_wind"), F.col("wind_speed_mph") + step).alias(f"wind_{end}") for end, step in (("from", -2), ("to", 2))],
+        F.col("detector_make_id").alias("make"), F.col("passes").alias("value"))
+    largest = probes.agg(F.max("radius_km")).first()[0] or 1
+    counts = range_counts(cohort, targets, 1000 * largest).withColumnRenamed("id", "_pid")
     out = asks.join(counts, asks.probe_id == counts._pid, "left")
-    size = F.when(~F.col("_invalid"), F.coalesce(F.col("_size"), F.lit(0)).cast("long"))
-    pct = half_even_percent(F.coalesce(F.col("_lower"), F.lit(0)), size)
+    size = F.when(~F.col("_invalid"), F.coalesce(F.col("size"), F.lit(0)).cast("long"))
+    pct = half_even_percent(F.coalesce(F.col("lower"), F.lit(0)), size)
     status = (F.when(F.col("_invalid"), "invalid").when(size == 0, "empty")
               .when(size < SMALL_COHORT, "small").otherwise("ok"))
     return out.select(
@@ -416,51 +364,42 @@ def reference_counts_by_taxon(nights: DataFrame, keys: DataFrame, x: float, y: f
     return rows.groupBy("external_key").agg(F.count(F.lit(1)).alias("filtercount"))
 
 
-__all__ = ["RangeFilters", "COND", "decode_labels", "rank_band", "rank_percentile", "value_histogram_ranks",
-           "null_safe_join", "season_circular"]
-
-
 def score_all_imports(nights: DataFrame, taxa: DataFrame, radius_km: float = 100, season_days: int = 30
                       ) -> DataFrame:
     """Every import's nights scored against that import's own range, in one run.
 
     Imports that mix pass definitions are refused; ``import_activity_report`` names them.
 
-    Ranges differ per import, so a range join is needed. Deduplicated nights
-    are first compressed to a histogram per (position, day, pass definition,
-    value); imports are keyed to the 3 x 3 grid cells (as wide as the radius)
-    around their mean position, so each import meets only nearby nights. Each
-    import's histogram of in-range values then gives its targets' ranks, and
-    no night x night pairs are formed.
+    Each import's distinct values are counted in the range of that import.
     """
     summed = sum_taxon_passes(nights, taxa)
-    # Read twice (the ranges' histogram and the targets): staged once in the shared folder.
+    # Read twice (the ranges and the targets): staged once in the shared folder.
     deduped = stage(summed.groupBy(*IMPORT_KEY, "day_of_year").agg(F.max("passes_summed").alias("passes_summed")),
                     "deduped_nights")
     profiles = C.profile_imports(nights).filter(F.col("x_avg").isNotNull() & (F.size("pass_definition_ids") == 1))
-    cell = float(radius_km) * 1000.0
-    hist = deduped.filter(F.col("easting").isNotNull() & F.col("northing").isNotNull()).groupBy(
-        "easting", "northing", "day_of_year", "pass_definition_id", "passes_summed").agg(
-        F.count(F.lit(1)).alias("_n")).withColumn("_cx", F.floor(F.col("easting") / cell).cast("long")).withColumn(
-        "_cy", F.floor(F.col("northing") / cell).cast("long"))
-    near = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    keys = profiles.select(
-        F.col("import_guid").alias("_g"), "x_avg", "y_avg", "doy_from", "doy_to",
-        F.explode("pass_definition_ids").alias("_pd"), F.explode(near).alias("_o"),
-    ).withColumn("_kx", (F.floor(F.col("x_avg") / cell) + F.col("_o.dx")).cast("long")).withColumn(
-        "_ky", (F.floor(F.col("y_avg") / cell) + F.col("_o.dy")).cast("long"))
-    pairs = keys.join(hist, (hist._cx == keys._kx) & (hist._cy == keys._ky) & (hist.pass_definition_id == keys._pd))
+    own = profiles.select(F.col("import_guid").alias("_g"), "x_avg", "y_avg", "doy_from", "doy_to", "pass_definition_ids")
     in_range = within_radius(F.col("x_avg"), F.col("y_avg"), radius_km) & F.col("day_of_year").between(
         F.col("doy_from") - season_days, F.col("doy_to") + season_days)
-    ranks = value_histogram_ranks(pairs.filter(in_range), "passes_summed", by=["_g"], weight="_n")
-    targets = deduped.join(profiles.select(F.col("import_guid").alias("_g"), "x_avg", "y_avg", "doy_from",
-                                           "doy_to", "pass_definition_ids"),
-                           F.col("import_guid") == F.col("_g"))
-    targets = targets.filter(in_range & F.array_contains("pass_definition_ids", F.col("pass_definition_id")))
-    out = targets.join(ranks, ["_g", "passes_summed"])
+    scored = deduped.join(own, F.col("import_guid") == F.col("_g")).filter(
+        in_range & F.array_contains("pass_definition_ids", F.col("pass_definition_id")))
+
+    def millimetres(column: str) -> Column:
+        return F.round(F.col(column) * 1000).cast("long")  # an import's mean position lies between whole metres
+
+    none = [F.lit(None).cast("long").alias(c) for c in ("temperature_from", "temperature_to", "wind_from", "wind_to", "make")]
+    targets = scored.select("_g", "passes_summed", "x_avg", "y_avg", "doy_from", "doy_to", "pass_definition_id").distinct().select(
+        F.struct("_g", "passes_summed").alias("id"), F.col("pass_definition_id").alias("key"), millimetres("x_avg").alias("x"),
+        millimetres("y_avg").alias("y"), F.lit(int(radius_km * 1_000_000)).alias("radius"), (F.col("doy_from") - season_days).alias("day_from"),
+        (F.col("doy_to") + season_days).alias("day_to"), *none, F.col("passes_summed").alias("value"))
+    cohort = deduped.select(
+        F.col("pass_definition_id").alias("key"), millimetres("easting").alias("x"), millimetres("northing").alias("y"),
+        F.col("day_of_year").alias("day"), *[F.lit(None).cast("long").alias(c) for c in ("temperature", "wind", "make")],
+        F.col("passes_summed").alias("value"))
+    ranks = range_counts(cohort, targets, radius_km * 1_000_000).select("id.*", "size", "lower")
+    out = null_safe_join(scored, ranks, ["_g", "passes_summed"])
     return out.select(
-        *IMPORT_KEY, "passes_summed", rank_percentile(F.col("_lower"), F.col("_total")).alias("percentile"),
-        rank_band(F.col("_lower"), F.col("_total")).alias("band"), F.col("_total").alias("cohort_size"),
+        *IMPORT_KEY, "passes_summed", rank_percentile(F.col("lower"), F.col("size")).alias("percentile"),
+        rank_band(F.col("lower"), F.col("size")).alias("band"), F.col("size").alias("cohort_size"),
     )
 
 

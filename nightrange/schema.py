@@ -53,9 +53,6 @@ ROLLUP_KEY = (
     + META
 )
 
-# Nights that share place, night and conditions; parents and sums are found within one.
-FAMILY_KEY = COND + ["easting", "northing", "date_start", "notes", "import_guid"]
-
 # One sample-level night: re-uploads in other imports and metadata merge.
 SAMPLE_KEY = COND + [
     "location_name",

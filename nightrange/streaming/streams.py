@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrange.functions.geo import valid_latlon
-from nightrange.functions.keys import key_hash
 from nightrange.operators import ingest as I
 from nightrange.operators import rollup, taxonomy
 from nightrange.operators.common import broadcast_if_small

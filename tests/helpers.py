@@ -9,7 +9,6 @@ from pathlib import Path
 
 from pyspark.sql import types as T
 
-from nightrange.schema import COND
 
 
 def data_root() -> Path:

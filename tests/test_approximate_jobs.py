@@ -1,6 +1,5 @@
 """The sketch-based jobs stay within their stated error of brute-force answers on the stored tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from nightrange import jobs

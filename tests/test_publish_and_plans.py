@@ -36,6 +36,29 @@ def test_private_and_blurred_nights(spark):
     assert written.filter(F.col("occurrence_id").isNotNull()).count() == 4
 
 
+def test_nights_with_unknown_terms_stay_unpublished(spark):
+    nights = helpers.nights(spark, [dict(rainfall_id=501), dict(rainfall_id=999), dict(detector_make_id=None)])
+    result = publish.publish_nights(nights, helpers.terms(spark))
+    assert sorted(r["night_id"] for r in result["occurrences"].collect()) == [1, 3]
+    assert [tuple(r) for r in result["rejects"].collect()] == [(2, "a condition without a term")]
+    assert {r["id"]: r["occurrence_id"] is None for r in result["nights"].collect()} == {1: False, 2: True, 3: False}
+    occurrences, _ = publish.publish_occurrences(nights, helpers.terms(spark))
+    attributes = publish.night_attributes(nights, helpers.terms(spark)).filter("published").select("id").distinct()
+    assert {r[0] for r in attributes.collect()} == {r["night_id"] for r in occurrences.collect()}
+
+
+def test_imports_by_map_square(spark, small_dir):
+    rows, whole = jobs.list_square_imports(spark, small_dir), jobs.list_imports(spark, small_dir)
+    squares = [r[0] for r in rows.select("square_id").distinct().orderBy("square_id").limit(2).collect()]
+    for square in squares:
+        one = jobs.list_square_imports(spark, small_dir, square)
+        assert one.count() > 0 and one.exceptAll(rows.filter(F.col("square_id") == square)).count() == 0
+    placed = {r["id"] for r in jobs.assign_map_squares(spark, small_dir).collect()}
+    nights = [r for r in jobs.Tables(spark, small_dir).nights.collect() if r["id"] in placed and not r["autogenerated"]]
+    known = {r["import_guid"] for r in whole.collect()}
+    assert rows.agg(F.sum("records")).first()[0] == sum(n["external_key"] is not None and n["import_guid"] in known for n in nights)
+
+
 def test_daily_batch_is_lowest_ids(spark):
     nights = helpers.nights(spark, [dict(sensitivity=1 + i % 3) for i in range(30)])
     ids = [r["id"] for r in publish.daily_batch(nights, 5).collect()]

@@ -1,5 +1,6 @@
 """Counts in ranges of their own equal comparing every target with every night (all numbers are made up)."""
 
+import datetime
 import random
 from fractions import Fraction
 
@@ -10,7 +11,7 @@ from nightrange import jobs
 from nightrange.functions.bands import TABLE_BANDS
 from nightrange.operators.ranges import circular_days, range_counts
 from nightrange.operators.spatial import add_national_grid
-from nightrange.operators.taxonomy import sum_taxon_passes
+from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
 from nightrange.sources.tables import Tables, stage
 
 NIGHT = "key string, x int, y int, day int, temperature long, wind int, make long, value long"
@@ -93,3 +94,19 @@ def test_nights_in_context(spark, folder, request):
     assert len(rows) == len(uploaded)
     got = {r["id"]: (r["cohort_size"], r["fraction"], r["percentile"], r["band"]) for r in rows}
     assert {i: got[i] for i in expected} == expected
+
+
+def test_reference_coverage(spark, small_dir):
+    t = Tables(spark, small_dir)
+    nights = [r.asDict() for r in stage(with_taxon_key(add_national_grid(t.nights), t.taxa), "placed").collect()]
+    rows = jobs.map_reference_coverage(spark, small_dir).collect()
+    squares = {(n["easting"] // 10_000 * 10_000 + 5000, n["northing"] // 10_000 * 10_000 + 5000, n["taxon_key"], n["pass_definition_id"])
+               for n in nights if not n["autogenerated"] and None not in (n["easting"], n["northing"], n["taxon_key"])}
+    assert len(rows) == 12 * len(squares) and {(r["x"], r["y"], r["taxon_key"], r["pass_definition_id"]) for r in rows} == squares
+    for r in rows[::20]:
+        d = datetime.date(2023, r["month"], 15).timetuple().tm_yday
+        low, high = ((d + 335) if d < 30 else d - 30), ((d - 335) if d > 335 else d + 30)
+        count = sum(n["taxon_key"] == r["taxon_key"] and n["pass_definition_id"] == r["pass_definition_id"] and n["easting"] is not None
+                    and (n["easting"] - r["x"]) ** 2 + (n["northing"] - r["y"]) ** 2 < 100_000 ** 2 and within(n["day_of_year"], low, high)
+                    for n in nights)
+        assert (r["records"], r["status"]) == (count, "empty" if not count else "small" if count < 1000 else "ok")
