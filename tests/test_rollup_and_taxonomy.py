@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from nightrange.operators import rollup, taxonomy
+from nightrange.schema import COND
 
 
 def _passes(spark, rows):
@@ -97,7 +98,7 @@ def test_rollup_conserves_counts(spark):
     for c, v in [("taxa_taxon_list_id", 3), ("external_key", None), ("sensitivity", 1), ("detector_identity", "D"),
                  ("group_id", None), ("created_by_id", 1), ("updated_by_id", 1)]:
         df = df.withColumn(c, F.lit(v).cast("long" if c.endswith("id") else ("int" if c == "sensitivity" else "string")))
-    for c in helpers.COND + ["method_of_classification", "analysis_software_used", "site_name"]:
+    for c in COND + ["method_of_classification", "analysis_software_used", "site_name"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
     total = rollup.rollup_nights(df).agg(F.sum("passes")).first()[0]
     assert total == sum(r[3] for r in rows)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from helpers import nights
+from helpers import nights, terms
 from pyspark.sql import functions as F
 
 from nightrange import jobs
@@ -34,13 +34,13 @@ def test_settled_passes_all_reach_a_night(spark, medium_dir):
     assert after.filter("not autogenerated").agg(F.sum("passes")).first()[0] == before + settled
 
 
-def test_unplaceable_nights_take_no_slot(spark, small_dir):
+def test_unplaceable_nights_take_no_slot(spark):
     rows = [dict(sensitivity=2, easting=None, northing=None)] * 3 + [dict(sensitivity=1)] * 4
-    result = publish.publish_nights(nights(spark, rows), Tables(spark, small_dir).terms, limit=2)
+    result = publish.publish_nights(nights(spark, rows), terms(spark), limit=2)
     assert sorted(r["night_id"] for r in result["occurrences"].collect()) == [4, 5]
     assert sorted(r["id"] for r in result["rejects"].collect()) == [1, 2, 3]
     assert result["nights"].filter("occurrence_id is not null").count() == 2
-    assert publish.publish_nights(nights(spark, rows), Tables(spark, small_dir).terms)["occurrences"].count() == 4
+    assert publish.publish_nights(nights(spark, rows), terms(spark))["occurrences"].count() == 4
 
 
 def test_written_text_and_types_come_back(spark, tmp_path):
