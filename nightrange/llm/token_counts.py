@@ -80,7 +80,7 @@ class TokenTree:
         return leaves[:max(np.flatnonzero(leaves[:, 0]).max(initial=0) + 1, 1)]
 
 
-def apply_edits(text: str, tree: TokenTree, edits: list[tuple[int, int, str]], encoder: PieceEncoder, size: int = 100) -> tuple[str, int]:
+def apply_edits(text: str, tree: TokenTree, edits: list[tuple[int, int, str]], encoder: PieceEncoder, size: int = 150) -> tuple[str, int]:
     """Apply edits (start, end, replacement) to the text and its tree; the new text and the characters encoded.
 
     Places count in the text before all edits. Ends beyond the text are cut off, and of
@@ -123,7 +123,7 @@ def _leaves(trees: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array([t[:, i].astype(np.int32) for t in trees], pa.list_(pa.int32())) for i in (0, 1)]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, size: int = 100) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, size: int = 150) -> DataFrame:
     """doc_id, text_key, n_tokens and the tree (leaves ``chars`` and ``tokens``) of every row of ``docs``.
 
     Null and empty texts have 0 tokens.
@@ -145,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, size: int = 100) -> DataFrame:
         run, f"doc_id {id_type}, text_key long, n_tokens long, chars array<int>, tokens array<int>")
 
 
-def recount_tokens(docs: DataFrame, edits: DataFrame, trees: DataFrame, tokenizer: str, size: int = 100) -> DataFrame:
+def recount_tokens(docs: DataFrame, edits: DataFrame, trees: DataFrame, tokenizer: str, size: int = 150) -> DataFrame:
     """Apply ``edits`` (doc_id, start, end, replacement) to ``docs`` and count their tokens anew from stored trees.
 
     ``trees`` are those of ``count_tokens`` or of an earlier call; documents without one are
