@@ -29,14 +29,14 @@ from nightrange.sources.tables import read_batches, write_once
 IMPORT_BUCKETS = 64
 
 
-def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``source_dir`` as a stream, oldest first."""
+def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema=None, files_per_batch: int = 1) -> DataFrame:
+    """Parquet files as a stream, oldest first: those matching ``pattern`` in ``source_dir``, and all in matching folders."""
+    path = f"{source_dir.rstrip('/')}/{pattern}"
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
+        spark.readStream.schema(schema or spark.read.parquet(path).schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
-        .parquet(source_dir)
+        .parquet(path)
     )
 
 
@@ -73,7 +73,6 @@ def nightly_totals_view(spark: SparkSession, out: str) -> DataFrame:
 def stream_nightly_totals(spark: SparkSession, source_dir: str, out: str, pattern: str = "*.parquet",
                           schema=None) -> DataFrame:
     """Keep nightly totals current as pass files arrive; late passes add to their night."""
-    schema = schema or spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     run_to_end(file_stream(spark, source_dir, pattern, schema), nightly_totals_handler(out), f"{out}/_checkpoint")
     return nightly_totals_view(spark, out)
 
@@ -103,8 +102,7 @@ def accepted_passes_view(spark: SparkSession, out: str) -> DataFrame:
 def stream_pass_ingest(spark: SparkSession, source_dir: str, out: str, taxa: DataFrame, terms: DataFrame,
                        pattern: str = "*.parquet") -> DataFrame:
     """Validate pass upload files as they arrive; append accepted lines once, quarantine rejects."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    run_to_end(file_stream(spark, source_dir, pattern, schema), pass_ingest_handler(out, taxa, terms),
+    run_to_end(file_stream(spark, source_dir, pattern), pass_ingest_handler(out, taxa, terms),
                f"{out}/_checkpoint")
     return accepted_passes_view(spark, out)
 
@@ -191,8 +189,7 @@ def stream_import_settlement(spark: SparkSession, source_dir: str, out: str, as_
     passes (its new version replaces the old) and is withdrawn while busy.
     It settles when it falls quiet, whether or not another file arrives.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    run_to_end(file_stream(spark, source_dir, pattern, schema), settlement_handler(out, as_of),
+    run_to_end(file_stream(spark, source_dir, pattern), settlement_handler(out, as_of),
                f"{out}/_checkpoint")
     return settled_nights_view(spark, out, as_of)
 
@@ -222,8 +219,7 @@ def taxon_sums_view(spark: SparkSession, out: str) -> DataFrame:
 def stream_taxon_sums(spark: SparkSession, source_dir: str, out: str, taxa: DataFrame,
                       pattern: str = "*.parquet") -> DataFrame:
     """Keep summed passes current as night files arrive; later rows update earlier parents."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    run_to_end(file_stream(spark, source_dir, pattern, schema), taxon_sums_handler(out, taxa),
+    run_to_end(file_stream(spark, source_dir, pattern), taxon_sums_handler(out, taxa),
                f"{out}/_checkpoint")
     return taxon_sums_view(spark, out)
 

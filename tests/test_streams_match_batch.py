@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from nightrange import jobs
 from nightrange.operators import ingest, taxonomy
 from nightrange.streaming import streams
@@ -42,3 +44,11 @@ def test_taxon_sums_stream_equals_batch(spark, small_dir):
     got = streams.stream_taxon_sums(spark, src, out, t.taxa, pattern="bat_nights_*.parquet")
     want = taxonomy.sum_taxon_passes(nights, t.taxa).select("id", "passes_summed")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("job", ["stream_nightly_totals"])
+def test_tables_stored_as_folders(spark, small_dir, tmp_path, job):
+    for table in ("bat_passes", "bat_nights", "pass_uploads", "taxa", "terms"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    got, want = (getattr(jobs, job)(spark, folder) for folder in (str(tmp_path), small_dir))
+    assert want.count() == got.count() > 0 and got.exceptAll(want).count() == 0
