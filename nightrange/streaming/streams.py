@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 from nightrange.functions.geo import valid_latlon
 from nightrange.operators import ingest as I
 from nightrange.operators import rollup, taxonomy
-from nightrange.operators.common import broadcast_if_small
+from nightrange.operators.common import null_safe_join
 from nightrange.schema import ROLLUP_KEY
 from nightrange.sources.tables import read_batches, write_once
 
-IMPORT_BUCKETS = 64
-
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema=None, files_per_batch: int = 1) -> DataFrame:
     """Parquet files as a stream, oldest first: those matching ``pattern`` in ``source_dir``, and all in matching folders."""
@@ -71,9 +69,9 @@ def nightly_totals_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_nightly_totals(spark: SparkSession, source_dir: str, out: str, pattern: str = "*.parquet",
-                          schema=None) -> DataFrame:
+                          schema=None, files_per_batch: int = 1) -> DataFrame:
     """Keep nightly totals current as pass files arrive; late passes add to their night."""
-    run_to_end(file_stream(spark, source_dir, pattern, schema), nightly_totals_handler(out), f"{out}/_checkpoint")
+    run_to_end(file_stream(spark, source_dir, pattern, schema, files_per_batch), nightly_totals_handler(out), f"{out}/_checkpoint")
     return nightly_totals_view(spark, out)
 
 
@@ -100,97 +98,54 @@ def accepted_passes_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_pass_ingest(spark: SparkSession, source_dir: str, out: str, taxa: DataFrame, terms: DataFrame,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Validate pass upload files as they arrive; append accepted lines once, quarantine rejects."""
-    run_to_end(file_stream(spark, source_dir, pattern), pass_ingest_handler(out, taxa, terms),
+    run_to_end(file_stream(spark, source_dir, pattern, files_per_batch=files_per_batch), pass_ingest_handler(out, taxa, terms),
                f"{out}/_checkpoint")
     return accepted_passes_view(spark, out)
 
 
 # ------------------------------------------------------------------ settlement
 
-def _import_key():
-    return F.coalesce(F.col("import_guid"), F.lit("\u0000"))
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(_import_key()), F.lit(IMPORT_BUCKETS)).cast("int")
-
-
-def settlement_handler(out: str, as_of: dt.datetime | None, quiet: str = rollup.QUIET):
+def settlement_handler(out: str):
+    """Each batch adds its own totals, links and the last upload of each import; no earlier batch is read."""
     def handle(batch: DataFrame, batch_id: int):
-        spark = batch.sparkSession
-        clock = as_of or dt.datetime.utcnow()
-        write_once(batch.withColumn("import_bucket", _bucket()), f"{out}/store/batch_id={batch_id}")
-        touched = batch.select(_import_key().alias("_ik")).distinct()
-        versions = read_batches(spark, f"{out}/versions")
-        if versions is not None:
-            latest = _latest_versions(versions.filter(F.col("batch_id") < batch_id))
-            pending = latest.filter(F.col("status") == "busy").select(F.col("import_key").alias("_ik")).distinct()
-            touched = touched.unionByName(pending).distinct()
-        buckets = [r[0] for r in touched.select(F.pmod(F.xxhash64("_ik"), F.lit(IMPORT_BUCKETS))).distinct().collect()]
-        store = read_batches(spark, f"{out}/store").filter(
-            (F.col("batch_id") <= batch_id) & F.col("import_bucket").isin(buckets))
-        passes = store.withColumn("_ik", _import_key()).join(broadcast_if_small(touched), "_ik", "left_semi")
-        cutoff = F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {quiet}")
-        status = passes.groupBy("_ik").agg(F.max("created_on").alias("_last")).withColumn(
-            "status", F.when(F.col("_last") > cutoff, "busy").otherwise("settled"))
-        settled = passes.join(status.filter(F.col("status") == "settled").select("_ik"), "_ik", "left_semi")
-        nights = rollup.rollup_nights(rollup.unprocessed_placed(settled)).withColumn(
-            "import_key", _import_key()).withColumn("status", F.lit("settled"))
-        tomb = status.filter(F.col("status") == "busy").select(F.col("_ik").alias("import_key"), "status")
-        cols = nights.columns
-        tomb = tomb.select(*[F.col(c) if c in ("import_key", "status") else F.lit(None).cast(t).alias(c)
-                             for c, t in nights.dtypes])
-        write_once(nights.unionByName(tomb).select(*cols), f"{out}/versions/batch_id={batch_id}")
-        links = rollup.link_passes(rollup.unprocessed_placed(settled))
-        write_once(links, f"{out}/links/batch_id={batch_id}")
+        passes = rollup.unprocessed_placed(batch)
+        totals = rollup.assign_night(passes).groupBy(*ROLLUP_KEY).agg(F.sum("number_of_bats").cast("long").alias("passes"))
+        write_once(totals, f"{out}/totals/batch_id={batch_id}")
+        write_once(rollup.link_passes(passes, "import_guid"), f"{out}/links/batch_id={batch_id}")
+        write_once(batch.groupBy("import_guid").agg(F.max("created_on").alias("last_upload")), f"{out}/uploads/batch_id={batch_id}")
     return handle
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    last = versions.groupBy("import_key").agg(F.max("batch_id").alias("_last"))
-    return versions.join(last, (versions.import_key == last.import_key) & (versions.batch_id == last._last),
-                         "left_semi")
-
-
-def _quiet_since(spark: SparkSession, out: str, as_of: dt.datetime | None, quiet: str = rollup.QUIET) -> DataFrame:
-    """Passes of the imports that were busy in the last batch they took part in, but are quiet by now."""
-    latest = _latest_versions(read_batches(spark, f"{out}/versions"))
-    busy = latest.filter(F.col("status") == "busy").select(F.col("import_key").alias("_ik")).distinct()
-    passes = read_batches(spark, f"{out}/store").withColumn("_ik", _import_key()).join(broadcast_if_small(busy), "_ik", "left_semi")
+def _of_settled(spark: SparkSession, out: str, table: str, as_of: dt.datetime | None, quiet: str = rollup.QUIET) -> DataFrame:
+    """Rows of all batches whose import has been quiet by ``as_of`` (now, if not given)."""
     clock = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     cutoff = F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {quiet}")
-    over = passes.groupBy("_ik").agg(F.max("created_on").alias("_last")).filter(F.col("_last") <= cutoff)
-    return rollup.unprocessed_placed(passes.join(over.select("_ik"), "_ik", "left_semi")).drop("_ik")
+    busy = read_batches(spark, f"{out}/uploads").filter(F.col("last_upload") > cutoff).select("import_guid").distinct()
+    return null_safe_join(read_batches(spark, f"{out}/{table}").drop("batch_id"), busy, ["import_guid"], "left_anti")
 
 
 def settled_nights_view(spark: SparkSession, out: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Nightly totals of every settled import, those included that fell quiet after the last file."""
-    latest = _latest_versions(read_batches(spark, f"{out}/versions"))
-    settled = latest.filter(F.col("status") == "settled").drop("status", "import_key", "batch_id")
-    return settled.unionByName(rollup.rollup_nights(_quiet_since(spark, out, as_of)).select(*settled.columns))
+    totals = _of_settled(spark, out, "totals", as_of)
+    return rollup.describe_totals(totals.groupBy(*ROLLUP_KEY).agg(F.sum("passes").cast("long").alias("passes")))
 
 
 def processed_links_view(spark: SparkSession, out: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Passes marked processed, with the night they were rolled into (latest batch wins)."""
-    links = read_batches(spark, f"{out}/links")
-    late = rollup.link_passes(_quiet_since(spark, out, as_of))
-    last = links.groupBy("id").agg(F.max("batch_id").alias("_b"))
-    kept = links.join(last, (links.id == last.id) & (links.batch_id == last._b), "left_semi").drop("batch_id")
-    return kept.join(late.select("id"), "id", "left_anti").unionByName(late)
+    """Passes of settled imports, marked processed, with the night they were rolled into."""
+    return _of_settled(spark, out, "links", as_of).drop("import_guid")
 
 
 def stream_import_settlement(spark: SparkSession, source_dir: str, out: str, as_of: dt.datetime | None = None,
-                             pattern: str = "*.parquet") -> DataFrame:
+                             pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Roll each import into nightly totals once it has been quiet for five minutes.
 
-    An import that gets passes after settling is recomputed from all its
-    passes (its new version replaces the old) and is withdrawn while busy.
-    It settles when it falls quiet, whether or not another file arrives.
+    An import that gets passes after settling is withdrawn while busy and comes back with
+    the totals of all its passes. It settles when it falls quiet, whether or not another
+    file arrives.
     """
-    run_to_end(file_stream(spark, source_dir, pattern), settlement_handler(out, as_of),
-               f"{out}/_checkpoint")
+    run_to_end(file_stream(spark, source_dir, pattern, files_per_batch=files_per_batch), settlement_handler(out), f"{out}/_checkpoint")
     return settled_nights_view(spark, out, as_of)
 
 
@@ -217,9 +172,9 @@ def taxon_sums_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_taxon_sums(spark: SparkSession, source_dir: str, out: str, taxa: DataFrame,
-                      pattern: str = "*.parquet") -> DataFrame:
+                      pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Keep summed passes current as night files arrive; later rows update earlier parents."""
-    run_to_end(file_stream(spark, source_dir, pattern), taxon_sums_handler(out, taxa),
+    run_to_end(file_stream(spark, source_dir, pattern, files_per_batch=files_per_batch), taxon_sums_handler(out, taxa),
                f"{out}/_checkpoint")
     return taxon_sums_view(spark, out)
 
