@@ -46,7 +46,7 @@ def test_taxon_sums_stream_equals_batch(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("job", ["stream_import_settlement", "stream_nightly_totals", "stream_pass_ingest"])
+@pytest.mark.parametrize("job", ["stream_import_settlement", "stream_nightly_totals", "stream_pass_ingest", "stream_taxon_sums"])
 def test_tables_stored_as_folders(spark, small_dir, tmp_path, job):
     for table in ("bat_passes", "bat_nights", "pass_uploads", "taxa", "terms"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
