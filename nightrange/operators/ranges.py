@@ -1,9 +1,10 @@
 """Counting, for each of many targets, the nights in a range of its own.
 
 No target is paired with its nights. Nights are dealt into blocks of one region and part of the
-year, and each target is sent to the few blocks that its range reaches. There, every distinct
-radius, season, weather span and value among the targets has one bitmap over the block's
-nights; a target's count is the number of bits that its bitmaps share, 64 nights at a time.
+year, and each target is sent to the few blocks that its range reaches. There, each column has
+one bitmap for every place in its order, of the nights up to that place; two of them give the
+nights between any two limits. A target's count is the number of bits that its bitmaps share,
+64 nights at a time, and distances are computed once for each pair of places.
 """
 
 from __future__ import annotations
@@ -36,35 +37,65 @@ def _numbers(columns: list[str], missing: int) -> list[Column]:
     return [F.coalesce(F.col(c).cast("long"), F.lit(missing)) for c in columns]
 
 
-def _counter(block: int = 1 << 14, at_once: int = 1 << 11):
+def _counter(block: int = 1 << 12, at_once: int = 1 << 9):
     """The function that counts in one partition: nights of a group come first, then its targets."""
-    def bitmap(rows: np.ndarray) -> np.ndarray:
-        """Rows of truth values as rows of 64-bit words."""
-        size = -(-rows.shape[1] // 64) * 64
-        return np.packbits(np.pad(rows, ((0, 0), (0, size - rows.shape[1]))), axis=1).view(np.uint64)
-
-    def between(nights: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        above, below = nights >= low, nights <= high
-        return (np.where(low <= high, above & below, above | below) & (nights != MISSING)) | (low == OFF)
+    def runs(rows: np.ndarray) -> np.ndarray:
+        """Where each run of equal rows starts."""
+        return np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(1)])
+
+    def first_ones(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers in order, and bitmaps of the nights with the first 0, 1, 2 ... of them."""
+        order = np.argsort(numbers)
+        bits = np.zeros((len(order) + 1, -(-len(order) // 64)), np.uint64)
+        bits[np.arange(1, len(order) + 1), order >> 6] = np.uint64(1) << (order & 63).astype(np.uint64)
+        return numbers[order], np.bitwise_or.accumulate(bits, axis=0, out=bits)
+
+    def near(nights: np.ndarray, targets: np.ndarray) -> np.ndarray | None:
+        """Bitmaps of the nights within each target's radius; None where no target has any."""
+        at, place = runs(nights[:, :2]), runs(targets[:, :3])
+        x, y, radius = targets[place, :3].T[:, :, None].astype(float)
+        placed = (nights[at, :2] != MISSING).all(1)
+        east, north = nights[at, :2].T.astype(float)
+        east, north = east - x, north - y
+        east *= east
+        north *= north
+        east += north
+        found = (east < radius ** 2) & placed | (radius == OFF)
+        if not found.any():
+            return None
+        found = np.repeat(found, np.diff(at, append=len(nights)), axis=1)
+        bits = np.packbits(np.pad(found, ((0, 0), (0, -len(nights) % 64))), axis=1, bitorder="little").view(np.uint64)
+        return np.repeat(bits, np.diff(place, append=len(targets)), axis=0)
 
     def count(nights: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Nights in each target's range, and those of them with a smaller value."""
         found = np.zeros((len(targets), 2), np.int64)
-        places, place = np.unique(targets[:, :3], axis=0, return_inverse=True)
-        x, y, radius = places.T[:, :, None].astype(float)
-        spans = [(night, *np.unique(targets[:, at:at + width], axis=0, return_inverse=True))
-                 for night, at, width in ((2, 3, 2), (3, 5, 2), (4, 7, 2), (5, 9, 1))]
-        values, value = np.unique(targets[:, 10], return_inverse=True)
+        spans = [(night, targets[:, low], targets[:, high]) for night, low, high in ((2, 3, 4), (3, 5, 6), (4, 7, 8), (5, 9, 9))
+                 if (targets[:, low] != OFF).any()]
         for start in range(0, len(nights), block):
-            part = nights[start:start + block].T
-            placed = (part[0] != MISSING) & (part[1] != MISSING)
-            near = placed & ((part[0] - x) ** 2 + (part[1] - y) ** 2 < radius ** 2)
-            bits = bitmap(near | (radius == OFF))[place]
-            for night, distinct, which in spans:
-                bits &= bitmap(between(part[night], distinct[:, :1], distinct[:, -1:]))[which]
-            found[:, 0] += np.bitwise_count(bits).sum(1, dtype=np.int64)
-            bits &= bitmap(part[6] < values[:, None])[value]
-            found[:, 1] += np.bitwise_count(bits).sum(1, dtype=np.int64)
+            part = nights[start:start + block]
+            limits = []
+            for night, low, high in spans:
+                numbers, bits = first_ones(part[:, night])
+                known = np.searchsorted(numbers, MISSING)
+                below, upto = np.searchsorted(numbers, low), np.minimum(np.searchsorted(numbers, high, "right"), known)
+                # Nights between two limits are in one of the two bitmaps; around the end of the scale, in one or all three.
+                limits.append((bits, below, np.where(low == OFF, len(part), upto), np.where(low > high, known, 0)))
+            values, smaller = first_ones(part[:, 6])
+            rank = np.searchsorted(values, targets[:, 10])
+            for at in range(0, len(targets), at_once):
+                some = slice(at, at + at_once)
+                shared = near(part, targets[some])
+                if shared is None:
+                    continue
+                for bits, below, upto, around in limits:
+                    between = bits[below[some]] ^ bits[upto[some]]
+                    if around[some].any():
+                        between ^= bits[around[some]]
+                    shared &= between
+                found[some, 0] += np.bitwise_count(shared).sum(1, dtype=np.int64)
+                shared &= smaller[rank[some]]
+                found[some, 1] += np.bitwise_count(shared).sum(1, dtype=np.int64)
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +112,9 @@ def _counter(block: int = 1 << 14, at_once: int = 1 << 11):
                     nights.append(rows[:, :7].copy())
                     continue
                 nights = [np.concatenate(nights)] if nights else [np.empty((0, 7), np.int64)]
-                for at in range(0, len(rows), at_once):
-                    found = count(nights[0], rows[at:at + at_once])
-                    yield pa.RecordBatch.from_arrays([ids.slice(start + at, len(found)), pa.array(found[:, 0]), pa.array(found[:, 1])],
-                                                     ["id", "size", "lower"])
+                found = count(nights[0], rows)
+                yield pa.RecordBatch.from_arrays([ids.slice(start, len(found)), pa.array(found[:, 0]), pa.array(found[:, 1])],
+                                                 ["id", "size", "lower"])
 
     return run
 

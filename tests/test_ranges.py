@@ -110,3 +110,25 @@ def test_reference_coverage(spark, small_dir):
                     and (n["easting"] - r["x"]) ** 2 + (n["northing"] - r["y"]) ** 2 < 100_000 ** 2 and within(n["day_of_year"], low, high)
                     for n in nights)
         assert (r["records"], r["status"]) == (count, "empty" if not count else "small" if count < 1000 else "ok")
+
+
+def test_counting_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from nightrange.operators.ranges import _counter
+
+    def batch(target, size, width):
+        rows = np.random.default_rng(3).integers(0, 1000, (size, width))
+        numbers = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * width, pa.array(rows.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array([0] * size), pa.array([target] * size), pa.array(range(size)), numbers],
+                                          ["group", "target", "id", "numbers"])
+
+    batches = [batch(False, 20_000, 7), batch(True, 2000, 11)]  # no two nights or targets share a place
+    tracemalloc.start()
+    assert sum(len(found) for found in _counter()(iter(batches))) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
