@@ -102,3 +102,14 @@ def test_rollup_conserves_counts(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     total = rollup.rollup_nights(df).agg(F.sum("passes")).first()[0]
     assert total == sum(r[3] for r in rows)
+
+
+def test_family_key_is_short_and_tells_families_apart(spark):
+    from nightrange.functions.keys import family_columns
+
+    differing = [{}, dict(notes="n" * 500), dict(wind_speed_mph=4), dict(easting=156785, northing=412345), dict(import_guid="imp-b"),
+                 dict(roost_species="M1", detector_model=None), dict(roost_species=None, detector_model=None)]
+    keys = helpers.nights(spark, [*differing, dict(notes="")]).select("id", *family_columns())
+    assert {kind for _, kind in keys.dtypes} == {"bigint"} and len(keys.columns) <= 3  # every shuffle of nights carries it
+    found = [tuple(r)[1:] for r in keys.orderBy("id").collect()]
+    assert len(set(found)) == len(differing) and found[0] == found[-1]
