@@ -1,10 +1,12 @@
 """Counting, for each of many targets, the nights in a range of its own.
 
 No target is paired with its nights. Nights are dealt into blocks of one region and part of the
-year, and each target is sent to the few blocks that its range reaches. There, each column has
-one bitmap for every place in its order, of the nights up to that place; two of them give the
-nights between any two limits. A target's count is the number of bits that its bitmaps share,
-64 nights at a time, and distances are computed once for each pair of places.
+year, and each target is sent to the few blocks that its range reaches. There, targets are taken
+in the order of their weather, a thousand together, and only nights within the outermost of
+their limits are looked at. Each column has one bitmap for every place in its order, of the nights
+up to that place; two of them give the nights between any two limits. A target's count is the
+number of bits that its bitmaps share, 64 nights at a time. Targets that ask for the same range
+share these bitmaps and the distances.
 """
 
 from __future__ import annotations
@@ -22,9 +24,13 @@ GROUP_ROWS = 1_000_000
 
 OFF, MISSING = -(1 << 62), 1 << 62
 
-#: What a night is compared by, and the limits of a target (a lower one above the upper one wraps around).
-NIGHT = ["x", "y", "day", "temperature", "wind", "make", "value"]
-LIMITS = ["x", "y", "radius", "day_from", "day_to", "temperature_from", "temperature_to", "wind_from", "wind_to", "make"]
+#: What a night is compared by, and the limits of a target (a lower one above the upper one wraps around). Rows are
+#: sorted in this order, so targets that follow each other ask for like weather.
+NIGHT = ["wind", "temperature", "x", "y", "day", "make", "value"]
+LIMITS = ["wind_from", "temperature_from", "x", "y", "radius", "day_from", "day_to", "temperature_to", "wind_to", "make"]
+#: Columns of a night that have limits, with the places of the lower and upper one.
+SPANS = [(NIGHT.index(night), LIMITS.index(low), LIMITS.index(high)) for night, low, high in (
+    ("wind", "wind_from", "wind_to"), ("temperature", "temperature_from", "temperature_to"), ("day", "day_from", "day_to"), ("make", "make", "make"))]
 
 
 def circular_days(day: Column, days: int = 30) -> tuple[Column, Column]:
@@ -37,12 +43,8 @@ def _numbers(columns: list[str], missing: int) -> list[Column]:
     return [F.coalesce(F.col(c).cast("long"), F.lit(missing)) for c in columns]
 
 
-def _counter(block: int = 1 << 12, at_once: int = 1 << 9):
+def _counter(block: int = 1 << 11, at_once: int = 1 << 10, rows: int = 1 << 5):
     """The function that counts in one partition: nights of a group come first, then its targets."""
-    def runs(rows: np.ndarray) -> np.ndarray:
-        """Where each run of equal rows starts."""
-        return np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(1)])
-
     def first_ones(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers in order, and bitmaps of the nights with the first 0, 1, 2 ... of them."""
         order = np.argsort(numbers)
@@ -50,52 +52,58 @@ def _counter(block: int = 1 << 12, at_once: int = 1 << 9):
         bits[np.arange(1, len(order) + 1), order >> 6] = np.uint64(1) << (order & 63).astype(np.uint64)
         return numbers[order], np.bitwise_or.accumulate(bits, axis=0, out=bits)
 
-    def near(nights: np.ndarray, targets: np.ndarray) -> np.ndarray | None:
-        """Bitmaps of the nights within each target's radius; None where no target has any."""
-        at, place = runs(nights[:, :2]), runs(targets[:, :3])
-        x, y, radius = targets[place, :3].T[:, :, None].astype(float)
-        placed = (nights[at, :2] != MISSING).all(1)
-        east, north = nights[at, :2].T.astype(float)
-        east, north = east - x, north - y
-        east *= east
-        north *= north
-        east += north
-        found = (east < radius ** 2) & placed | (radius == OFF)
-        if not found.any():
-            return None
-        found = np.repeat(found, np.diff(at, append=len(nights)), axis=1)
-        bits = np.packbits(np.pad(found, ((0, 0), (0, -len(nights) % 64))), axis=1, bitorder="little").view(np.uint64)
-        return np.repeat(bits, np.diff(place, append=len(targets)), axis=0)
-
-    def count(nights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Nights in each target's range, and those of them with a smaller value."""
-        found = np.zeros((len(targets), 2), np.int64)
-        spans = [(night, targets[:, low], targets[:, high]) for night, low, high in ((2, 3, 4), (3, 5, 6), (4, 7, 8), (5, 9, 9))
-                 if (targets[:, low] != OFF).any()]
-        for start in range(0, len(nights), block):
-            part = nights[start:start + block]
-            limits = []
-            for night, low, high in spans:
-                numbers, bits = first_ones(part[:, night])
+    def reached(nights: np.ndarray, asks: np.ndarray) -> np.ndarray:
+        """The nights (by column) that are between the outermost limits of all ``asks``."""
+        limits = [(night, asks[:, low], asks[:, high]) for night, low, high in SPANS if (asks[:, low] != OFF).all() and (asks[:, low] <= asks[:, high]).all()]
+        if (asks[:, 4] != OFF).all():
+            limits += [(at, asks[:, at] - asks[:, 4], asks[:, at] + asks[:, 4]) for at in (2, 3)]
+        for night, low, high in limits:
+            inside = (nights[night] >= low.min()) & (nights[night] <= high.max())
+            if not inside.all():
+                nights = nights[:, inside]
+        return nights
+
+    def near(nights: np.ndarray, asks: np.ndarray) -> np.ndarray:
+        """Bitmaps of the nights within each radius: where the squared distance less the squared radius, as a product of matrices, is below 0."""
+        placed, round_ = (nights[2:4] != MISSING).all(0), asks[:, 4] != OFF
+        origin = asks[0, 2:4] * round_[0]
+        x, y = np.where(placed, nights[2:4] - origin[:, None], 0).astype(float)
+        places = np.stack([x, y, np.ones(len(x)), np.where(placed, x * x + y * y, 1e300)])
+        x, y, radius = np.where(round_, (asks[:, 2:5] - [*origin, 0]).T, 0).astype(float)
+        circles = np.stack([-2 * x, -2 * y, np.where(round_, x * x + y * y - radius * radius, -1), round_], axis=1)
+        bits = np.zeros((len(asks), -(-len(placed) // 64) * 8), np.uint8)
+        for at in range(0, len(asks), rows):
+            bits[at:at + rows, :-(-len(placed) // 8)] = np.packbits(circles[at:at + rows] @ places < 0, axis=1, bitorder="little")
+        return bits.view(np.uint64)
+
+    def add_counts(found: np.ndarray, nights: np.ndarray, targets: np.ndarray) -> None:
+        """Add the nights in each target's range, and those of them with a smaller value, to ``found``."""
+        new = np.r_[True, (targets[1:, :10] != targets[:-1, :10]).any(1)]
+        asks, ask = targets[new], np.cumsum(new) - 1  # targets that differ in value alone share a range
+        nights = reached(nights, asks)
+        for start in range(0, nights.shape[1], block):
+            part = nights[:, start:start + block]
+            shared = near(part, asks)
+            for night, low, high in ((night, asks[:, low], asks[:, high]) for night, low, high in SPANS):
+                on = low != OFF
+                if not on.any() or on.all() and low.max() <= part[night].min() and part[night].max() <= high.min():
+                    continue
+                numbers, bits = first_ones(part[night])
                 known = np.searchsorted(numbers, MISSING)
                 below, upto = np.searchsorted(numbers, low), np.minimum(np.searchsorted(numbers, high, "right"), known)
                 # Nights between two limits are in one of the two bitmaps; around the end of the scale, in one or all three.
-                limits.append((bits, below, np.where(low == OFF, len(part), upto), np.where(low > high, known, 0)))
-            values, smaller = first_ones(part[:, 6])
-            rank = np.searchsorted(values, targets[:, 10])
-            for at in range(0, len(targets), at_once):
-                some = slice(at, at + at_once)
-                shared = near(part, targets[some])
-                if shared is None:
-                    continue
-                for bits, below, upto, around in limits:
-                    between = bits[below[some]] ^ bits[upto[some]]
-                    if around[some].any():
-                        between ^= bits[around[some]]
-                    shared &= between
-                found[some, 0] += np.bitwise_count(shared).sum(1, dtype=np.int64)
-                shared &= smaller[rank[some]]
-                found[some, 1] += np.bitwise_count(shared).sum(1, dtype=np.int64)
+                between = bits[below] ^ bits[np.where(on, upto, len(numbers))]
+                if (around := low > high).any():
+                    between ^= bits[np.where(around, known, 0)]
+                shared &= between
+            found[:, 0] += np.bitwise_count(shared).sum(1, dtype=np.int64)[ask]
+            values, smaller = first_ones(part[6])
+            found[:, 1] += np.bitwise_count(shared[ask] & smaller[np.searchsorted(values, targets[:, 10])]).sum(1, dtype=np.int64)
+
+    def count(nights: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(targets), 2), np.int64)
+        for at in range(0, len(targets), at_once):
+            add_counts(found[at:at + at_once], nights, targets[at:at + at_once])
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +117,9 @@ def _counter(block: int = 1 << 12, at_once: int = 1 << 9):
                 if groups[start] != group:
                     group, nights = groups[start], []
                 if not targets[start]:
-                    nights.append(rows[:, :7].copy())
+                    nights.append(rows[:, :7].T.copy())
                     continue
-                nights = [np.concatenate(nights)] if nights else [np.empty((0, 7), np.int64)]
+                nights = [np.concatenate(nights, axis=1)] if nights else [np.empty((7, 0), np.int64)]
                 found = count(nights[0], rows)
                 yield pa.RecordBatch.from_arrays([ids.slice(start, len(found)), pa.array(found[:, 0]), pa.array(found[:, 1])],
                                                  ["id", "size", "lower"])

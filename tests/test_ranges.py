@@ -132,3 +132,30 @@ def test_counting_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 150_000_000
+
+
+def test_only_nights_in_like_weather_are_compared(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from nightrange.operators.ranges import LIMITS, MISSING, NIGHT, OFF, _counter
+
+    compared, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda bits, **how: compared.append(bits.size) or pack(bits, **how))
+    rng = np.random.default_rng(4)
+    size = 8000
+    night = {c: rng.integers(0, high, size) for c, high in (("x", 1000), ("y", 1000), ("day", 60), ("temperature", 30), ("wind", 30), ("value", 9))}
+    night["make"] = np.full(size, MISSING)
+    target = night | {"radius": np.full(size, 100), "make": np.full(size, OFF)}
+    target |= {f"{c}_{end}": night[c] + by for c in ("day", "temperature", "wind") for end, by in (("from", -2), ("to", 2))}
+
+    def batch(is_target, table, columns):
+        rows = np.stack([table[c] for c in columns], axis=1)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        numbers = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * len(columns), pa.array(rows.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array([0] * size), pa.array([is_target] * size), pa.array(range(size)), numbers],
+                                          ["group", "target", "id", "numbers"])
+
+    found = list(_counter()(iter([batch(False, night, NIGHT), batch(True, target, [*LIMITS, "value"])])))
+    assert sum(len(f) for f in found) == size and min(found[0].column("size").to_pylist()) > 0  # each is in its own range
+    assert sum(compared) < size * size / 3
