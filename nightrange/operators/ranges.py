@@ -2,7 +2,7 @@
 
 No target is paired with its nights. Nights are dealt into blocks of one region and part of the
 year, and each target is sent to the few blocks that its range reaches. There, targets are taken
-in the order of their weather, a thousand together, and only nights within the outermost of
+in the order of their weather, a thousand ranges together, and only nights within the outermost of
 their limits are looked at. Each column has one bitmap for every place in its order, of the nights
 up to that place; two of them give the nights between any two limits. A target's count is the
 number of bits that its bitmaps share, 64 nights at a time. Targets that ask for the same range
@@ -102,8 +102,10 @@ def _counter(block: int = 1 << 11, at_once: int = 1 << 10, rows: int = 1 << 5):
 
     def count(nights: np.ndarray, targets: np.ndarray) -> np.ndarray:
         found = np.zeros((len(targets), 2), np.int64)
-        for at in range(0, len(targets), at_once):
-            add_counts(found[at:at + at_once], nights, targets[at:at + at_once])
+        ranges = np.cumsum(np.r_[0, (targets[1:, :10] != targets[:-1, :10]).any(1)])
+        starts = np.searchsorted(ranges, np.arange(0, ranges[-1] + 1, at_once))
+        for start, end in zip(starts, [*starts[1:], len(targets)]):
+            add_counts(found[start:end], nights, targets[start:end])
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

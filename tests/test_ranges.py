@@ -159,3 +159,9 @@ def test_only_nights_in_like_weather_are_compared(monkeypatch):
     found = list(_counter()(iter([batch(False, night, NIGHT), batch(True, target, [*LIMITS, "value"])])))
     assert sum(len(f) for f in found) == size and min(found[0].column("size").to_pylist()) > 0  # each is in its own range
     assert sum(compared) < size * size / 3
+
+    # All ask for one range, so each night is compared once.
+    compared.clear()
+    target |= {c: np.full(size, OFF) for c in LIMITS} | {"x": np.full(size, 500), "y": np.full(size, 500), "radius": np.full(size, 5000)}
+    found = list(_counter()(iter([batch(False, night, NIGHT), batch(True, target, [*LIMITS, "value"])])))
+    assert set(found[0].column("size").to_pylist()) == {size} and sum(compared) == size
