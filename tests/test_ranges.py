@@ -165,3 +165,33 @@ def test_only_nights_in_like_weather_are_compared(monkeypatch):
     target |= {c: np.full(size, OFF) for c in LIMITS} | {"x": np.full(size, 500), "y": np.full(size, 500), "radius": np.full(size, 5000)}
     found = list(_counter()(iter([batch(False, night, NIGHT), batch(True, target, [*LIMITS, "value"])])))
     assert set(found[0].column("size").to_pylist()) == {size} and sum(compared) == size
+
+
+def test_few_nights_are_compared_one_by_one(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from nightrange.operators.ranges import LIMITS, MISSING, NIGHT, OFF, _counter
+
+    compared, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda bits, **how: compared.append(bits.size) or pack(bits, **how))
+    rng = np.random.default_rng(5)
+
+    def batch(is_target, table, columns, size):
+        rows = np.stack([np.broadcast_to(table[c], size) for c in columns], axis=1)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        numbers = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * len(columns), pa.array(rows.ravel()))
+        return rows, pa.RecordBatch.from_arrays([pa.array([0] * size), pa.array([is_target] * size), pa.array(range(size)), numbers],
+                                                ["group", "target", "id", "numbers"])
+
+    size, asked = 100_000, 500  # made-up nights all over a square, and circles that hold a third of it
+    night = {c: rng.integers(0, 1000, size) for c in ("x", "y", "value")} | {"day": 1, "temperature": MISSING, "wind": MISSING, "make": MISSING}
+    target = dict.fromkeys(LIMITS, OFF) | {c: rng.integers(0, 1000, asked) for c in ("x", "y", "value")} | {"radius": 330}
+    nights, held = batch(False, night, NIGHT, size)
+    targets, asks = batch(True, target, [*LIMITS, "value"], asked)
+    found = next(_counter()(iter([held, asks])))
+    for i in range(0, asked, 50):
+        inside = (nights[:, 2] - targets[i, 2]) ** 2 + (nights[:, 3] - targets[i, 3]) ** 2 < 330 ** 2
+        assert found.column("size")[i].as_py() == inside.sum()
+        assert found.column("lower")[i].as_py() == (inside & (nights[:, 6] < targets[i, 10])).sum()
+    assert sum(compared) < size * asked / 5
