@@ -44,7 +44,7 @@ def _numbers(columns: list[str], missing: int) -> list[Column]:
     return [F.coalesce(F.col(c).cast("long"), F.lit(missing)) for c in columns]
 
 
-def _counter(leaf: int = 1 << 10, few: int = 1 << 4, together: int = 1 << 18, rows: int = 1 << 5):
+def _counter(leaf: int = 1 << 10, pairs: int = 1 << 18, together: int = 1 << 18, rows: int = 1 << 5):
     """The function that counts in one partition: nights of a group come first, then its targets."""
     def first_ones(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers in order, and bitmaps of the nights with the first 0, 1, 2 ... of them."""
@@ -116,11 +116,11 @@ def _counter(leaf: int = 1 << 10, few: int = 1 << 4, together: int = 1 << 18, ro
                 lower[found] += upto[ask, word] - after
 
         def divide(nights: np.ndarray, asks: np.ndarray, crossed: np.ndarray) -> None:
-            """Halve the nights until few are left, and count a part at once for all ranges that hold the whole of it."""
+            """Halve the nights until few are left to compare, and count a part at once for all ranges that hold the whole of it."""
             low, high = nights.min(1), nights.max(1)
             spread = (high - low) * weights
             column = spread.argmax()
-            if nights.shape[1] <= leaf or len(asks) <= few or not spread[column]:
+            if nights.shape[1] <= leaf or len(asks) * nights.shape[1] <= pairs or not spread[column]:
                 for at in range(0, nights.shape[1], leaf):
                     compare(nights[:, at:at + leaf], asks, crossed)
                 return
@@ -131,8 +131,7 @@ def _counter(leaf: int = 1 << 10, few: int = 1 << 4, together: int = 1 << 18, ro
                 middle = np.partition(numbers, len(numbers) // 2)[len(numbers) // 2]
                 half = numbers < max(middle, low[column] + 1)
             for side in (half, ~half):
-                part = nights[:, side]
-                reach(part, asks, crossed)
+                reach(nights[:, side], asks, crossed)
 
         def reach(nights: np.ndarray, asks: np.ndarray, crossed: np.ndarray) -> None:
             """Count these nights for ranges that hold all of them, and divide them for those that hold some."""
