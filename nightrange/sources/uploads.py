@@ -38,6 +38,17 @@ PASS_FIELDS = ["species", "lat", "lon", "number_of_bats", "date", "time", "detec
 STAMPS = {"import_guid": "string", "line_no": "int", "uploaded_by": "long", "uploaded_at": "timestamp_ntz"}
 
 
+def _found(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path``, whose folders are listed by a few tasks for each core instead of one for each folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_files(spark: SparkSession, path: str, fields: Sequence[str], column_map: Mapping[str, str | Sequence[str]] | None = None,
                delimiter: str = ",") -> DataFrame:
     """The lines of all delimited files under ``path``: ``file``, ``record`` (the header is 1) and ``fields`` as text.
@@ -78,7 +89,10 @@ def read_files(spark: SparkSession, path: str, fields: Sequence[str], column_map
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+    files = _found(spark, path).select("path", "content")
+    # Spark gives a task 32 small files at most, and starting it takes as long as reading them.
+    tasks = files.rdd.getNumPartitions()
+    files = files.coalesce(max(-(-tasks // 8), min(tasks, spark.sparkContext.defaultParallelism), 1))
     return files.mapInArrow(run, ", ".join(f"`{c}` {'int' if c == 'record' else 'string'}" for c in columns))
 
 

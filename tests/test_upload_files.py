@@ -71,3 +71,15 @@ def test_pass_files_reach_the_stored_passes(spark, small_dir, tmp_path):
     assert {(r["external_key"], r["lat"], r["pass_time"], r["processed"], r["night_id"]) for r in new} == {("K3", 51.5, "22:15:00", False, None)}
     rejected = spark.read.parquet(str(tmp_path / "rejected-0")).collect()
     assert [(r["errors"], r["time"]) for r in rejected] == [(["lat", "time"], "25:15:00")] * 2
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for number in range(200):  # made-up survey lines, each in a folder of its own
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "night.csv").write_text(f"species,notes\nNoctule,{number}\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    lines = read_files(spark, str(tmp_path), ["species", "notes"])
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {r["notes"] for r in lines.collect()} == {str(number) for number in range(200)}
+    assert spark.conf.get(setting) == before
