@@ -12,7 +12,7 @@ from nightrange.functions.geo import grid_ref_10km
 from nightrange.functions.keys import key_hash
 from nightrange.operators.common import broadcast_if_small
 from nightrange.operators.labels import yes_no
-from nightrange.operators.spatial import add_national_grid
+from nightrange.operators.spatial import add_national_grid, dealt_evenly
 from nightrange.operators.taxonomy import with_taxon_key
 from nightrange.sources.tables import stage
 from nightrange.schema import BLURRED, PUBLIC, TERM_COLUMNS
@@ -203,9 +203,9 @@ def species_squares(nights: DataFrame, taxa: DataFrame) -> DataFrame:
     """
     public = nights.filter(~F.col("autogenerated") & F.col("sensitivity").isin(PUBLIC, BLURRED) & F.col("passes").isNotNull())
     # Staged, so that the later filter doesn't repeat the reading of references.
-    placed = stage(add_national_grid(with_taxon_key(public.select(
+    placed = stage(add_national_grid(with_taxon_key(dealt_evenly(public.select(
         "taxa_taxon_list_id", "external_key", "entered_sref", "entered_sref_system", "easting", "northing", "date_start",
-        "passes"), taxa)), "placed_nights")
+        "passes")), taxa)), "placed_nights")
     return placed.withColumn("square", grid_ref_10km(F.col("easting"), F.col("northing"))).filter(
         "square is not null").groupBy("square", "taxon_key", F.year("date_start").alias("year")).agg(
         F.count_distinct("date_start").alias("dates"), F.max("passes").alias("peak_passes"))

@@ -68,6 +68,15 @@ def locate_records(nights: DataFrame) -> DataFrame:
     return df.drop("_ref_kind", "_sq_e", "_sq_n", "_ll_lat", "_ll_lon", "_g_lat", "_g_lon")
 
 
+def dealt_evenly(stored: DataFrame) -> DataFrame:
+    """Rows of a stored table in even parts, to be placed by many tasks.
+
+    Spark reads each row group of a file in one task. Reading references takes far longer than
+    reading rows, so a table in a few large files would otherwise be placed by a few long tasks.
+    """
+    return stored.hint("rebalance")
+
+
 def add_national_grid(nights: DataFrame) -> DataFrame:
     """Fill ``easting``/``northing`` unless both are stored.
 

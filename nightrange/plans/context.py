@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightrange.functions.bands import rank_band, rank_fraction, rank_percentile
 from nightrange.operators.common import null_safe_join
 from nightrange.operators.ranges import circular_days, range_counts
-from nightrange.operators.spatial import add_national_grid
+from nightrange.operators.spatial import add_national_grid, dealt_evenly
 from nightrange.operators.taxonomy import sum_taxon_passes, with_taxon_key
 from nightrange.plans.scoring import SMALL_COHORT
 from nightrange.sources.tables import stage
@@ -21,7 +21,7 @@ def score_nights_in_context(nights: DataFrame, taxa: DataFrame, radius_km: int =
     Temperature and wind may differ by ``margin``. What is unknown of a night does not limit
     its range; nights without a place, temperature or wind are only in ranges that do not ask for it.
     """
-    placed = stage(add_national_grid(nights.drop("geom")), "placed-nights")
+    placed = stage(add_national_grid(dealt_evenly(nights.drop("geom"))), "placed-nights")
     summed = sum_taxon_passes(placed, taxa)
     rows = stage(summed.select(
         "id", "autogenerated", F.lit(0).alias("key"), F.col("easting").alias("x"), F.col("northing").alias("y"), F.col("day_of_year").alias("day"),
@@ -48,9 +48,9 @@ def map_reference_coverage(nights: DataFrame, taxa: DataFrame, radius_km: int =
 
     x and y are the square's centre. Below 1000 records the status is small, at 0 empty.
     """
-    placed = stage(with_taxon_key(add_national_grid(nights.select(
+    placed = stage(with_taxon_key(add_national_grid(dealt_evenly(nights.select(
         "autogenerated", "taxa_taxon_list_id", "external_key", "entered_sref", "entered_sref_system", "easting", "northing", "day_of_year",
-        "pass_definition_id")), taxa), "placed-nights")
+        "pass_definition_id"))), taxa), "placed-nights")
     centre = [(F.floor(F.col(c) / square) * square + square // 2).cast("int").alias(name) for c, name in (("easting", "x"), ("northing", "y"))]
     surveyed = placed.filter("not autogenerated and taxon_key is not null and easting is not null and northing is not null").select(
         *centre, "taxon_key", "pass_definition_id").distinct()

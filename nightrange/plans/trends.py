@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrange.operators.spatial import add_national_grid
+from nightrange.operators.spatial import add_national_grid, dealt_evenly
 from nightrange.operators.taxonomy import with_taxon_key
 from nightrange.sources.tables import stage
 
@@ -20,9 +20,9 @@ def estimate_year_trends(nights: DataFrame, taxa: DataFrame, region: int = 100_0
     sums each taxon's equations between years, and solving them is all that is left for a task.
     A year that shares nothing with the first one, directly or through others, has no index.
     """
-    placed = stage(add_national_grid(with_taxon_key(nights.filter("not autogenerated and passes > 0").select(
+    placed = stage(add_national_grid(with_taxon_key(dealt_evenly(nights.filter("not autogenerated and passes > 0").select(
         "taxa_taxon_list_id", "external_key", "entered_sref", "entered_sref_system", "easting", "northing", "date_start",
-        "pass_definition_id", "passes"), taxa)), "placed-nights")
+        "pass_definition_id", "passes")), taxa)), "placed-nights")
     alike = [F.floor(F.col("easting") / region).alias("e"), F.floor(F.col("northing") / region).alias("n"),
              F.month("date_start").alias("month"), "pass_definition_id"]
     by_year = placed.filter("easting is not null and northing is not null").groupBy(

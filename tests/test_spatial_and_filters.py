@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import helpers
 from nightrange.functions.geo import grid_ref_10km, grid_ref_1m, latlon_text, mercator_columns
 from nightrange.operators import cohort, filters, spatial
+from nightrange.plans import scoring
+from nightrange.sources.tables import stage
 
 VECTORS = [
     (52.0, -2.0, "52N 2W", -222638.98, 6800125.45, 400097, 233506, "SP0009733506"),
@@ -97,3 +99,21 @@ def test_grid_ref_and_sample_listing(spark):
     ])
     rows = {r["grid_ref"]: r["records"] for r in cohort.samples_listing(nights).collect()}
     assert rows == {"SU1234": 1, "SP0009733506": 1}
+
+
+def test_a_table_in_one_file_is_placed_by_several_tasks(spark, small_dir, monkeypatch, tmp_path):
+    spark.read.parquet(f"{small_dir}/bat_nights.parquet").coalesce(1).write.parquet(str(tmp_path / "nights"))
+    nights, taxa = spark.read.parquet(str(tmp_path / "nights")), spark.read.parquet(f"{small_dir}/taxa.parquet")
+    tasks = {}
+
+    def staged(df, name):
+        tasks[name] = df.select(F.spark_partition_id()).distinct().count()
+        return stage(df, name)
+
+    monkeypatch.setattr(scoring, "stage", staged)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        scoring.import_activity_report(nights, taxa)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert nights.rdd.getNumPartitions() == 1 and tasks["placed_nights"] > 1
